@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,15 +51,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run's output."""
+    """Path of a new, not yet existing folder under the shared folder for one run's output."""
     root = shared_dir(spark)
-    path = f"{root}/regkit-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/regkit-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/regkit-checkpoints")
+
+
+def materialize(df, path: str):
+    """Write ``df`` to a new Parquet table at ``path`` and read it back.
+
+    Cuts the lineage at a table in the shared folder, so lost executors recompute only
+    from here and later plans start from measured file sizes.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
