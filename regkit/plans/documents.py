@@ -17,21 +17,30 @@ from regkit.sources.metadata_json import parse_stored_doc, to_metadata_json
 from regkit.sources.tables import Catalog
 
 
-def represented(c: Catalog) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Parsed deliveries, data coverage, status days and represented variables."""
+def represented(c: Catalog, with_data: bool = True) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Parsed deliveries, data coverage, status days and represented variables.
+
+    Metadata-only imports (``with_data=False``) carry no lines, so they get no
+    coverage and no status dates, and the line table is not read at all.
+    """
     parsed = parsed_deliveries(c.deliveries)
-    obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries))
-    coverage = A.temporal_coverage(obs)
-    days = A.status_dates(obs)
+    if with_data:
+        obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries))
+        coverage = A.temporal_coverage(obs)
+        days = A.status_dates(obs)
+    else:
+        spark = c.spark
+        coverage = spark.createDataFrame([], "job_id bigint, coverage_start int, coverage_latest int")
+        days = spark.createDataFrame([], "job_id bigint, status_dates string, n_dates int, days array<int>")
     codes = P.code_lists(parsed)
     periods = P.segment_validity(codes)
     enumerated = P.append_sentinels(P.codes_per_period(codes, periods), P.sentinel_lists(parsed))
     return parsed, coverage, days, M.represented_variables(parsed, coverage, enumerated)
 
 
-def stored_documents(c: Catalog) -> DataFrame:
+def stored_documents(c: Catalog, with_data: bool = True) -> DataFrame:
     """``job_id, store, name, doc`` for every parsed delivery."""
-    parsed, coverage, days, rv = represented(c)
+    parsed, coverage, days, rv = represented(c, with_data)
     return M.stored_documents(parsed, c.unit_types, coverage, days, rv)
 
 
