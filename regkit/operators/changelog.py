@@ -152,15 +152,18 @@ def next_versions(draft: DataFrame, log: DataFrame) -> DataFrame:
     return joined.select("store", update_type.alias("update_type"), version.alias("version"))
 
 
-def append_release(draft: DataFrame, log: DataFrame, release_time: Column | None = None) -> DataFrame:
+def append_release(draft: DataFrame, log: DataFrame, release_time: Column | DataFrame | None = None) -> DataFrame:
     """New log entries: one per pending change, at the store's next version.
 
-    ``release_time`` (epoch seconds) defaults to the store's latest staging time.
+    ``release_time`` (epoch seconds) is a column for all stores or a ``store,
+    release_time`` table; it defaults to the store's latest staging time.
     """
     d = clean_draft(draft)
     pending = d.where(F.col("release_status").isin(*PENDING))
     if release_time is None:
         clock = d.groupBy("store").agg(F.max(F.unix_timestamp("staged_at")).alias("release_time"))
+    elif isinstance(release_time, DataFrame):
+        clock = release_time.select("store", "release_time")
     else:
         clock = pending.select("store").distinct().withColumn("release_time", release_time.cast("bigint"))
     return (

@@ -192,8 +192,16 @@ def resolved_map(summary: DataFrame, keyed: DataFrame) -> DataFrame:
 
     ``ok`` is false for identifiers with several known pseudonyms or a colliding new one.
     """
-    known = summary.select("id_type", "identifier", "pseudonym", F.col("pseudonym").isNotNull().alias("ok"))
-    new = keyed.select("id_type", "identifier", F.when(~F.col("collision"), F.col("pseudonym")).alias("pseudonym"), (~F.col("collision")).alias("ok"))
+    known = summary.select(
+        "id_type", "identifier", "pseudonym", F.col("pseudonym").isNotNull().alias("ok"), F.lit(True).alias("known")
+    )
+    new = keyed.select(
+        "id_type",
+        "identifier",
+        F.when(~F.col("collision"), F.col("pseudonym")).alias("pseudonym"),
+        (~F.col("collision")).alias("ok"),
+        F.lit(False).alias("known"),
+    )
     return known.unionByName(new)
 
 

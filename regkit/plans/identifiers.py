@@ -68,16 +68,15 @@ def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("job_id", "line_no", "unit_pseudonym", "value_pseudonym")
 
 
-def publishable(c: Catalog, key: str = P.DEFAULT_KEY) -> DataFrame:
-    """Clean observations of accepted deliveries whose identifiers all resolve.
+def resolution(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean observations of ``jobs``, their identifier mapping, and jobs that cannot resolve.
 
     Each identifier gets its single known pseudonym or, when unknown, its non-colliding
-    keyed pseudonym; a delivery with any other identifier contributes nothing.  Adds
-    ``id_type``, ``measure_id_type``, ``unit_pseudonym`` and ``value_pseudonym``.
+    keyed pseudonym.  Returns ``(observations, mapping, unresolved_jobs)``; ``mapping``
+    has ``id_type, identifier, pseudonym, ok, known``.
     """
     plan = _plan(c)
-    accepted = gate(c).where("accepted").select("job_id")
-    obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries)).join(accepted, "job_id", "left_semi")
+    obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries)).join(jobs, "job_id", "left_semi")
     ids = P.identifier_columns(obs, plan).select("job_id", "id_type", "identifier").distinct()
     needed = ids.select("id_type", "identifier").distinct()
     known = P.map_summary(c.pseudonyms.join(needed, ["id_type", "identifier"], "left_semi"))
@@ -88,8 +87,21 @@ def publishable(c: Catalog, key: str = P.DEFAULT_KEY) -> DataFrame:
         .select("job_id")
         .distinct()
     )
+    return obs, mapping, unresolved
+
+
+def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = None) -> DataFrame:
+    """Clean observations of accepted deliveries (or of ``jobs``) whose identifiers all resolve.
+
+    A delivery with an identifier that has several known pseudonyms or a colliding new
+    one contributes nothing.  Adds ``id_type``, ``measure_id_type``, ``unit_pseudonym``
+    and ``value_pseudonym``.
+    """
+    if jobs is None:
+        jobs = gate(c).where("accepted").select("job_id")
+    obs, mapping, unresolved = resolution(c, jobs, key)
     good = obs.join(unresolved, "job_id", "left_anti")
-    return P.pseudonymize_columns(good, plan, mapping.where("ok").select("id_type", "identifier", "pseudonym"))
+    return P.pseudonymize_columns(good, _plan(c), mapping.where("ok").select("id_type", "identifier", "pseudonym"))
 
 
 def pseudonymize_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

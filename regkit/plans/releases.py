@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regkit.operators import changelog as L
 from regkit.operators import queue as Q
 from regkit.session import materialize, new_run_dir
+from regkit.sources.metadata_json import parse_manifest
 from regkit.sources.tables import Catalog
 
 LOG_COLUMNS = ("store", "version", "release_time", "update_type", "name", "operation", "release_status", "description")
@@ -56,7 +57,8 @@ def apply_release(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_run_dir(spark, "snapshots")
     snapshot = L.apply_release(c.draft_changes, c.release_log, c.released_metadata)
     snapshot.write.mode("errorifexists").partitionBy("store", "version").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("store", "name", "version", "source", "doc")
+    schema = "name string, source string, doc string, store string, version string"
+    return spark.read.schema(schema).parquet(out_dir).select("store", "name", "version", "source", "doc")
 
 
 def data_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +106,79 @@ def revert_release(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     draft = L.clean_draft(c.draft_changes).select("store", "name", "operation", "release_status", "description", "staged_at", "doc")
     draft.unionByName(returned).write.mode("errorifexists").parquet(f"{out_dir}/draft_changes")
     return reverted.select("store", "name", "operation", "release_status", "reverted_version", "outcome")
+
+
+def release_decisions(c: Catalog) -> DataFrame:
+    """Outcome, reason, version and update type of each store's first queued release request."""
+    bumps = L.first_bump_jobs(c.jobs, require_manifest=False)
+    params = Q.validate_job_parameters(bumps).select("job_id", "valid")
+    parsed_bumps = bumps.join(params.where("valid"), "job_id", "left_semi")
+    matches = L.compare_manifest(parsed_bumps, c.draft_changes).select("store", "matches")
+    pending = L.split_pending(c.draft_changes).select("store", "nothing_pending")
+    missing = L.stores_missing_documents(c.draft_changes).withColumn("missing_doc", F.lit(True))
+    versions = L.next_versions(c.draft_changes, c.release_log)
+    joined = (
+        bumps.select("store", "job_id", "bump_manifest")
+        .join(params, "job_id", "left")
+        .join(matches, "store", "left")
+        .join(pending, "store", "left")
+        .join(missing, "store", "left")
+        .join(versions, "store", "left")
+    )
+    reason = (
+        F.when(~F.col("valid"), F.lit("parameters"))
+        .when(~F.coalesce(F.col("matches"), F.lit(False)), F.lit("manifest"))
+        .when(F.coalesce(F.col("nothing_pending"), F.lit(True)), F.lit("nothing_pending"))
+        .when(F.col("missing_doc").isNotNull(), F.lit("document"))
+    )
+    released = reason.isNull()
+    return joined.select(
+        "store",
+        "job_id",
+        F.when(released, "released").otherwise("failed").alias("outcome"),
+        reason.alias("reason"),
+        F.when(released, F.col("version")).alias("new_version"),
+        F.when(released, F.col("update_type")).alias("update_type"),
+        parse_manifest(F.col("bump_manifest"))["releaseTime"].alias("manifest_time"),
+    )
+
+
+def release_datastore(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every store whose queued release manifest matches its pending changes.
+
+    Writes to a new folder: the extended log (``release_log``), the new snapshots
+    (``snapshots/store=/version=``), the data pointer maps of non-PATCH releases
+    (``data_pointers/store=/version=``), the rebased draft (``draft_changes``) and its
+    view (``draft_view``).  Failed stores keep their log, snapshot and draft.
+    """
+    c = Catalog(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "release")
+    decisions = materialize(release_decisions(c), f"{out_dir}/decisions")
+    released = decisions.where(F.col("outcome") == "released")
+    stores = released.select("store")
+    draft = L.clean_draft(c.draft_changes)
+    releasing_draft = draft.join(stores, "store", "left_semi")
+
+    clock = released.join(
+        releasing_draft.groupBy("store").agg(F.max(F.unix_timestamp("staged_at")).alias("staged_time")), "store", "left"
+    ).select("store", F.coalesce(F.col("manifest_time"), F.col("staged_time")).alias("release_time"))
+    entries = materialize(L.append_release(releasing_draft, c.release_log, clock), f"{out_dir}/new_entries")
+    log = c.release_log.dropDuplicates(["store", "name", "version"]).select(*LOG_COLUMNS).unionByName(entries.select(*LOG_COLUMNS))
+    log = materialize(log, f"{out_dir}/release_log")
+
+    snapshot = L.apply_release(releasing_draft, c.release_log, c.released_metadata)
+    snapshot.write.mode("errorifexists").partitionBy("store", "version").parquet(f"{out_dir}/snapshots")
+    snapshot_schema = "name string, source string, doc string, store string, version string"
+
+    data_releases = released.where(F.col("update_type") != "PATCH").select("store", F.col("new_version").alias("version"))
+    pointers = L.data_pointers(log.join(data_releases.select("store"), "store", "left_semi")).join(data_releases, "store")
+    pointers.write.mode("errorifexists").partitionBy("store", "version").parquet(f"{out_dir}/data_pointers")
+
+    rebased = draft.join(
+        releasing_draft.where(F.col("release_status").isin(*L.PENDING)).select("store", "name"), ["store", "name"], "left_anti"
+    )
+    rebased = materialize(rebased.select("store", "name", "operation", "release_status", "description", "staged_at", "doc"), f"{out_dir}/draft_changes")
+    new_snapshot = spark.read.schema(snapshot_schema).parquet(f"{out_dir}/snapshots").select("store", "name", "doc")
+    others = c.released_metadata.dropDuplicates(["store", "name"]).join(stores, "store", "left_anti").select("store", "name", "doc")
+    L.draft_view(new_snapshot.unionByName(others), rebased).write.mode("errorifexists").parquet(f"{out_dir}/draft_view")
+    return decisions.select("store", "job_id", "outcome", "reason", "new_version", "update_type")

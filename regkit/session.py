@@ -69,4 +69,4 @@ def materialize(df, path: str):
     from here and later plans start from measured file sizes.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
