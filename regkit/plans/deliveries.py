@@ -212,3 +212,60 @@ def overlapping_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
         "job_id", "line_no", "unit_id", "start_epoch_days", F.max(stop).over(earlier).alias("reach")
     )
     return flagged.where(F.col("reach") >= F.col("start_epoch_days")).select("job_id", "line_no", "unit_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DOCUMENT_FACTS_SQL = """
+SELECT job_id,
+       CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc ->> '$.temporalityType' END AS t,
+       CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc ->> '$.measureVariables[0].dataType' END AS dt,
+       json_valid(doc) AND json_type(doc) = 'OBJECT' AS parsed
+FROM deliveries
+"""
+
+LINE_FIELDS_SQL = """
+WITH l AS (SELECT DISTINCT ON (job_id, line_no) job_id, line_no, line FROM delivery_lines),
+     s AS (SELECT job_id, line_no, string_split(line, ';') AS p FROM l)
+SELECT job_id, line_no,
+       CASE WHEN len(p) = 5 AND p[5] = '' THEN nullif(p[1], '') END AS unit_id,
+       CASE WHEN len(p) = 5 AND p[5] = '' THEN nullif(p[2], '') END AS value,
+       CASE WHEN len(p) = 5 AND p[5] = '' THEN nullif(p[3], '') END AS start,
+       CASE WHEN len(p) = 5 AND p[5] = '' THEN nullif(p[4], '') END AS stop,
+       NOT (len(p) = 5 AND p[5] = '') AS malformed
+FROM s
+"""
+
+LINE_DAY_NUMBERS_SQL = f"""
+WITH f AS ({LINE_FIELDS_SQL})
+SELECT job_id, line_no,
+       CASE WHEN regexp_full_match(substr(start, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN date_diff('day', DATE '1970-01-01', CAST(try_strptime(substr(start, 1, 10), '%Y-%m-%d') AS DATE)) END
+            AS start_days,
+       CASE WHEN regexp_full_match(substr(stop, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN date_diff('day', DATE '1970-01-01', CAST(try_strptime(substr(stop, 1, 10), '%Y-%m-%d') AS DATE)) END
+            AS stop_days
+FROM f WHERE NOT malformed
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH d AS ({DOCUMENT_FACTS_SQL}),
+     u AS (SELECT job_id, t FROM d
+           WHERE parsed AND t IN ('FIXED', 'STATUS', 'ACCUMULATED', 'EVENT')
+             AND dt IN ('STRING', 'LONG', 'DOUBLE', 'DATE')),
+     f AS ({LINE_FIELDS_SQL})
+SELECT f.job_id, f.unit_id, CASE WHEN u.t = 'FIXED' THEN NULL ELSE f.start END AS start,
+       count(DISTINCT f.line_no) AS lines
+FROM f JOIN u USING (job_id)
+WHERE NOT f.malformed AND f.unit_id IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT f.line_no) >= 2
+"""
+
+STORED_TYPE_NAMES_SQL = f"""
+WITH d AS ({DOCUMENT_FACTS_SQL})
+SELECT job_id, dt AS data_type,
+       CASE dt WHEN 'STRING' THEN 'String' WHEN 'LONG' THEN 'Long' WHEN 'DOUBLE' THEN 'Double'
+               WHEN 'DATE' THEN 'Instant' ELSE dt END AS stored_type
+FROM d WHERE parsed AND dt IS NOT NULL
+"""

@@ -147,3 +147,15 @@ def write_year_partitions(spark: SparkSession, tables_dir: str, out_dir: str | N
     W.write_partitioned(files, out_dir, keys=("job_id",))
     written = W.scan_dataset(spark, out_dir, YEARLY_SCHEMA, ["job_id", "start_year"])
     return written.groupBy("job_id", "start_year").agg(F.count("*").alias("rows"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MAP_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT id_type, identifier, pseudonym FROM pseudonyms)
+SELECT 'identifier' AS kind, id_type, identifier, CAST(NULL AS BIGINT) AS pseudonym, count(*) AS n
+FROM p GROUP BY id_type, identifier HAVING count(*) >= 2
+UNION ALL
+SELECT 'pseudonym', NULL, NULL, pseudonym, count(*)
+FROM p GROUP BY pseudonym HAVING count(*) >= 2
+"""

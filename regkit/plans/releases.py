@@ -182,3 +182,81 @@ def release_datastore(spark: SparkSession, tables_dir: str, out_dir: str | None
     others = c.released_metadata.dropDuplicates(["store", "name"]).join(stores, "store", "left_anti").select("store", "name", "doc")
     L.draft_view(new_snapshot.unionByName(others), rebased).write.mode("errorifexists").parquet(f"{out_dir}/draft_view")
     return decisions.select("store", "job_id", "outcome", "reason", "new_version", "update_type")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ORDERED_LOG_SQL = """
+SELECT DISTINCT store, name, version, operation, release_status,
+       CAST(split_part(version, '.', 1) AS BIGINT) * 1000000000000
+       + CAST(split_part(version, '.', 2) AS BIGINT) * 1000000
+       + CAST(split_part(version, '.', 3) AS BIGINT) AS k
+FROM release_log
+"""
+
+CURRENT_STATUS_SQL = f"""
+WITH l AS ({ORDERED_LOG_SQL}),
+     r AS (SELECT store, name, arg_max(release_status, k) AS status, arg_max(operation, k) AS operation
+           FROM l GROUP BY store, name),
+     d AS (SELECT DISTINCT store, name, release_status, operation FROM draft_changes)
+SELECT coalesce(d.store, r.store) AS store, coalesce(d.name, r.name) AS name,
+       CASE WHEN d.name IS NOT NULL THEN d.release_status ELSE r.status END AS status,
+       CASE WHEN d.name IS NOT NULL THEN d.operation ELSE r.operation END AS operation,
+       CASE WHEN d.name IS NOT NULL THEN 'draft' ELSE 'release' END AS source
+FROM r FULL OUTER JOIN d ON r.store = d.store AND r.name = d.name
+"""
+
+RELEASE_TYPES_SQL = """
+WITH d AS (SELECT DISTINCT store, name, operation, release_status FROM draft_changes),
+     r AS (SELECT store, max(CASE WHEN release_status IS DISTINCT FROM 'DRAFT' THEN
+                                  CASE WHEN operation IN ('CHANGE', 'REMOVE') THEN 3 WHEN operation = 'ADD' THEN 2
+                                       WHEN operation = 'PATCH_METADATA' THEN 1 END END) AS m
+           FROM d GROUP BY store)
+SELECT store, CASE m WHEN 3 THEN 'MAJOR' WHEN 2 THEN 'MINOR' WHEN 1 THEN 'PATCH' END AS update_type FROM r
+"""
+
+PENDING_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT store, name, release_status FROM draft_changes)
+SELECT store,
+       CAST(count(*) FILTER (WHERE release_status IN ('PENDING_RELEASE', 'PENDING_DELETE')) AS INTEGER) AS pending,
+       CAST(count(*) FILTER (WHERE release_status = 'DRAFT') AS INTEGER) AS staying,
+       count(*) FILTER (WHERE release_status IN ('PENDING_RELEASE', 'PENDING_DELETE')) = 0 AS nothing_pending
+FROM d GROUP BY store
+"""
+
+DATA_VERSIONS_SQL = f"""
+WITH l AS ({ORDERED_LOG_SQL}),
+     g AS (SELECT store, name, arg_max(release_status, k) AS status,
+                  arg_max(version, k) FILTER (WHERE operation IN ('ADD', 'CHANGE')) AS data_at
+           FROM l GROUP BY store, name)
+SELECT store, name,
+       split_part(data_at, '.', 1) || '_' || split_part(data_at, '.', 2) AS data_version,
+       name || '__' || split_part(data_at, '.', 1) || '_' || split_part(data_at, '.', 2) || '.parquet' AS file
+FROM g WHERE status = 'RELEASED'
+"""
+
+NEXT_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT store, version,
+                  CAST(split_part(version, '.', 1) AS INTEGER) AS a,
+                  CAST(split_part(version, '.', 2) AS INTEGER) AS b,
+                  CAST(split_part(version, '.', 3) AS INTEGER) AS c
+           FROM release_log),
+     t AS (SELECT * FROM v, (VALUES ('MAJOR'), ('MINOR'), ('PATCH')) AS u(update_type)),
+     n AS (SELECT store, version, update_type,
+                  CASE update_type WHEN 'MAJOR' THEN a + 1 ELSE a END AS a2,
+                  CASE update_type WHEN 'MAJOR' THEN 0 WHEN 'MINOR' THEN b + 1 ELSE b END AS b2,
+                  CASE update_type WHEN 'PATCH' THEN c + 1 ELSE 0 END AS c2
+           FROM t)
+SELECT store, version, update_type, a2 || '.' || b2 || '.' || c2 || '.0' AS next_version, a2 || '_' || b2 AS data_version
+FROM n
+"""
+
+CATALOG_AS_OF_SQL = f"""
+WITH l AS ({ORDERED_LOG_SQL}),
+     v AS (SELECT DISTINCT store, version, k FROM l),
+     m AS (SELECT v.store, v.version, l.name, l.operation, l.version AS since_version, l.release_status,
+                  row_number() OVER (PARTITION BY v.store, v.version, l.name ORDER BY l.k DESC) AS rn
+           FROM v JOIN l ON l.store = v.store AND l.k <= v.k)
+SELECT store, version, name, operation AS last_operation, since_version
+FROM m WHERE rn = 1 AND release_status = 'RELEASED'
+"""

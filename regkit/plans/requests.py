@@ -120,3 +120,49 @@ def dispatch_job_queue(spark: SparkSession, tables_dir: str, paused: bool = Fals
     """One poll of the queue: worker imports, manager work and immediate failures."""
     c = Catalog(spark, tables_dir)
     return Q.dispatch_job_queue(c.jobs, c.deliveries, paused)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+REQUEST_PARAMETER_CHECK_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs),
+     p AS (SELECT job_id,
+                  CASE WHEN operation IS NULL OR operation NOT IN ('ADD', 'CHANGE', 'PATCH_METADATA', 'REMOVE',
+                           'SET_STATUS', 'DELETE_DRAFT', 'ROLLBACK_REMOVE', 'BUMP', 'DELETE_ARCHIVE',
+                           'GENERATE_RSA_KEYS') THEN 'unknown_operation'
+                       WHEN operation = 'BUMP' AND NOT (coalesce(json_valid(bump_manifest), false)
+                            AND coalesce(json_type(CASE WHEN json_valid(bump_manifest) THEN bump_manifest END) = 'OBJECT', false)
+                            AND description IS NOT NULL AND bump_from_version IS NOT NULL
+                            AND bump_to_version IS NOT NULL AND coalesce(target = 'DATASTORE', false))
+                            THEN 'missing_parameters'
+                       WHEN operation = 'REMOVE' AND description IS NULL THEN 'missing_parameters'
+                       WHEN operation = 'SET_STATUS' AND release_status IS NULL THEN 'missing_parameters'
+                  END AS problem
+           FROM j)
+SELECT job_id, problem IS NULL AS valid, problem FROM p
+"""
+
+INTERRUPTED_REQUESTS_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs WHERE status NOT IN ('queued', 'built', 'completed', 'failed'))
+SELECT job_id, operation,
+       CASE WHEN operation IN ('ADD', 'CHANGE', 'PATCH_METADATA') AND status = 'importing' THEN 'restore_draft'
+            WHEN operation IN ('ADD', 'CHANGE', 'PATCH_METADATA') THEN 'discard_working_files'
+            WHEN operation IN ('SET_STATUS', 'DELETE_DRAFT', 'REMOVE', 'ROLLBACK_REMOVE') THEN 'requeue'
+            WHEN operation = 'BUMP' THEN 'revert_release'
+            WHEN operation = 'GENERATE_RSA_KEYS' THEN 'discard_keys'
+            ELSE 'error' END AS action,
+       CASE WHEN operation IN ('ADD', 'CHANGE', 'PATCH_METADATA') AND status = 'importing' THEN 'built'
+            WHEN operation IN ('ADD', 'CHANGE', 'PATCH_METADATA') THEN 'failed'
+            WHEN operation IN ('SET_STATUS', 'DELETE_DRAFT', 'REMOVE', 'ROLLBACK_REMOVE') THEN 'queued'
+            WHEN operation IN ('BUMP', 'GENERATE_RSA_KEYS') THEN 'failed' END AS new_status
+FROM j
+"""
+
+QUEUE_LANES_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs WHERE status IN ('queued', 'built'))
+SELECT job_id,
+       CASE WHEN status = 'queued' AND operation IN ('ADD', 'CHANGE', 'PATCH_METADATA') THEN
+                 CASE WHEN job_id IN (SELECT job_id FROM deliveries) THEN 'worker' ELSE 'failed_no_input' END
+            ELSE 'manager' END AS lane
+FROM j
+"""
