@@ -17,8 +17,12 @@ FIXED_COVERAGE_START = -25567
 
 
 def real_date(text: Column) -> Column:
-    """The date written as ``YYYY-MM-DD``, or null unless it is a real calendar date."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """The date written as ``YYYY-MM-DD``, or null unless it is a real calendar date.
+
+    The pattern fixes the shape; the cast then rejects impossible days such as
+    2019-02-30 without a formatter, which keeps the check cheap.
+    """
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def is_real_date(text: Column) -> Column:

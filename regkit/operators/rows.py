@@ -52,16 +52,17 @@ def shape_fits(start: Column, stop: Column, temporality: Column) -> Column:
     )
 
 
-def line_rules(temporality: Column, data_type: Column) -> Column:
-    """``array<string>`` of the rules a parsed line breaks (columns of :func:`parse_lines`)."""
+def rules_from(
+    start_date: Column, stop_date: Column, value_ok: Column, temporality: Column
+) -> Column:
+    """``array<string>`` of broken rules from parsed fields and their precomputed checks."""
     unit_id, value, start, stop = F.col("unit_id"), F.col("value"), F.col("start"), F.col("stop")
-    start_date, stop_date = real_date(start), real_date(stop)
     bad_date = (start.isNotNull() & start_date.isNull()) | (stop.isNotNull() & stop_date.isNull())
     date_range = _out_of_range(F.unix_date(start_date)) | _out_of_range(F.unix_date(stop_date))
     checks = [
         F.when(unit_id.isNull(), F.lit("empty_id")),
         F.when(value.isNull(), F.lit("empty_value")),
-        F.when(value.isNotNull() & ~value_fits(value, data_type), F.lit("bad_value")),
+        F.when(value.isNotNull() & ~value_ok, F.lit("bad_value")),
         F.when(bad_date, F.lit("bad_date")),
         F.when(date_range, F.lit("date_range")),
         F.when(~bad_date & ~shape_fits(start_date, stop_date, temporality), F.lit("shape")),
@@ -69,6 +70,29 @@ def line_rules(temporality: Column, data_type: Column) -> Column:
     return F.when(F.col("malformed"), F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(*checks)))
 
 
+def line_rules(temporality: Column, data_type: Column) -> Column:
+    """``array<string>`` of the rules a parsed line breaks (columns of :func:`parse_lines`)."""
+    return rules_from(
+        real_date(F.col("start")), real_date(F.col("stop")), value_fits(F.col("value"), data_type), temporality
+    )
+
+
+def with_rules(parsed: DataFrame) -> DataFrame:
+    """Add ``start_date``, ``stop_date`` and ``rules`` to parsed lines with temporality and data type.
+
+    The date parses are projected once and the rules built from them in a second
+    projection, so no parse is repeated inside the rule expression.
+    """
+    checked = parsed.select(
+        "*",
+        real_date(F.col("start")).alias("start_date"),
+        real_date(F.col("stop")).alias("stop_date"),
+        value_fits(F.col("value"), F.col("data_type")).alias("_value_ok"),
+    )
+    rules = rules_from(F.col("start_date"), F.col("stop_date"), F.col("_value_ok"), F.col("temporality"))
+    return checked.withColumn("rules", rules).drop("_value_ok")
+
+
 def checked_lines(lines: DataFrame, profile: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Parsed lines of usable deliveries with ``temporality``, ``data_type`` and ``rules``.
 
@@ -78,8 +102,7 @@ def checked_lines(lines: DataFrame, profile: DataFrame, deduplicate: bool = True
     """
     source = distinct_lines(lines) if deduplicate else lines
     parsed = parse_lines(source.select("job_id", "line_no", "line"))
-    joined = parsed.join(profile, "job_id")
-    return joined.withColumn("rules", line_rules(F.col("temporality"), F.col("data_type")))
+    return with_rules(parsed.join(profile, "job_id"))
 
 
 def check_delivery_rows(lines: DataFrame, profile: DataFrame) -> DataFrame:
@@ -89,7 +112,8 @@ def check_delivery_rows(lines: DataFrame, profile: DataFrame) -> DataFrame:
     and only the (few) violations are deduplicated.
     """
     checked = checked_lines(lines, profile, deduplicate=False)
-    return checked.select("job_id", "line_no", F.explode("rules").alias("rule")).distinct()
+    exploded = checked.select("job_id", "line_no", F.explode_outer("rules").alias("rule"))
+    return exploded.where(F.col("rule").isNotNull()).distinct()
 
 
 def normalize_observations(lines: DataFrame, profile: DataFrame) -> DataFrame:
@@ -110,9 +134,9 @@ def normalize_observations(lines: DataFrame, profile: DataFrame) -> DataFrame:
         "value",
         F.when(data_type == "LONG", value.cast("bigint")).alias("value_long"),
         F.when(data_type == "DOUBLE", value.cast("double")).alias("value_double"),
-        F.when(data_type == "DATE", F.unix_date(F.try_to_date(value, "yyyy-MM-dd"))).alias("value_date"),
-        F.unix_date(F.try_to_date(F.col("start"), "yyyy-MM-dd")).cast("short").alias("start_epoch_days"),
-        F.unix_date(F.try_to_date(F.col("stop"), "yyyy-MM-dd")).cast("short").alias("stop_epoch_days"),
+        F.when(data_type == "DATE", F.unix_date(value.try_cast("date"))).alias("value_date"),
+        F.unix_date(F.col("start_date")).cast("short").alias("start_epoch_days"),
+        F.unix_date(F.col("stop_date")).cast("short").alias("stop_epoch_days"),
         F.when(temporality.isin(*YEARLY_PARTITIONED), F.substring("start", 1, 4)).alias("start_year"),
         "temporality",
         "data_type",
