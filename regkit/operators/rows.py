@@ -105,18 +105,20 @@ def checked_lines(lines: DataFrame, profile: DataFrame, deduplicate: bool = True
     return with_rules(parsed.join(profile, "job_id"))
 
 
-def check_delivery_rows(lines: DataFrame, profile: DataFrame) -> DataFrame:
+def check_delivery_rows(lines: DataFrame, profile: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per distinct line and broken rule: ``job_id, line_no, rule``.
 
-    Repeated loads of a line break the same rules, so the rows are checked as they come
-    and only the (few) violations are deduplicated.
+    Repeated loads of a line break the same rules, so raw rows are checked as they come
+    and only the (few) violations are deduplicated.  With ``deduplicated`` the lines
+    are already distinct (shared with other steps) and no further shuffle is needed.
     """
     checked = checked_lines(lines, profile, deduplicate=False)
     exploded = checked.select("job_id", "line_no", F.explode_outer("rules").alias("rule"))
-    return exploded.where(F.col("rule").isNotNull()).distinct()
+    violations = exploded.where(F.col("rule").isNotNull())
+    return violations if deduplicated else violations.distinct()
 
 
-def normalize_observations(lines: DataFrame, profile: DataFrame) -> DataFrame:
+def normalize_observations(lines: DataFrame, profile: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Typed observations of the lines that break no rule.
 
     Exactly one of ``value_long``, ``value_double`` and ``value_date`` is set, by data
@@ -124,7 +126,7 @@ def normalize_observations(lines: DataFrame, profile: DataFrame) -> DataFrame:
     yearly-partitioned temporalities.  ``temporality`` and ``data_type`` are kept for
     later steps.
     """
-    checked = checked_lines(lines, profile).where(F.size("rules") == 0)
+    checked = checked_lines(lines, profile, deduplicate=not deduplicated).where(F.size("rules") == 0)
     data_type, temporality = F.col("data_type"), F.col("temporality")
     value = F.col("value")
     return checked.select(
@@ -157,11 +159,12 @@ OBSERVATION_COLUMNS = (
 )
 
 
-def find_duplicate_keys(lines: DataFrame, profile: DataFrame) -> DataFrame:
+def find_duplicate_keys(lines: DataFrame, profile: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Observation keys held by two or more distinct line numbers of one delivery.
 
     The key is ``unit_id`` for FIXED data and ``(unit_id, start)`` otherwise, as exact
-    text.  Distinct line numbers are counted, so loading a line twice is not a repeat.
+    text.  Distinct line numbers are counted, so loading a line twice is not a repeat;
+    with ``deduplicated`` lines a plain count suffices.
     """
     parsed = parse_lines(lines.select("job_id", "line_no", "line"))
     keyed = (
@@ -174,7 +177,8 @@ def find_duplicate_keys(lines: DataFrame, profile: DataFrame) -> DataFrame:
             "line_no",
         )
     )
-    counted = keyed.groupBy("job_id", "unit_id", "start").agg(F.count_distinct("line_no").alias("lines"))
+    n = F.count("*") if deduplicated else F.count_distinct("line_no")
+    counted = keyed.groupBy("job_id", "unit_id", "start").agg(n.alias("lines"))
     return counted.where(F.col("lines") >= 2)
 
 
@@ -190,3 +194,27 @@ def conform_schema(df: DataFrame) -> DataFrame:
     if "start_year" in out.columns:
         out = out.withColumn("start_year", F.col("start_year").cast("string"))
     return out
+
+
+def fault_summary(lines: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per usable delivery: distinct lines, lines breaking each rule, and repeated keys.
+
+    One pass over distinct ``lines``: the lines are counted per observation key (with
+    each rule's count alongside), then per delivery.  Both steps aggregate map-side, so a
+    delivery or key holding a large share of the lines only moves partial counts.
+    Output: ``job_id, lines, duplicate_keys`` and one count column per rule.
+    """
+    checked = checked_lines(lines, profile, deduplicate=False)
+    unit_key = F.when(~F.col("malformed") & F.col("unit_id").isNotNull(), F.col("unit_id"))
+    start_key = F.when(F.col("temporality") != "FIXED", F.col("start"))
+    flags = [F.array_contains("rules", rule).cast("long").alias(rule) for rule in RULES]
+    keyed = checked.select("job_id", unit_key.alias("unit_key"), start_key.alias("start_key"), *flags)
+    per_key = keyed.groupBy("job_id", "unit_key", "start_key").agg(
+        F.count("*").alias("n"), *[F.sum(rule).alias(rule) for rule in RULES]
+    )
+    repeated = F.when(F.col("unit_key").isNotNull() & (F.col("n") >= 2), 1).otherwise(0)
+    return per_key.groupBy("job_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum(repeated).cast("long").alias("duplicate_keys"),
+        *[F.sum(rule).alias(rule) for rule in RULES],
+    )

@@ -106,20 +106,46 @@ def violation_report(row_violations: DataFrame, duplicate_keys: DataFrame, metad
     return rows.unionByName(keys).unionByName(docs)
 
 
-def validation_gate(deliveries: DataFrame, lines: DataFrame, report: DataFrame) -> DataFrame:
+def summary_report(summary: DataFrame, metadata_violations: DataFrame) -> DataFrame:
+    """:func:`violation_report` from a :func:`regkit.operators.rows.fault_summary`."""
+    from regkit.operators.rows import RULES
+
+    per_rule = F.array(
+        *[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("n")) for rule in RULES],
+        F.struct(F.lit("duplicate_key").alias("rule"), F.col("duplicate_keys").alias("n")),
+    )
+    counted = summary.select("job_id", F.explode(per_rule).alias("r")).where(F.col("r.n") > 0)
+    rows_and_keys = counted.select(
+        "job_id",
+        F.when(F.col("r.rule") == "duplicate_key", "keys").otherwise("rows").alias("source"),
+        F.col("r.rule").alias("rule"),
+        F.col("r.n").cast("bigint").alias("n"),
+    )
+    docs = metadata_violations.select(
+        "job_id", F.lit("metadata").alias("source"), "rule", F.lit(1).cast("bigint").alias("n")
+    )
+    return rows_and_keys.unionByName(docs)
+
+
+def validation_gate(deliveries: DataFrame, summary: DataFrame, metadata_violations: DataFrame) -> DataFrame:
     """Accept an import delivery only with at least one line and no fault at all.
 
+    ``summary`` is the per-delivery fault summary (its ``lines`` tell whether a delivery
+    has any line); a delivery missing from it has no line or is not usable, and an
+    unusable delivery always has a document fault.  ``violations`` adds the summary's
+    rule and key counts and one per document fault, as the violation report does.
     One row per ADD or CHANGE delivery: ``job_id, accepted, violations``.
     """
+    from regkit.operators.rows import RULES
+
     imports = deliveries.where(F.col("operation").isin(*IMPORT_OPERATIONS)).select("job_id")
-    with_lines = lines.select("job_id").distinct().withColumn("has_lines", F.lit(True))
-    faults = report.groupBy("job_id").agg(F.sum("n").alias("violations"))
-    return (
-        imports.join(with_lines, "job_id", "left")
-        .join(faults, "job_id", "left")
-        .select(
-            "job_id",
-            (F.coalesce(F.col("has_lines"), F.lit(False)) & F.col("violations").isNull()).alias("accepted"),
-            F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-        )
+    row_faults = sum((F.col(rule) for rule in RULES), F.col("duplicate_keys"))
+    per_job = summary.select("job_id", (F.col("lines") > 0).alias("has_lines"), row_faults.alias("row_faults"))
+    documents = metadata_violations.groupBy("job_id").agg(F.count("*").alias("document_faults"))
+    joined = imports.join(per_job, "job_id", "left").join(documents, "job_id", "left")
+    violations = F.coalesce(F.col("row_faults"), F.lit(0)) + F.coalesce(F.col("document_faults"), F.lit(0))
+    return joined.select(
+        "job_id",
+        (F.coalesce(F.col("has_lines"), F.lit(False)) & (violations == 0)).alias("accepted"),
+        violations.cast("bigint").alias("violations"),
     )

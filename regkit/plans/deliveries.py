@@ -18,7 +18,7 @@ from regkit.sources.tables import Catalog
 
 
 def _observations(c: Catalog) -> DataFrame:
-    return R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries))
+    return R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
 
 
 def parse_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def check_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.check_metadata(c.deliveries, c.unit_types)
 
 
-def _report(c: Catalog) -> DataFrame:
-    profile = usable_profile(c.deliveries)
-    return V.violation_report(
-        R.check_delivery_rows(c.delivery_lines, profile),
-        R.find_duplicate_keys(c.delivery_lines, profile),
-        V.check_metadata(c.deliveries, c.unit_types),
-    )
+def summary(c: Catalog) -> DataFrame:
+    return R.fault_summary(c.lines, usable_profile(c.deliveries))
+
+
+def _report(c: Catalog, faults: DataFrame | None = None) -> DataFrame:
+    faults = summary(c) if faults is None else faults
+    return V.summary_report(faults, V.check_metadata(c.deliveries, c.unit_types))
 
 
 def violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate(c: Catalog) -> DataFrame:
-    return V.validation_gate(c.deliveries, c.delivery_lines, _report(c))
+    return V.validation_gate(c.deliveries, summary(c), V.check_metadata(c.deliveries, c.unit_types))
 
 
 def validation_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def represented(c: Catalog, with_data: bool = True) -> tuple[DataFrame, DataFram
     """
     parsed = parsed_deliveries(c.deliveries)
     if with_data:
-        obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries))
+        obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
         coverage = A.temporal_coverage(obs)
         days = A.status_dates(obs)
     else:

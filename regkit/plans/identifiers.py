@@ -12,7 +12,7 @@ from regkit.operators.deliveries import YEARLY_PARTITIONED, usable_profile
 from regkit.plans.deliveries import gate
 from regkit.session import new_run_dir
 from regkit.sources import datasets as W
-from regkit.sources.delivery_lines import distinct_lines, well_formed_lines
+from regkit.sources.delivery_lines import well_formed_lines
 from regkit.sources.tables import Catalog
 
 
@@ -26,7 +26,7 @@ def plan_pseudonymization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _identifiers(c: Catalog) -> DataFrame:
-    return P.delivery_identifiers(c.delivery_lines, _plan(c))
+    return P.delivery_identifiers(c.lines, _plan(c))
 
 
 def distinct_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed line of a pseudonymized delivery with its known pseudonyms."""
     c = Catalog(spark, tables_dir)
     plan = _plan(c).where(F.col("id_type").isNotNull() | F.col("measure_id_type").isNotNull())
-    rows = well_formed_lines(distinct_lines(c.delivery_lines.select("job_id", "line_no", "line")))
+    rows = well_formed_lines(c.lines)
     rows = rows.join(plan.select("job_id"), "job_id", "left_semi")
     single = P.map_summary(c.pseudonyms).where(F.col("pseudonym").isNotNull())
     out = P.pseudonymize_columns(rows, plan, single)
@@ -76,7 +76,7 @@ def resolution(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY) -> tuple[D
     has ``id_type, identifier, pseudonym, ok, known``.
     """
     plan = _plan(c)
-    obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries)).join(jobs, "job_id", "left_semi")
+    obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True).join(jobs, "job_id", "left_semi")
     ids = P.identifier_columns(obs, plan).select("job_id", "id_type", "identifier").distinct()
     needed = ids.select("id_type", "identifier").distinct()
     known = P.map_summary(c.pseudonyms.join(needed, ["id_type", "identifier"], "left_semi"))
@@ -140,7 +140,7 @@ def write_year_partitions(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     c = Catalog(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "year-partitions")
-    obs = R.normalize_observations(c.delivery_lines, usable_profile(c.deliveries)).where(
+    obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True).where(
         F.col("temporality").isin(*YEARLY_PARTITIONED)
     )
     files = R.conform_schema(obs.select("job_id", *W.OBSERVATION_FILE_COLUMNS, "start_year"))

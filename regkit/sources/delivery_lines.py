@@ -14,8 +14,13 @@ FIELDS = ("unit_id", "value", "start", "stop")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(job_id, line_no)``; rows equal in both are copies of one line."""
-    return lines.dropDuplicates(["job_id", "line_no"])
+    """One row per ``(job_id, line_no)``; rows equal in both are copies of one line.
+
+    Since copies are equal in every column, a plain ``distinct`` over the three columns
+    is the same as keeping one row per key, and it runs as a hash aggregation with
+    map-side combining instead of a sort.
+    """
+    return lines.select("job_id", "line_no", "line").distinct()
 
 
 def split_fields(line: Column) -> list[Column]:

@@ -33,6 +33,19 @@ class Catalog:
         self.tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def lines(self) -> DataFrame:
+        """Delivery lines with one row per ``(job_id, line_no)``.
+
+        Every job built on one catalog uses this same DataFrame, so the deduplicating
+        shuffle appears once in a plan and later branches reuse its output.
+        """
+        if "_lines" not in self._cache:
+            from regkit.sources.delivery_lines import distinct_lines
+
+            self._cache["_lines"] = distinct_lines(self.delivery_lines.select("job_id", "line_no", "line"))
+        return self._cache["_lines"]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
