@@ -52,22 +52,38 @@ def shape_fits(start: Column, stop: Column, temporality: Column) -> Column:
     )
 
 
-def rules_from(
-    start_date: Column, stop_date: Column, value_ok: Column, temporality: Column
-) -> Column:
-    """``array<string>`` of broken rules from parsed fields and their precomputed checks."""
+def rule_flags(start_date: Column, stop_date: Column, value_ok: Column, temporality: Column) -> dict[str, Column]:
+    """One non-null boolean per rule, from parsed fields and their precomputed checks."""
     unit_id, value, start, stop = F.col("unit_id"), F.col("value"), F.col("start"), F.col("stop")
+    malformed = F.col("malformed")
+    well_formed = ~malformed
     bad_date = (start.isNotNull() & start_date.isNull()) | (stop.isNotNull() & stop_date.isNull())
     date_range = _out_of_range(F.unix_date(start_date)) | _out_of_range(F.unix_date(stop_date))
-    checks = [
-        F.when(unit_id.isNull(), F.lit("empty_id")),
-        F.when(value.isNull(), F.lit("empty_value")),
-        F.when(value.isNotNull() & ~value_ok, F.lit("bad_value")),
-        F.when(bad_date, F.lit("bad_date")),
-        F.when(date_range, F.lit("date_range")),
-        F.when(~bad_date & ~shape_fits(start_date, stop_date, temporality), F.lit("shape")),
-    ]
-    return F.when(F.col("malformed"), F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(*checks)))
+    flags = {
+        "malformed": malformed,
+        "empty_id": well_formed & unit_id.isNull(),
+        "empty_value": well_formed & value.isNull(),
+        "bad_value": well_formed & value.isNotNull() & ~value_ok,
+        "bad_date": well_formed & bad_date,
+        "date_range": well_formed & date_range,
+        "shape": well_formed & ~bad_date & ~shape_fits(start_date, stop_date, temporality),
+    }
+    return {rule: F.coalesce(flag, F.lit(False)) for rule, flag in flags.items()}
+
+
+def rules_array(flags: dict[str, Column]) -> Column:
+    """``array<string>`` of the rules whose flag is set, in rule order.
+
+    Built with ``concat_ws`` and ``split`` rather than a lambda, so it stays inside
+    whole-stage code generation.
+    """
+    listed = F.concat_ws(",", *[F.when(flag, F.lit(rule)) for rule, flag in flags.items()])
+    return F.when(listed == "", F.array().cast("array<string>")).otherwise(F.split(listed, ","))
+
+
+def rules_from(start_date: Column, stop_date: Column, value_ok: Column, temporality: Column) -> Column:
+    """``array<string>`` of broken rules from parsed fields and their precomputed checks."""
+    return rules_array(rule_flags(start_date, stop_date, value_ok, temporality))
 
 
 def line_rules(temporality: Column, data_type: Column) -> Column:
@@ -89,8 +105,10 @@ def with_rules(parsed: DataFrame) -> DataFrame:
         real_date(F.col("stop")).alias("stop_date"),
         value_fits(F.col("value"), F.col("data_type")).alias("_value_ok"),
     )
-    rules = rules_from(F.col("start_date"), F.col("stop_date"), F.col("_value_ok"), F.col("temporality"))
-    return checked.withColumn("rules", rules).drop("_value_ok")
+    flags = rule_flags(F.col("start_date"), F.col("stop_date"), F.col("_value_ok"), F.col("temporality"))
+    flagged = checked.select("*", *[flag.alias(f"_is_{rule}") for rule, flag in flags.items()])
+    rules = rules_array({rule: F.col(f"_is_{rule}") for rule in flags})
+    return flagged.withColumn("rules", rules).drop("_value_ok")
 
 
 def checked_lines(lines: DataFrame, profile: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -207,7 +225,7 @@ def fault_summary(lines: DataFrame, profile: DataFrame) -> DataFrame:
     checked = checked_lines(lines, profile, deduplicate=False)
     unit_key = F.when(~F.col("malformed") & F.col("unit_id").isNotNull(), F.col("unit_id"))
     start_key = F.when(F.col("temporality") != "FIXED", F.col("start"))
-    flags = [F.array_contains("rules", rule).cast("long").alias(rule) for rule in RULES]
+    flags = [F.col(f"_is_{rule}").cast("long").alias(rule) for rule in RULES]
     keyed = checked.select("job_id", unit_key.alias("unit_key"), start_key.alias("start_key"), *flags)
     per_key = keyed.groupBy("job_id", "unit_key", "start_key").agg(
         F.count("*").alias("n"), *[F.sum(rule).alias(rule) for rule in RULES]

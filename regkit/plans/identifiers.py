@@ -10,7 +10,7 @@ from regkit.operators import pseudonyms as P
 from regkit.operators import rows as R
 from regkit.operators.deliveries import YEARLY_PARTITIONED, usable_profile
 from regkit.plans.deliveries import gate
-from regkit.session import new_run_dir
+from regkit.session import materialize, new_run_dir
 from regkit.sources import datasets as W
 from regkit.sources.delivery_lines import well_formed_lines
 from regkit.sources.tables import Catalog
@@ -90,6 +90,20 @@ def resolution(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY) -> tuple[D
     return obs, mapping, unresolved
 
 
+def resolved(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY, work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`resolution` with the job list, the mapping and the failures written as tables.
+
+    Cutting the lineage there keeps later plans small: they start from the written
+    tables instead of repeating the checks and the map lookups.
+    """
+    work = work or new_run_dir(c.spark, "resolution")
+    jobs = materialize(jobs.select("job_id"), f"{work}/jobs")
+    obs, mapping, unresolved = resolution(c, jobs, key)
+    mapping = materialize(mapping, f"{work}/mapping")
+    unresolved = materialize(unresolved, f"{work}/unresolved")
+    return obs, mapping, unresolved
+
+
 def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = None) -> DataFrame:
     """Clean observations of accepted deliveries (or of ``jobs``) whose identifiers all resolve.
 
@@ -97,9 +111,11 @@ def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = N
     one contributes nothing.  Adds ``id_type``, ``measure_id_type``, ``unit_pseudonym``
     and ``value_pseudonym``.
     """
+    work = new_run_dir(c.spark, "publishable")
+    c.stage_lines(f"{work}/lines")
     if jobs is None:
         jobs = gate(c).where("accepted").select("job_id")
-    obs, mapping, unresolved = resolution(c, jobs, key)
+    obs, mapping, unresolved = resolved(c, jobs, key, f"{work}/resolution")
     good = obs.join(unresolved, "job_id", "left_anti")
     return P.pseudonymize_columns(good, _plan(c), mapping.where("ok").select("id_type", "identifier", "pseudonym"))
 

@@ -46,6 +46,18 @@ class Catalog:
             self._cache["_lines"] = distinct_lines(self.delivery_lines.select("job_id", "line_no", "line"))
         return self._cache["_lines"]
 
+    def stage_lines(self, path: str) -> DataFrame:
+        """Write the distinct lines once to ``path`` and use that table from now on.
+
+        Jobs that pass over the lines several times (checks, typing, identifiers) then
+        read a table that is already deduplicated and split into many files, instead of
+        scanning and shuffling the raw lines again for every step.
+        """
+        from regkit.session import materialize
+
+        self._cache["_lines"] = materialize(self.lines, path)
+        return self._cache["_lines"]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
