@@ -19,6 +19,35 @@ DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
+def day_profile(observations: DataFrame) -> DataFrame:
+    """Coverage and snapshot days of each delivery from one aggregation.
+
+    Observations are first reduced to distinct ``(job_id, start day)`` pairs with the
+    latest day reached from each; a delivery has at most 65,536 distinct 16-bit start
+    days, so the per-delivery step handles bounded lists.  Output: ``job_id,
+    coverage_start, coverage_latest, days`` (sorted distinct start days of STATUS
+    deliveries, else null).
+    """
+    per_day = observations.groupBy("job_id", F.col("start_epoch_days").cast("int").alias("day")).agg(
+        F.max(F.greatest("start_epoch_days", "stop_epoch_days")).cast("int").alias("latest"),
+        F.max(F.col("temporality") == "FIXED").alias("fixed"),
+        F.max(F.col("temporality") == "STATUS").alias("status"),
+    )
+    per_job = per_day.groupBy("job_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("latest").alias("coverage_latest"),
+        F.max("fixed").alias("fixed"),
+        F.max("status").alias("status"),
+        F.array_sort(F.collect_list("day")).alias("all_days"),
+    )
+    return per_job.select(
+        "job_id",
+        F.when(F.col("fixed"), F.lit(FIXED_COVERAGE_START)).otherwise(F.col("first_day")).cast("int").alias("coverage_start"),
+        "coverage_latest",
+        F.when(F.col("status"), F.col("all_days")).alias("days"),
+    )
+
+
 def temporal_coverage(observations: DataFrame) -> DataFrame:
     """Earliest and latest day each delivery's observations cover.
 

@@ -11,7 +11,7 @@ from regkit.operators import profile as A
 from regkit.operators import rows as R
 from regkit.operators import validate as V
 from regkit.operators.deliveries import parsed_deliveries, usable_profile
-from regkit.session import new_run_dir
+from regkit.session import materialize, new_run_dir
 from regkit.sources.metadata_json import metadata_to_json as round_trip
 from regkit.sources.metadata_json import parse_stored_doc, to_metadata_json
 from regkit.sources.tables import Catalog
@@ -26,12 +26,12 @@ def represented(c: Catalog, with_data: bool = True) -> tuple[DataFrame, DataFram
     parsed = parsed_deliveries(c.deliveries)
     if with_data:
         obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
-        coverage = A.temporal_coverage(obs)
-        days = A.status_dates(obs)
+        days = materialize(A.day_profile(obs), f"{new_run_dir(c.spark, 'day-profile')}/profile")
+        coverage = days.select("job_id", "coverage_start", "coverage_latest")
     else:
         spark = c.spark
         coverage = spark.createDataFrame([], "job_id bigint, coverage_start int, coverage_latest int")
-        days = spark.createDataFrame([], "job_id bigint, status_dates string, n_dates int, days array<int>")
+        days = spark.createDataFrame([], "job_id bigint, coverage_start int, coverage_latest int, days array<int>")
     codes = P.code_lists(parsed)
     periods = P.segment_validity(codes)
     enumerated = P.append_sentinels(P.codes_per_period(codes, periods), P.sentinel_lists(parsed))
@@ -39,9 +39,13 @@ def represented(c: Catalog, with_data: bool = True) -> tuple[DataFrame, DataFram
 
 
 def stored_documents(c: Catalog, with_data: bool = True) -> DataFrame:
-    """``job_id, store, name, doc`` for every parsed delivery."""
-    parsed, coverage, days, rv = represented(c, with_data)
-    return M.stored_documents(parsed, c.unit_types, coverage, days, rv)
+    """``job_id, store, name, doc`` for every parsed delivery (written once per catalog)."""
+
+    def build() -> DataFrame:
+        parsed, coverage, days, rv = represented(c, with_data)
+        return M.stored_documents(parsed, c.unit_types, coverage, days, rv)
+
+    return c.memo("stored-documents" if with_data else "stored-documents-no-data", build)
 
 
 def represented_variables(spark: SparkSession, tables_dir: str) -> DataFrame:

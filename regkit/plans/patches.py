@@ -20,14 +20,23 @@ def released_documents(c: Catalog) -> DataFrame:
 
 def pairs(c: Catalog) -> DataFrame:
     """PATCH_METADATA deliveries with their transformed and released documents."""
-    patch_jobs = c.deliveries.where(F.col("operation") == "PATCH_METADATA").select("job_id")
-    incoming = stored_documents(c, with_data=False).join(patch_jobs, "job_id", "left_semi")
-    return G.patch_pairs(incoming, released_documents(c))
+
+    def build() -> DataFrame:
+        patch_jobs = c.deliveries.where(F.col("operation") == "PATCH_METADATA").select("job_id")
+        incoming = stored_documents(c, with_data=False).join(patch_jobs, "job_id", "left_semi")
+        return G.patch_pairs(incoming, released_documents(c))
+
+    return c.memo("patch-pairs", build)
 
 
 def merged(c: Catalog) -> DataFrame:
-    faulty = V.check_metadata(c.deliveries, c.unit_types).select("job_id").distinct()
-    return G.patch_documents(pairs(c), faulty)
+    """Legal patches merged into their released documents (written once per catalog)."""
+
+    def build() -> DataFrame:
+        faulty = V.check_metadata(c.deliveries, c.unit_types).select("job_id").distinct()
+        return G.patch_documents(pairs(c), faulty)
+
+    return c.memo("patch-merged", build)
 
 
 def patch_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,19 @@ class Catalog:
             self._cache["_lines"] = distinct_lines(self.delivery_lines.select("job_id", "line_no", "line"))
         return self._cache["_lines"]
 
+    def memo(self, name: str, build) -> DataFrame:
+        """A derived table written once per catalog under the shared folder and reused.
+
+        Jobs that need the same derived table several times (transformed documents,
+        patch pairs) then read it instead of recomputing its plan in every branch.
+        """
+        key = f"_memo_{name}"
+        if key not in self._cache:
+            from regkit.session import materialize, new_run_dir
+
+            self._cache[key] = materialize(build(), f"{new_run_dir(self.spark, name)}/table")
+        return self._cache[key]
+
     def stage_lines(self, path: str) -> DataFrame:
         """Write the distinct lines once to ``path`` and use that table from now on.
 
