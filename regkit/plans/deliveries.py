@@ -173,6 +173,27 @@ def values_outside_code_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.codes_in_force(_observations(c), codes, P.sentinel_lists(parsed))
 
 
+def code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clean observations use each code of a delivery's code list or sentinels.
+
+    One row per delivery with a code list and per distinct code (codes that never occur
+    get 0), so curators see unused codes and the weight of each category.  Observations
+    are counted per ``(job_id, value)`` with map-side aggregation before meeting the
+    (small) code table.
+    """
+    c = Catalog(spark, tables_dir)
+    parsed, codes, _ = _codes(c)
+    listed = codes.select("job_id", "code").unionByName(
+        P.sentinel_lists(parsed).join(codes.select("job_id").distinct(), "job_id").select(
+            "job_id", F.explode("sentinels").alias("code")
+        )
+    ).where(F.col("code").isNotNull()).distinct()
+    counts = _observations(c).groupBy("job_id", F.col("value").alias("code")).agg(F.count("*").alias("observations"))
+    return listed.join(counts, ["job_id", "code"], "left").select(
+        "job_id", "code", F.coalesce(F.col("observations"), F.lit(0)).cast("bigint").alias("observations")
+    )
+
+
 def localized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Norwegian texts of each delivered document."""
     parsed = parsed_deliveries(Catalog(spark, tables_dir).deliveries).where("parsed")

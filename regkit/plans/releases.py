@@ -61,6 +61,19 @@ def apply_release(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.schema(schema).parquet(out_dir).select("store", "name", "version", "source", "doc")
 
 
+def version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release notes per store and version: its update type and changes by operation."""
+    log = L.clean_log(Catalog(spark, tables_dir).release_log)
+    counts = [
+        F.sum((F.col("operation") == op).cast("int")).alias(op.lower() if op != "PATCH_METADATA" else "patch")
+        for op in ("ADD", "CHANGE", "PATCH_METADATA", "REMOVE")
+    ]
+    return log.groupBy("store", "version").agg(F.max("update_type").alias("update_type"), F.count("*").alias("changes"), *counts).select(
+        "store", "version", "update_type", "changes",
+        *[F.col(c).cast("int").alias(c) for c in ("add", "change", "patch", "remove")],
+    )
+
+
 def data_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data version and file of each live dataset."""
     return L.data_pointers(Catalog(spark, tables_dir).release_log)
@@ -194,6 +207,16 @@ SELECT DISTINCT store, name, version, operation, release_status,
 FROM release_log
 """
 
+VERSION_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT store, version, name, update_type, operation FROM release_log)
+SELECT store, version, max(update_type) AS update_type, count(*) AS changes,
+       CAST(count(*) FILTER (WHERE operation = 'ADD') AS INTEGER) AS add,
+       CAST(count(*) FILTER (WHERE operation = 'CHANGE') AS INTEGER) AS change,
+       CAST(count(*) FILTER (WHERE operation = 'PATCH_METADATA') AS INTEGER) AS patch,
+       CAST(count(*) FILTER (WHERE operation = 'REMOVE') AS INTEGER) AS remove
+FROM l GROUP BY store, version
+"""
+
 CURRENT_STATUS_SQL = f"""
 WITH l AS ({ORDERED_LOG_SQL}),
      r AS (SELECT store, name, arg_max(release_status, k) AS status, arg_max(operation, k) AS operation

@@ -109,3 +109,21 @@ def test_random_lists_match_brute_force(spark):
         seqs.setdefault(r.job_id, []).append((r.period_start, r.seq))
     for values in seqs.values():
         assert [s for _, s in sorted(values)] == list(range(len(values)))
+
+
+def test_code_usage_counts_every_listed_code(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from regkit.plans import deliveries as D
+
+    tables = f"{data_root}/sf0.01"
+    usage = {(r.job_id, r.code): r.observations for r in D.code_usage(spark, tables).collect()}
+    obs = D.normalize_observations(spark, tables).groupBy("job_id", "value").count().collect()
+    counts = {(r.job_id, r.value): r["count"] for r in obs}
+    jobs = {j for j, _ in usage}
+    assert jobs
+    for (job_id, code), n in usage.items():
+        assert n == counts.get((job_id, code), 0)
+    parsed = parsed_deliveries(spark.read.parquet(f"{tables}/deliveries.parquet"))
+    listed = {(r.job_id, r.code) for r in P.code_lists(parsed).where(F.col("code").isNotNull()).collect()}
+    assert listed <= set(usage)
