@@ -165,3 +165,30 @@ def codes_in_force(observations: DataFrame, codes: DataFrame, sentinels: DataFra
     )
     sentinel_codes = sentinels.select("job_id", F.explode("sentinels").alias("value")).distinct()
     return in_force.join(sentinel_codes, ["job_id", "value"], "left_anti").select("job_id", "line_no", "value")
+
+
+OPEN_END = 2**31 - 1
+
+
+def overlapping_spells(spells: DataFrame) -> DataFrame:
+    """Spells that start before an earlier spell of the same unit has ended.
+
+    Spells of a unit are ordered by start day, then line number; an open spell (no stop)
+    never ends.  Rather than one window over all spells of a unit, which would put a unit
+    with very many spells into one task, spells are first reduced per ``(job_id,
+    unit_id, start day)``: every spell after the first of its day overlaps that first one
+    (stops are never before starts), and the first overlaps when an earlier day's spell
+    reaches its start.  The window then runs over distinct start days of a unit, at most
+    65,536 of them.  Input: ``job_id, line_no, unit_id, start_epoch_days,
+    stop_epoch_days``.
+    """
+    stop = F.coalesce(F.col("stop_epoch_days").cast("int"), F.lit(OPEN_END))
+    keyed = spells.select("job_id", "line_no", "unit_id", F.col("start_epoch_days").cast("int").alias("day"), stop.alias("reach"))
+    per_day = keyed.groupBy("job_id", "unit_id", "day").agg(F.min("line_no").alias("first_line"), F.max("reach").alias("reach"))
+    earlier_days = Window.partitionBy("job_id", "unit_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select(
+        "job_id", "unit_id", "day", "first_line", F.max("reach").over(earlier_days).alias("carried")
+    )
+    joined = keyed.join(carried, ["job_id", "unit_id", "day"])
+    overlaps = (F.col("line_no") != F.col("first_line")) | F.coalesce(F.col("carried") >= F.col("day"), F.lit(False))
+    return joined.where(overlaps).select("job_id", "line_no", "unit_id")

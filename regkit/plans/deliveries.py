@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regkit.functions.dates import epoch_days as to_epoch_days
@@ -216,24 +216,9 @@ def canonical_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overlapping_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spells of EVENT deliveries that start before an earlier spell of the unit ended.
-
-    A running maximum of earlier stops (an open spell counts as unending) per
-    ``(job_id, unit_id)`` decides it; the window is per unit, so a large delivery
-    spreads over many tasks.
-    """
+    """Spells of EVENT deliveries that start before an earlier spell of the unit ended."""
     obs = _observations(Catalog(spark, tables_dir)).where(F.col("temporality") == "EVENT")
-    earlier = (
-        Window.partitionBy("job_id", "unit_id")
-        .orderBy("start_epoch_days", "line_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    stop = F.coalesce(F.col("stop_epoch_days").cast("int"), F.lit(2**31 - 1))
-    flagged = obs.select(
-        "job_id", "line_no", "unit_id", "start_epoch_days", F.max(stop).over(earlier).alias("reach")
-    )
-    return flagged.where(F.col("reach") >= F.col("start_epoch_days")).select("job_id", "line_no", "unit_id")
-
+    return P.overlapping_spells(obs)
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 

@@ -127,3 +127,21 @@ def test_code_usage_counts_every_listed_code(spark, data_root):
     parsed = parsed_deliveries(spark.read.parquet(f"{tables}/deliveries.parquet"))
     listed = {(r.job_id, r.code) for r in P.code_lists(parsed).where(F.col("code").isNotNull()).collect()}
     assert listed <= set(usage)
+
+
+def test_overlapping_spells_match_brute_force(spark):
+    rng = random.Random(5)
+    spells = []
+    for line_no in range(1, 400):
+        start = rng.randint(0, 40)
+        stop = None if rng.random() < 0.1 else start + rng.randint(0, 6)
+        spells.append((1, line_no, rng.choice(["a", "b", "c", "hot", "hot", "hot"]), start, stop))
+    df = spark.createDataFrame(spells, "job_id bigint, line_no bigint, unit_id string, start_epoch_days smallint, stop_epoch_days smallint")
+    got = {(r.job_id, r.line_no) for r in P.overlapping_spells(df).collect()}
+    want = set()
+    for unit in {s[2] for s in spells}:
+        ordered = sorted((s for s in spells if s[2] == unit), key=lambda s: (s[3], s[1]))
+        for i, s in enumerate(ordered):
+            if any(e[4] is None or e[4] >= s[3] for e in ordered[:i]):
+                want.add((s[0], s[1]))
+    assert got == want
