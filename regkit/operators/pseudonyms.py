@@ -226,3 +226,38 @@ def pseudonymize_columns(rows: DataFrame, plan: DataFrame, mapping: DataFrame) -
         value_map, (F.col("measure_id_type") == F.col("_vid_type")) & (F.col("value") == F.col("_vid")), "left"
     ).drop("_vid_type", "_vid")
     return with_value
+
+
+RESOLVED_SCHEMA = "id_type string, identifier string, pseudonym bigint"
+
+
+def resolve_with(unmapped: DataFrame, resolver) -> DataFrame:
+    """Pseudonyms for unmapped identifiers from a caller's batch function.
+
+    ``resolver`` takes a pandas DataFrame of ``id_type, identifier`` and returns one with
+    ``id_type, identifier, pseudonym``; it runs on Arrow batches of the distinct
+    identifiers inside the executors.  Spark may run a batch twice, so the resolver must
+    be idempotent (the same identifier always gets the same number); persist its output
+    before joining it to data.
+    """
+    distinct = unmapped.select("id_type", "identifier").distinct()
+
+    def batches(frames):
+        for frame in frames:
+            yield resolver(frame)[["id_type", "identifier", "pseudonym"]]
+
+    return distinct.mapInPandas(batches, RESOLVED_SCHEMA)
+
+
+def require_pseudonyms(pseudonymized: DataFrame) -> DataFrame:
+    """Fail the job when a pseudonymized column found no pseudonym, instead of writing nulls.
+
+    The check sits in the output columns, so it runs whenever the rows are produced; the
+    message names no identifier.
+    """
+    missing_unit = F.col("id_type").isNotNull() & F.col("unit_id").isNotNull() & F.col("unit_pseudonym").isNull()
+    missing_value = F.col("measure_id_type").isNotNull() & F.col("value").isNotNull() & F.col("value_pseudonym").isNull()
+    error = F.raise_error(F.lit("an identifier has no pseudonym"))
+    return pseudonymized.withColumn(
+        "unit_pseudonym", F.when(missing_unit, error.cast("bigint")).otherwise(F.col("unit_pseudonym"))
+    ).withColumn("value_pseudonym", F.when(missing_value, error.cast("bigint")).otherwise(F.col("value_pseudonym")))
