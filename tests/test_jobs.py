@@ -45,8 +45,10 @@ def test_import_writes_built_datasets_and_stages_them(spark, data_root, run_dir)
     assert {r.release_status for r in staged.collect()} == {"DRAFT"}
     docs = {r.job_id: json.loads(r.doc) for r in spark.read.parquet(f"{run_dir}/metadata").collect()}
     assert set(docs) == built
-    known = read_table(spark, tables, "pseudonyms").count()
-    assert spark.read.parquet(f"{run_dir}/pseudonyms").count() >= known
+    added = spark.read.parquet(f"{run_dir}/pseudonyms_added")
+    known = read_table(spark, tables, "pseudonyms")
+    assert added.join(known, ["id_type", "identifier"], "left_semi").count() == 0
+    assert added.select("id_type", "identifier").distinct().count() == added.count()
 
 
 def test_import_rerun_gives_the_same_decisions(spark, data_root):
