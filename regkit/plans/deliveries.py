@@ -194,6 +194,26 @@ def code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str, grace_minutes: int = 60) -> DataFrame:
+    """Per delivery: lines that arrived more than ``grace_minutes`` after its first line, and how late.
+
+    Late chunks hold a delivery back from validation; this shows which deliveries had
+    them.  ``late_lines`` counts distinct lines, ``max_delay_minutes`` is the latest
+    arrival after the first.  Per-delivery minima are computed first (map-side), so the
+    largest delivery never lands in one task.
+    """
+    lines = Catalog(spark, tables_dir).delivery_lines.select("job_id", "line_no", "received_at").distinct()
+    first = lines.groupBy("job_id").agg(F.min("received_at").alias("first_at"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("first_at")) / 60_000_000
+    timed = lines.join(first, "job_id").select("job_id", delay.alias("delay"))
+    grouped = timed.groupBy("job_id").agg(
+        F.count("*").alias("lines"),
+        F.sum((F.col("delay") > grace_minutes).cast("long")).alias("late_lines"),
+        F.max("delay").alias("max_delay_minutes"),
+    )
+    return grouped.select("job_id", "lines", "late_lines", F.round("max_delay_minutes", 3).alias("max_delay_minutes"))
+
+
 def localized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Norwegian texts of each delivered document."""
     parsed = parsed_deliveries(Catalog(spark, tables_dir).deliveries).where("parsed")
@@ -268,6 +288,16 @@ GROUP BY ALL
 HAVING count(DISTINCT f.line_no) >= 2
 """
 
+LATE_ARRIVALS_SQL = """
+WITH l AS (SELECT DISTINCT job_id, line_no, received_at FROM delivery_lines),
+     f AS (SELECT job_id, min(received_at) AS first_at FROM l GROUP BY job_id),
+     d AS (SELECT l.job_id, (epoch_us(l.received_at) - epoch_us(f.first_at)) / 60000000.0 AS delay
+           FROM l JOIN f USING (job_id))
+SELECT job_id, count(*) AS lines, count(*) FILTER (WHERE delay > 60) AS late_lines,
+       round(max(delay), 3) AS max_delay_minutes
+FROM d GROUP BY job_id
+"""
+
 STORED_TYPE_NAMES_SQL = f"""
 WITH d AS ({DOCUMENT_FACTS_SQL})
 SELECT job_id, dt AS data_type,

@@ -43,6 +43,23 @@ def unmapped_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unmapped(Catalog(spark, tables_dir)).select("job_id", "column", "id_type", "identifier")
 
 
+def pseudonym_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, column and identifier domain: how many distinct identifiers the map knows.
+
+    ``identifiers`` counts distinct identifiers to pseudonymize, ``known`` those with a
+    row in the map, ``share_known`` their ratio; it sizes the keyed-hash work before an
+    import runs.  The map is joined on ``(id_type, identifier)`` after deduplication.
+    """
+    c = Catalog(spark, tables_dir)
+    ids = _identifiers(c)
+    known = c.pseudonyms.select("id_type", "identifier").distinct().withColumn("in_map", F.lit(1))
+    flagged = ids.join(known, ["id_type", "identifier"], "left")
+    grouped = flagged.groupBy("job_id", "column", "id_type").agg(
+        F.count("*").alias("identifiers"), F.count("in_map").alias("known")
+    )
+    return grouped.select("job_id", "column", "id_type", "identifiers", "known", (F.col("known") / F.col("identifiers")).alias("share_known"))
+
+
 def pseudonym_map_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identifiers with several pseudonyms and pseudonyms shared by several identifiers."""
     return P.pseudonym_map_conflicts(Catalog(spark, tables_dir).pseudonyms)
