@@ -305,3 +305,74 @@ SELECT job_id, dt AS data_type,
                WHEN 'DATE' THEN 'Instant' ELSE dt END AS stored_type
 FROM d WHERE parsed AND dt IS NOT NULL
 """
+
+USABLE_DELIVERIES_SQL = f"""
+SELECT job_id, t, dt FROM ({DOCUMENT_FACTS_SQL})
+WHERE parsed AND t IN ('FIXED', 'STATUS', 'ACCUMULATED', 'EVENT') AND dt IN ('STRING', 'LONG', 'DOUBLE', 'DATE')
+"""
+
+LINE_DATES_SQL = f"""
+SELECT f.*, u.t, u.dt,
+       CASE WHEN regexp_full_match(f.start, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(f.start AS DATE) END AS sd,
+       CASE WHEN regexp_full_match(f.stop, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(f.stop AS DATE) END AS td
+FROM ({LINE_FIELDS_SQL}) f JOIN ({USABLE_DELIVERIES_SQL}) u USING (job_id)
+"""
+
+LINE_RULES_SQL = f"""
+WITH j AS ({LINE_DATES_SQL}),
+     k AS (SELECT *,
+                  (start IS NOT NULL AND sd IS NULL) OR (stop IS NOT NULL AND td IS NULL) AS bad_date,
+                  CASE dt WHEN 'LONG' THEN regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+                          WHEN 'DOUBLE' THEN regexp_full_match(value, '-?[0-9]+([.][0-9]+)?')
+                          WHEN 'DATE' THEN regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                           AND TRY_CAST(value AS DATE) IS NOT NULL
+                          ELSE true END AS value_ok
+           FROM j)
+SELECT job_id, line_no, 'malformed' AS rule FROM k WHERE malformed
+UNION ALL SELECT job_id, line_no, 'empty_id' FROM k WHERE NOT malformed AND unit_id IS NULL
+UNION ALL SELECT job_id, line_no, 'empty_value' FROM k WHERE NOT malformed AND value IS NULL
+UNION ALL SELECT job_id, line_no, 'bad_value' FROM k WHERE NOT malformed AND value IS NOT NULL AND NOT value_ok
+UNION ALL SELECT job_id, line_no, 'bad_date' FROM k WHERE NOT malformed AND bad_date
+UNION ALL SELECT job_id, line_no, 'date_range' FROM k
+          WHERE NOT malformed AND (coalesce(sd NOT BETWEEN DATE '1880-04-14' AND DATE '2059-09-18', false)
+                                   OR coalesce(td NOT BETWEEN DATE '1880-04-14' AND DATE '2059-09-18', false))
+UNION ALL SELECT job_id, line_no, 'shape' FROM k
+          WHERE NOT malformed AND NOT bad_date AND NOT coalesce(CASE t
+                WHEN 'FIXED' THEN sd IS NULL AND td IS NOT NULL
+                WHEN 'STATUS' THEN sd IS NOT NULL AND td IS NOT NULL AND sd = td
+                WHEN 'ACCUMULATED' THEN sd IS NOT NULL AND td IS NOT NULL AND td >= sd
+                WHEN 'EVENT' THEN sd IS NOT NULL AND (td IS NULL OR td >= sd) END, false)
+"""
+
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH j AS ({LINE_DATES_SQL}),
+     bad AS (SELECT DISTINCT job_id, line_no FROM ({LINE_RULES_SQL}))
+SELECT j.job_id, j.line_no, j.unit_id, j.value,
+       CASE WHEN dt = 'LONG' THEN CAST(value AS BIGINT) END AS value_long,
+       CASE WHEN dt = 'DOUBLE' THEN CAST(value AS DOUBLE) END AS value_double,
+       CASE WHEN dt = 'DATE' THEN CAST(date_diff('day', DATE '1970-01-01', CAST(value AS DATE)) AS INTEGER) END AS value_date,
+       CAST(date_diff('day', DATE '1970-01-01', sd) AS SMALLINT) AS start_epoch_days,
+       CAST(date_diff('day', DATE '1970-01-01', td) AS SMALLINT) AS stop_epoch_days,
+       CASE WHEN t IN ('STATUS', 'ACCUMULATED') THEN substr(start, 1, 4) END AS start_year
+FROM j ANTI JOIN bad USING (job_id, line_no)
+"""
+
+YEARLY_UNITS_SQL = f"""
+WITH o AS ({CLEAN_OBSERVATIONS_SQL})
+SELECT job_id, start_year, count(DISTINCT unit_id) AS units FROM o WHERE start_year IS NOT NULL GROUP BY ALL
+"""
+
+DATA_COVERAGE_SQL = f"""
+WITH o AS ({CLEAN_OBSERVATIONS_SQL}), u AS ({USABLE_DELIVERIES_SQL})
+SELECT job_id,
+       CAST(CASE WHEN max(u.t) = 'FIXED' THEN -25567 ELSE min(start_epoch_days) END AS INTEGER) AS coverage_start,
+       CAST(max(greatest(start_epoch_days, stop_epoch_days)) AS INTEGER) AS coverage_latest
+FROM o JOIN u USING (job_id) GROUP BY job_id
+"""
+
+SNAPSHOT_DAYS_SQL = f"""
+WITH o AS ({CLEAN_OBSERVATIONS_SQL}), u AS ({USABLE_DELIVERIES_SQL}),
+     d AS (SELECT DISTINCT o.job_id, CAST(start_epoch_days AS INTEGER) AS day FROM o JOIN u USING (job_id) WHERE u.t = 'STATUS')
+SELECT job_id, string_agg(CAST(day AS VARCHAR), ',' ORDER BY day) AS status_dates, CAST(count(*) AS INTEGER) AS n_dates
+FROM d GROUP BY job_id
+"""
