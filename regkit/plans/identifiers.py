@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from regkit.operators import pseudonyms as P
 from regkit.operators import rows as R
 from regkit.operators.deliveries import YEARLY_PARTITIONED, usable_profile
-from regkit.plans.deliveries import gate
+from regkit.plans.deliveries import LINE_FIELDS_SQL, gate
 from regkit.session import materialize, new_run_dir
 from regkit.sources import datasets as W
 from regkit.sources.delivery_lines import well_formed_lines
@@ -192,3 +192,47 @@ UNION ALL
 SELECT 'pseudonym', NULL, NULL, pseudonym, count(*)
 FROM p GROUP BY pseudonym HAVING count(*) >= 2
 """
+
+PSEUDONYM_PLAN_SQL = """
+WITH d AS (SELECT job_id,
+                  CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc ->> '$.identifierVariables[0].unitType' END AS ut,
+                  CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc ->> '$.measureVariables[0].unitType' END AS mut,
+                  json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' AS parsed
+           FROM deliveries)
+SELECT d.job_id, d.ut AS unit_type, a.id_type, d.mut AS measure_unit_type, b.id_type AS measure_id_type,
+       a.unit_type IS NOT NULL AS registered,
+       coalesce(a.requires_pseudonymization, false) OR coalesce(b.requires_pseudonymization, false) AS needs_step
+FROM d LEFT JOIN unit_types a ON a.unit_type = d.ut LEFT JOIN unit_types b ON b.unit_type = d.mut
+WHERE d.parsed
+"""
+
+LINE_IDENTIFIERS_SQL = f"""
+WITH p AS ({PSEUDONYM_PLAN_SQL}), f AS (SELECT * FROM ({LINE_FIELDS_SQL}) WHERE NOT malformed)
+SELECT f.job_id, 'unit_id' AS "column", p.id_type, f.unit_id AS identifier
+FROM f JOIN p USING (job_id) WHERE p.id_type IS NOT NULL AND f.unit_id IS NOT NULL
+UNION ALL
+SELECT f.job_id, 'value', p.measure_id_type, f.value
+FROM f JOIN p USING (job_id) WHERE p.measure_id_type IS NOT NULL AND f.value IS NOT NULL
+"""
+
+IDENTIFIERS_TO_PSEUDONYMIZE_SQL = f"""
+SELECT DISTINCT id_type, identifier FROM ({LINE_IDENTIFIERS_SQL})
+"""
+
+IDENTIFIERS_WITHOUT_PSEUDONYM_SQL = f"""
+SELECT DISTINCT job_id, "column", id_type, identifier FROM ({LINE_IDENTIFIERS_SQL}) i
+WHERE NOT EXISTS (SELECT 1 FROM pseudonyms m WHERE m.id_type = i.id_type AND m.identifier = i.identifier)
+"""
+
+KNOWN_PSEUDONYMS_PER_LINE_SQL = f"""
+WITH p AS ({PSEUDONYM_PLAN_SQL}),
+     f AS (SELECT * FROM ({LINE_FIELDS_SQL}) WHERE NOT malformed),
+     m AS (SELECT id_type, identifier, min(pseudonym) AS pseudonym
+           FROM (SELECT DISTINCT id_type, identifier, pseudonym FROM pseudonyms)
+           GROUP BY id_type, identifier HAVING count(*) = 1)
+SELECT f.job_id, f.line_no, mu.pseudonym AS unit_pseudonym, mv.pseudonym AS value_pseudonym
+FROM f JOIN p USING (job_id)
+LEFT JOIN m mu ON mu.id_type = p.id_type AND mu.identifier = f.unit_id
+LEFT JOIN m mv ON mv.id_type = p.measure_id_type AND mv.identifier = f.value
+WHERE p.id_type IS NOT NULL OR p.measure_id_type IS NOT NULL
+"""
