@@ -376,3 +376,68 @@ WITH o AS ({CLEAN_OBSERVATIONS_SQL}), u AS ({USABLE_DELIVERIES_SQL}),
 SELECT job_id, string_agg(CAST(day AS VARCHAR), ',' ORDER BY day) AS status_dates, CAST(count(*) AS INTEGER) AS n_dates
 FROM d GROUP BY job_id
 """
+
+DOCUMENT_FAULTS_SQL = """
+WITH raw AS (SELECT job_id, doc, coalesce(json_valid(doc), false) AS v FROM deliveries),
+     p AS (SELECT job_id, v AND json_type(CASE WHEN v THEN doc END) = 'OBJECT' AS parsed, CASE WHEN v THEN doc END AS doc FROM raw),
+     d AS (
+       SELECT job_id, parsed,
+         CASE WHEN parsed THEN json_transform(doc, '{
+           "temporalityType": "VARCHAR", "sensitivityLevel": "VARCHAR",
+           "populationDescription": [{"languageCode": "VARCHAR", "value": "VARCHAR"}],
+           "identifierVariables": [{"unitType": "VARCHAR"}],
+           "measureVariables": [{"name": [{"languageCode": "VARCHAR", "value": "VARCHAR"}],
+                                 "description": [{"languageCode": "VARCHAR", "value": "VARCHAR"}],
+                                 "dataType": "VARCHAR", "unitType": "VARCHAR",
+                                 "valueDomain": {"codeList": [{"code": "VARCHAR", "validFrom": "VARCHAR",
+                                                               "categoryTitle": [{"languageCode": "VARCHAR", "value": "VARCHAR"}]}],
+                                                 "sentinelAndMissingValues": [{"code": "VARCHAR",
+                                                               "categoryTitle": [{"languageCode": "VARCHAR", "value": "VARCHAR"}]}]}}]
+         }') END AS t,
+         CASE WHEN parsed THEN json_keys(doc) END AS keys
+       FROM p),
+     m AS (SELECT *, t.measureVariables[1] AS mv FROM d),
+     r AS (
+       SELECT job_id, 'unparsable' AS rule FROM m WHERE NOT parsed
+       UNION ALL SELECT job_id, 'missing_field' FROM m WHERE parsed AND (
+           t.temporalityType IS NULL OR t.sensitivityLevel IS NULL OR t.populationDescription IS NULL
+           OR t.identifierVariables IS NULL OR t.measureVariables IS NULL OR mv.dataType IS NULL OR mv.valueDomain IS NULL)
+       UNION ALL SELECT job_id, 'bad_enum' FROM m WHERE parsed AND (
+           coalesce(t.temporalityType NOT IN ('FIXED', 'STATUS', 'ACCUMULATED', 'EVENT'), false)
+           OR coalesce(mv.dataType NOT IN ('STRING', 'LONG', 'DOUBLE', 'DATE'), false))
+       UNION ALL SELECT job_id, 'missing_no_text' FROM m WHERE parsed AND (
+           (t.populationDescription IS NOT NULL AND len(list_filter(t.populationDescription, lambda x: x.languageCode = 'no')) = 0)
+           OR (mv.name IS NOT NULL AND len(list_filter(mv.name, lambda x: x.languageCode = 'no')) = 0)
+           OR (mv.description IS NOT NULL AND len(list_filter(mv.description, lambda x: x.languageCode = 'no')) = 0)
+           OR coalesce(list_bool_or(list_transform(mv.valueDomain.codeList,
+                 lambda c: c.categoryTitle IS NOT NULL AND len(list_filter(c.categoryTitle, lambda x: x.languageCode = 'no')) = 0)), false)
+           OR coalesce(list_bool_or(list_transform(mv.valueDomain.sentinelAndMissingValues,
+                 lambda c: c.categoryTitle IS NOT NULL AND len(list_filter(c.categoryTitle, lambda x: x.languageCode = 'no')) = 0)), false))
+       UNION ALL SELECT job_id, 'empty_code_list' FROM m WHERE parsed AND mv.valueDomain.codeList IS NOT NULL AND len(mv.valueDomain.codeList) = 0
+       UNION ALL SELECT job_id, 'missing_valid_from' FROM m WHERE parsed
+           AND coalesce(list_bool_or(list_transform(mv.valueDomain.codeList, lambda c: c.validFrom IS NULL)), false)
+       UNION ALL SELECT job_id, 'unknown_field' FROM m WHERE parsed AND len(list_filter(keys, lambda k: k NOT IN (
+           'temporalityType', 'sensitivityLevel', 'subjectFields', 'populationDescription',
+           'spatialCoverageDescription', 'dataRevision', 'identifierVariables', 'measureVariables'))) > 0
+       UNION ALL SELECT DISTINCT job_id, 'unknown_unit_type' FROM (
+           SELECT job_id, unnest(list_concat(list_transform(t.identifierVariables, lambda v: v.unitType), [mv.unitType])) AS ut
+           FROM m WHERE parsed) u
+         WHERE ut IS NOT NULL AND ut NOT IN (SELECT unit_type FROM unit_types))
+SELECT DISTINCT job_id, rule FROM r
+"""
+
+FAULT_REPORT_SQL = f"""
+SELECT job_id, 'rows' AS source, rule, count(*) AS n FROM ({LINE_RULES_SQL}) GROUP BY job_id, rule
+UNION ALL
+SELECT job_id, 'keys', 'duplicate_key', count(*) FROM ({DUPLICATE_KEYS_SQL}) GROUP BY job_id
+UNION ALL
+SELECT job_id, 'metadata', rule, 1 FROM ({DOCUMENT_FAULTS_SQL})
+"""
+
+IMPORT_GATE_SQL = f"""
+WITH i AS (SELECT job_id FROM deliveries WHERE operation IN ('ADD', 'CHANGE')),
+     v AS (SELECT job_id, sum(n) AS n FROM ({FAULT_REPORT_SQL}) GROUP BY job_id),
+     l AS (SELECT DISTINCT job_id FROM delivery_lines)
+SELECT i.job_id, coalesce(v.n, 0) = 0 AND l.job_id IS NOT NULL AS accepted, CAST(coalesce(v.n, 0) AS BIGINT) AS violations
+FROM i LEFT JOIN v USING (job_id) LEFT JOIN l USING (job_id)
+"""
