@@ -93,14 +93,21 @@ def line_validation(
 ) -> DataFrame:
     """Per usable delivery: distinct lines seen and lines breaking at least one rule.
 
-    ``profile`` is the static ``job_id, temporality, data_type`` of usable deliveries.
+    ``profile`` is the static ``job_id, temporality, data_type`` of usable deliveries;
+    each of them gets a row, with zeros until its first line arrives.
     """
     stream = deduplicated(line_stream(spark, source, pattern))
     checked = parse_lines(stream, ("job_id", "line_no")).join(profile, "job_id")
     flagged = checked.select("job_id", (F.size(line_rules(F.col("temporality"), F.col("data_type"))) > 0).cast("long").alias("bad"))
     counts = flagged.groupBy("job_id").agg(F.count("*").alias("lines"), F.sum("bad").alias("bad_lines"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(sink)), checkpoint)
-    return latest_result(spark, sink, VALIDATION_SCHEMA)
+    seen = latest_result(spark, sink, VALIDATION_SCHEMA)
+    every = profile.select("job_id").distinct().join(seen, "job_id", "left")
+    return every.select(
+        "job_id",
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint").alias("bad_lines"),
+    )
 
 
 WINDOW_SCHEMA = T.StructType(

@@ -46,5 +46,6 @@ def test_line_validation_equals_batch(spark, data_root, run_dir):
     lines = read_table(spark, tables, "delivery_lines")
     seen = lines.join(profile, "job_id").groupBy("job_id").agg(F.count_distinct("line_no").alias("lines"))
     bad = check_delivery_rows(lines, profile).groupBy("job_id").agg(F.count_distinct("line_no").alias("bad_lines"))
-    want = {(r.job_id, r.lines, r.bad_lines or 0) for r in seen.join(bad, "job_id", "left").collect()}
+    every = profile.select("job_id").join(seen, "job_id", "left").join(bad, "job_id", "left")
+    want = {(r.job_id, r.lines or 0, r.bad_lines or 0) for r in every.collect()}
     assert got == want
