@@ -441,3 +441,41 @@ WITH i AS (SELECT job_id FROM deliveries WHERE operation IN ('ADD', 'CHANGE')),
 SELECT i.job_id, coalesce(v.n, 0) = 0 AND l.job_id IS NOT NULL AS accepted, CAST(coalesce(v.n, 0) AS BIGINT) AS violations
 FROM i LEFT JOIN v USING (job_id) LEFT JOIN l USING (job_id)
 """
+
+CODE_ENTRIES_SQL = """
+WITH d AS (SELECT job_id,
+                  CASE WHEN json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT'
+                       THEN json_transform(doc, '{"measureVariables": [{"valueDomain": {
+                              "codeList": [{"code": "VARCHAR", "validFrom": "VARCHAR", "validUntil": "VARCHAR"}],
+                              "sentinelAndMissingValues": [{"code": "VARCHAR"}]}}]}') END AS t
+           FROM deliveries),
+     l AS (SELECT job_id, t.measureVariables[1].valueDomain.codeList AS codes FROM d
+           WHERE len(t.measureVariables[1].valueDomain.codeList) > 0
+             AND NOT list_bool_or(list_transform(t.measureVariables[1].valueDomain.codeList, lambda c: c.validFrom IS NULL))),
+     e AS (SELECT job_id, unnest(codes) AS c, unnest(generate_series(0, len(codes) - 1)) AS pos FROM l)
+SELECT job_id, CAST(pos AS INTEGER) AS pos, c.code AS code,
+       date_diff('day', DATE '1970-01-01', CASE WHEN regexp_full_match(c.validFrom, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(c.validFrom AS DATE) END) AS f,
+       date_diff('day', DATE '1970-01-01', CASE WHEN regexp_full_match(c.validUntil, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(c.validUntil AS DATE) END) AS u,
+       c.validUntil IS NULL AS open
+FROM e
+"""
+
+VALIDITY_PERIODS_SQL = f"""
+WITH cd AS ({CODE_ENTRIES_SQL}),
+     b AS (SELECT job_id, f AS b FROM cd UNION SELECT job_id, u + 1 FROM cd WHERE u IS NOT NULL),
+     p AS (SELECT job_id, b AS period_start, lead(b) OVER (PARTITION BY job_id ORDER BY b) - 1 AS period_stop,
+                  row_number() OVER (PARTITION BY job_id ORDER BY b) - 1 AS seq
+           FROM b WHERE b IS NOT NULL),
+     k AS (SELECT job_id, bool_or(open) AS keep FROM cd GROUP BY job_id)
+SELECT p.job_id, CAST(period_start AS INTEGER) AS period_start, CAST(period_stop AS INTEGER) AS period_stop, CAST(seq AS INTEGER) AS seq
+FROM p JOIN k USING (job_id) WHERE period_stop IS NOT NULL OR keep
+"""
+
+PERIOD_CODES_SQL = f"""
+WITH cd AS ({CODE_ENTRIES_SQL}), p AS ({VALIDITY_PERIODS_SQL})
+SELECT p.job_id, p.period_start, coalesce(string_agg(cd.code, ',' ORDER BY cd.pos), '') AS codes,
+       CAST(count(cd.pos) AS INTEGER) AS n_codes
+FROM p LEFT JOIN cd ON cd.job_id = p.job_id AND cd.f <= p.period_start
+                    AND (cd.u IS NULL OR (p.period_stop IS NOT NULL AND p.period_stop <= cd.u))
+GROUP BY p.job_id, p.period_start
+"""
