@@ -479,3 +479,48 @@ FROM p LEFT JOIN cd ON cd.job_id = p.job_id AND cd.f <= p.period_start
                     AND (cd.u IS NULL OR (p.period_stop IS NOT NULL AND p.period_stop <= cd.u))
 GROUP BY p.job_id, p.period_start
 """
+
+PERIOD_CODES_WITH_SENTINELS_SQL = f"""
+WITH pc AS ({PERIOD_CODES_SQL}),
+     s AS (SELECT job_id,
+                  list_transform(json_transform(doc -> '$.measureVariables[0].valueDomain.sentinelAndMissingValues',
+                                                '[{{"code": "VARCHAR"}}]'), lambda x: x.code) AS sent
+           FROM deliveries
+           WHERE json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT')
+SELECT pc.job_id, pc.period_start,
+       concat_ws(',', nullif(pc.codes, ''), nullif(array_to_string(coalesce(s.sent, []), ','), '')) AS codes,
+       array_to_string(coalesce(s.sent, []), ',') AS missing_values
+FROM pc LEFT JOIN s USING (job_id)
+"""
+
+DOCUMENT_FIELDS_SQL = """
+WITH p AS (SELECT job_id,
+                  coalesce(json_valid(doc), false) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' AS parsed,
+                  CASE WHEN json_valid(doc) THEN doc END AS doc
+           FROM deliveries)
+SELECT job_id, parsed,
+       CASE WHEN parsed THEN doc ->> '$.temporalityType' END AS temporality_type,
+       CASE WHEN parsed THEN doc ->> '$.measureVariables[0].dataType' END AS data_type,
+       CASE WHEN parsed THEN doc ->> '$.identifierVariables[0].unitType' END AS unit_type,
+       CASE WHEN parsed THEN doc ->> '$.measureVariables[0].unitType' END AS measure_unit_type,
+       CASE WHEN parsed THEN CAST(json_array_length(doc -> '$.measureVariables[0].valueDomain.codeList') AS INTEGER) END AS code_count,
+       CASE WHEN parsed THEN CAST(json_array_length(doc -> '$.measureVariables[0].valueDomain.sentinelAndMissingValues') AS INTEGER) END
+           AS sentinel_count,
+       CASE WHEN parsed THEN array_to_string(json_transform(doc -> '$.dataRevision.temporalEnd.successors', '["VARCHAR"]'), ',') END
+           AS successors
+FROM p
+"""
+
+NORWEGIAN_TEXTS_SQL = """
+WITH p AS (SELECT job_id,
+                  json_transform(doc, '{"populationDescription": [{"languageCode": "VARCHAR", "value": "VARCHAR"}],
+                                        "measureVariables": [{"name": [{"languageCode": "VARCHAR", "value": "VARCHAR"}],
+                                                              "description": [{"languageCode": "VARCHAR", "value": "VARCHAR"}]}]}') AS t
+           FROM deliveries
+           WHERE coalesce(json_valid(doc), false) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT')
+SELECT job_id,
+       list_filter(t.populationDescription, lambda x: x.languageCode = 'no')[1].value AS population,
+       list_filter(t.measureVariables[1].name, lambda x: x.languageCode = 'no')[1].value AS measure_label,
+       list_filter(t.measureVariables[1].description, lambda x: x.languageCode = 'no')[1].value AS measure_description
+FROM p
+"""
