@@ -166,3 +166,62 @@ SELECT job_id,
             ELSE 'manager' END AS lane
 FROM j
 """
+
+REMOVAL_OUTCOMES_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs WHERE operation = 'REMOVE' AND status = 'queued'),
+     l AS (SELECT DISTINCT store, name, version, release_status,
+                  CAST(split_part(version, '.', 1) AS BIGINT) * 1000000000000
+                  + CAST(split_part(version, '.', 2) AS BIGINT) * 1000000 + CAST(split_part(version, '.', 3) AS BIGINT) AS k
+           FROM release_log),
+     r AS (SELECT store, name, arg_max(release_status, k) AS status FROM l GROUP BY store, name),
+     d AS (SELECT DISTINCT store, name, release_status, operation FROM draft_changes),
+     b AS (SELECT j.job_id, j.store, j.target, j.description, j.created_at,
+                  CASE WHEN d.name IS NOT NULL THEN d.release_status ELSE r.status END AS s0,
+                  coalesce(d.operation = 'REMOVE', false) AS staged0
+           FROM j LEFT JOIN d ON d.store = j.store AND d.name = j.target
+                  LEFT JOIN r ON r.store = j.store AND r.name = j.target),
+     o AS (SELECT *, row_number() OVER (PARTITION BY store, target ORDER BY created_at, job_id) AS rn FROM b),
+     w AS (SELECT *, min(CASE WHEN description IS NOT NULL AND s0 = 'RELEASED' AND NOT staged0 THEN rn END)
+                       OVER (PARTITION BY store, target) AS win FROM o),
+     x AS (SELECT job_id,
+                  CASE WHEN description IS NULL THEN 'rejected'
+                       WHEN staged0 OR rn > win THEN 'noop'
+                       WHEN rn = win THEN 'staged'
+                       ELSE 'rejected' END AS outcome
+           FROM w)
+SELECT job_id, outcome, CASE WHEN outcome <> 'rejected' THEN 'PENDING_DELETE' END AS new_status FROM x
+"""
+
+WITHDRAWALS_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs WHERE operation IN ('DELETE_DRAFT', 'ROLLBACK_REMOVE') AND status = 'queued'),
+     d AS (SELECT DISTINCT store, name, operation FROM draft_changes),
+     b AS (SELECT j.job_id, j.store, j.target, j.created_at, d.operation AS staged,
+                  (j.operation = 'DELETE_DRAFT' AND d.operation <> 'REMOVE') OR (j.operation = 'ROLLBACK_REMOVE' AND d.operation = 'REMOVE')
+                      AS matches
+           FROM j LEFT JOIN d ON d.store = j.store AND d.name = j.target),
+     o AS (SELECT *, row_number() OVER (PARTITION BY store, target ORDER BY created_at, job_id) AS rn FROM b),
+     w AS (SELECT *, min(CASE WHEN coalesce(matches, false) THEN rn END) OVER (PARTITION BY store, target) AS win FROM o)
+SELECT job_id, CASE WHEN rn = win THEN 'withdrawn' ELSE 'rejected' END AS outcome,
+       CASE WHEN rn = win THEN staged END AS withdrawn_operation
+FROM w
+"""
+
+STATUS_REQUESTS_SQL = """
+WITH j AS (SELECT DISTINCT ON (job_id) * FROM jobs WHERE operation = 'SET_STATUS' AND status = 'queued'),
+     d AS (SELECT DISTINCT store, name, operation, release_status FROM draft_changes),
+     b AS (SELECT j.job_id, j.store, j.target, j.created_at, j.release_status AS wanted, d.operation AS op, d.release_status AS s0,
+                  d.name IS NOT NULL AND coalesce((j.release_status IN ('PENDING_RELEASE', 'DRAFT') AND d.operation <> 'REMOVE')
+                                                  OR (j.release_status = 'PENDING_DELETE' AND d.operation = 'REMOVE'), false) AS legal
+           FROM j LEFT JOIN d ON d.store = j.store AND d.name = j.target),
+     c AS (SELECT *, coalesce(last_value(CASE WHEN legal THEN wanted END IGNORE NULLS) OVER (
+                      PARTITION BY store, target ORDER BY created_at, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s0) AS cur
+           FROM b),
+     x AS (SELECT *, CASE WHEN wanted IS NULL OR op IS NULL THEN 'rejected'
+                          WHEN wanted = cur THEN 'noop'
+                          WHEN legal THEN 'applied'
+                          ELSE 'rejected' END AS outcome
+           FROM c)
+SELECT job_id, outcome,
+       CASE WHEN op IS NULL THEN NULL WHEN outcome = 'applied' THEN wanted ELSE cur END AS new_status
+FROM x
+"""
