@@ -109,3 +109,32 @@ def metadata_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Released documents parsed into the typed stored form and written back as JSON."""
     released = Catalog(spark, tables_dir).released_metadata.dropDuplicates(["store", "name"])
     return round_trip(released)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TIME_ATTRIBUTES_SQL = """
+WITH r AS (SELECT DISTINCT ON (store, name) store, name,
+                  json_transform(doc, '{"attributeVariables": [{"variableRole": "VARCHAR", "name": "VARCHAR"}]}').attributeVariables AS a
+           FROM released_metadata)
+SELECT store, name,
+       list_filter(a, lambda x: x.variableRole = 'Start')[1].name AS start_attribute,
+       list_filter(a, lambda x: x.variableRole = 'Stop')[1].name AS stop_attribute,
+       CAST(coalesce(len(a), 0) - (len(list_filter(a, lambda x: x.variableRole = 'Start')) > 0)::INTEGER
+            - (len(list_filter(a, lambda x: x.variableRole = 'Stop')) > 0)::INTEGER AS INTEGER) AS dropped
+FROM r
+"""
+
+# A shortest path never has more steps than there are documents, which ends the recursion on cycles.
+SUCCESSOR_REACH_SQL = """
+WITH RECURSIVE e AS (
+       SELECT DISTINCT store, name, unnest(json_transform(doc -> '$.temporalEnd.successors', '["VARCHAR"]')) AS successor
+       FROM released_metadata),
+     walk(store, name, successor, depth) AS (
+       SELECT store, name, successor, 1 FROM e WHERE successor IS NOT NULL
+       UNION
+       SELECT w.store, w.name, e.successor, w.depth + 1
+       FROM walk w JOIN e ON e.store = w.store AND e.name = w.successor
+       WHERE e.successor IS NOT NULL AND w.depth < (SELECT count(*) FROM released_metadata))
+SELECT store, name, successor, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY store, name, successor
+"""

@@ -283,3 +283,39 @@ WITH l AS ({ORDERED_LOG_SQL}),
 SELECT store, version, name, operation AS last_operation, since_version
 FROM m WHERE rn = 1 AND release_status = 'RELEASED'
 """
+
+DRAFT_OVERLAY_SQL = """
+WITH d AS (SELECT DISTINCT ON (store, name) * FROM draft_changes),
+     r AS (SELECT DISTINCT ON (store, name) store, name, doc FROM released_metadata)
+SELECT r.store, r.name, 'released' AS source, r.doc FROM r
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.store = r.store AND d.name = r.name
+                  AND d.operation IN ('REMOVE', 'ADD', 'CHANGE', 'PATCH_METADATA'))
+UNION ALL
+SELECT store, name, CASE WHEN doc IS NULL THEN 'missing' ELSE 'draft' END, doc FROM d
+WHERE operation IN ('ADD', 'CHANGE', 'PATCH_METADATA')
+"""
+
+MANIFEST_MATCH_SQL = """
+WITH b AS (SELECT DISTINCT ON (job_id) * FROM jobs
+           WHERE operation = 'BUMP' AND status = 'queued' AND coalesce(json_valid(bump_manifest), false)
+             AND json_type(CASE WHEN json_valid(bump_manifest) THEN bump_manifest END) = 'OBJECT'),
+     f AS (SELECT store, job_id FROM (SELECT *, row_number() OVER (PARTITION BY store ORDER BY created_at, job_id) AS rn FROM b) WHERE rn = 1),
+     m AS (SELECT f.store, u.name, u.description, u.operation, u.releaseStatus AS s
+           FROM f JOIN b USING (job_id),
+                unnest(json_transform(b.bump_manifest -> '$.dataStructureUpdates',
+                       '[{"name": "VARCHAR", "description": "VARCHAR", "operation": "VARCHAR", "releaseStatus": "VARCHAR"}]')) AS t(u)
+           WHERE u.releaseStatus IS DISTINCT FROM 'DRAFT'),
+     p AS (SELECT d.store, d.name, d.description, d.operation, d.release_status AS s
+           FROM (SELECT DISTINCT ON (store, name) * FROM draft_changes) d JOIN f USING (store)
+           WHERE d.release_status IS DISTINCT FROM 'DRAFT'),
+     mc AS (SELECT store, name, description, operation, s, count(*) AS n FROM m GROUP BY ALL),
+     pc AS (SELECT store, name, description, operation, s, count(*) AS n FROM p GROUP BY ALL),
+     diff AS (SELECT coalesce(mc.store, pc.store) AS store FROM mc FULL OUTER JOIN pc
+              ON mc.store = pc.store AND mc.name IS NOT DISTINCT FROM pc.name AND mc.description IS NOT DISTINCT FROM pc.description
+                 AND mc.operation IS NOT DISTINCT FROM pc.operation AND mc.s IS NOT DISTINCT FROM pc.s
+              WHERE coalesce(mc.n, 0) <> coalesce(pc.n, 0))
+SELECT f.store, f.job_id, f.store NOT IN (SELECT store FROM diff) AS matches,
+       CAST((SELECT count(*) FROM m WHERE m.store = f.store) AS INTEGER) AS manifest_rows,
+       CAST((SELECT count(*) FROM p WHERE p.store = f.store) AS INTEGER) AS pending_rows
+FROM f
+"""
