@@ -35,13 +35,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _State:
-    """Readings of the bytes so far as (pending tokens, last token, bytes of the open token)."""
+    """Open readings of the bytes so far: (last complete token, bytes of the open token) each."""
 
     __slots__ = ("readings", "step")
 
     def __init__(self, readings: tuple):
         self.readings = readings
-        self.step: dict[int, tuple[bytes, _State]] = {}
+        self.step: dict[int, tuple[int, _State, bool]] = {}
 
 
 class Transducer:
@@ -51,10 +51,10 @@ class Transducer:
     of the pieces remembered with their result; beyond them both are started afresh.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000, max_pieces: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000, max_pieces: int = 300_000):
         self.ranks = ranks
-        self.packed = {rank: rank.to_bytes(ID_BYTES, "little") for rank in ranks.values()}
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.emitted = {rank: (len(token), rank.to_bytes(ID_BYTES, "little")) for token, rank in ranks.items()}
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.spines: tuple[dict[int, list], dict[int, list]] = ({}, {})
         self.fits: dict[tuple[int, int], bool] = {}
@@ -62,48 +62,57 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.start = _State(((b"", -1, b""),))
+        self.start = _State(((-1, b""),))
         self.states = {self.start.readings: self.start}
 
-    def pieces(self) -> _Pieces:
-        return _Pieces(self)
-
     def encode(self, piece: bytes) -> bytes:
         """Packed ids of one piece of the split text."""
         if len(self.states) > self.max_states:
             self._restart()
             self.fits.clear()
-        out, state = [], self.start
+        out, waiting, state = [], [], self.start
         for byte in piece:
-            move = state.step.get(byte) or self._move(state, byte)
-            if move[0]:
-                out.append(move[0])
-            state = move[1]
-        out.append(state.readings[-1][0])
+            token, state, certain = state.step.get(byte) or self._move(state, byte)
+            waiting.append(token)
+            if certain:
+                self._emit(waiting, out)
+        self._emit(waiting, out)
         return b"".join(out)
 
-    def _move(self, state: _State, byte: int) -> tuple[bytes, _State]:
-        """Build the step of ``state`` on ``byte``: the ids that are now certain, and the next state."""
+    def _emit(self, waiting: list[int], out: list[bytes]) -> None:
+        """Hand on the tokens of the waiting bytes; each byte has the token that ends there."""
+        end, at = len(waiting), len(out)
+        while end:
+            size, packed = self.emitted[waiting[end - 1]]
+            out.append(packed)
+            end -= size
+        out[at:] = reversed(out[at:])
+        waiting.clear()
+
+    def _move(self, state: _State, byte: int) -> tuple[int, _State, bool]:
+        """Build the step of ``state`` on ``byte``.
+
+        Gives the last token of the encoding up to here, the next state, and whether this
+        encoding is certain: whatever follows begins a new token.
+        """
         readings, closed, added = [], None, bytes((byte,))
-        for pending, last, part in state.readings:
+        for last, part in state.readings:
             grown = part + added
-            token = self.ranks.get(grown)
-            if closed is None and token is not None and (last < 0 or self.fit(last, token)):
-                closed = (pending + self.packed[token], token, b"")
+            if closed is None:
+                token = self.ranks.get(grown)
+                if token is not None and (last < 0 or self.fit(last, token)):
+                    closed = token
             if grown in self.prefixes:
-                readings.append((pending, last, grown))
+                readings.append((last, grown))
         if closed is None:
             raise ValueError("the vocabulary has no token for a byte of the text")
-        readings.append(closed)
-        certain = min(len(r[0]) for r in readings)
-        first = readings[0][0]
-        while certain and any(r[0][:certain] != first[:certain] for r in readings):
-            certain -= ID_BYTES
-        left = tuple((pending[certain:], last, part) for pending, last, part in readings)
+        certain = not readings
+        readings.append((closed, b""))
+        left = tuple(readings)
         target = self.states.get(left)
         if target is None:
             target = self.states[left] = _State(left)
-        state.step[byte] = move = (first[:certain], target)
+        state.step[byte] = move = (closed, target, certain)
         return move
 
     def fit(self, left: int, right: int) -> bool:
@@ -156,16 +165,22 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Packed ids by piece of text; unknown pieces run through the transducer."""
+    """Packed ids by piece of text; unknown pieces run through the transducer.
+
+    When it is full it starts afresh, but first looks for a piece in what it held before, so
+    that frequent pieces stay.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.transducer.max_pieces:
+            self.before = dict(self)
             self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode("utf-8"))
+        ids = self[piece] = self.before.get(piece) or self.transducer.encode(piece.encode("utf-8"))
         return ids
 
 
@@ -175,7 +190,7 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.transducer = Transducer(ranks)
-        self.known = self.transducer.pieces()
+        self.known = _Pieces(self.transducer)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
