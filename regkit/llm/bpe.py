@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -28,98 +29,87 @@ ID_BYTES = 4
 NEVER = 1 << 62
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes to rank from a rank file: one base64 token and its rank per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-
-
-class _State:
-    """Open readings of the bytes so far: (last complete token, bytes of the open token) each."""
-
-    __slots__ = ("readings", "step")
-
-    def __init__(self, readings: tuple):
-        self.readings = readings
-        self.step: dict[int, tuple[int, _State, bool]] = {}
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Token bytes to rank from the content of a rank file: one base64 token and its rank per line."""
+    lines = (line.split() for line in vocabulary.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 class Transducer:
     """Maps the bytes of one piece to its token ids, packed as little-endian 32-bit integers.
 
-    ``max_states`` and ``max_pieces`` bound the memory of the built part of the machine and
-    of the pieces remembered with their result; beyond them both are started afresh.
+    A state is the tuple of open readings: (last complete token, bytes of the open token) each;
+    the last reading has no open bytes, so its token ends the encoding of the bytes so far.
+    ``max_states`` and ``max_pieces`` bound the memory of the built part of the machine and of
+    the pieces remembered with their result; beyond them both are started afresh.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000, max_pieces: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 120_000, max_pieces: int = 250_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.emitted = {rank: (len(token), rank.to_bytes(ID_BYTES, "little")) for token, rank in ranks.items()}
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.spines: tuple[dict[int, list], dict[int, list]] = ({}, {})
-        self.fits: dict[tuple[int, int], bool] = {}
         self.max_states, self.max_pieces = max_states, max_pieces
         self._restart()
 
     def _restart(self) -> None:
-        self.start = _State(((-1, b""),))
-        self.states = {self.start.readings: self.start}
+        self.numbers: dict[tuple, int] = {((-1, b""),): 1}
+        self.readings: list[tuple] = [(), ((-1, b""),)]
+        self.steps: dict[int, int] = {}  # 256 * state + byte: next state
+        self.fits: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> bytes:
         """Packed ids of one piece of the split text."""
-        if len(self.states) > self.max_states:
+        if len(self.readings) > self.max_states:
             self._restart()
-            self.fits.clear()
-        out, waiting, state = [], [], self.start
+        out, path, state, steps, readings = [], [], 1, self.steps, self.readings
         for byte in piece:
-            token, state, certain = state.step.get(byte) or self._move(state, byte)
-            waiting.append(token)
-            if certain:
-                self._emit(waiting, out)
-        self._emit(waiting, out)
+            state = steps.get(state << 8 | byte) or self._move(state, byte)
+            path.append(state)
+            if len(readings[state]) == 1:
+                # Only one reading is left: whatever follows, the tokens up to here are certain.
+                self._emit(path, out)
+        self._emit(path, out)
         return b"".join(out)
 
-    def _emit(self, waiting: list[int], out: list[bytes]) -> None:
-        """Hand on the tokens of the waiting bytes; each byte has the token that ends there."""
-        end, at = len(waiting), len(out)
+    def _emit(self, path: list[int], out: list[bytes]) -> None:
+        """Hand on the tokens of the bytes whose states are in ``path``, and clear it."""
+        end, found = len(path), []
         while end:
-            size, packed = self.emitted[waiting[end - 1]]
-            out.append(packed)
+            size, packed = self.emitted[self.readings[path[end - 1]][-1][0]]
+            found.append(packed)
             end -= size
-        out[at:] = reversed(out[at:])
-        waiting.clear()
+        out.extend(reversed(found))
+        path.clear()
 
-    def _move(self, state: _State, byte: int) -> tuple[int, _State, bool]:
-        """Build the step of ``state`` on ``byte``.
-
-        Gives the last token of the encoding up to here, the next state, and whether this
-        encoding is certain: whatever follows begins a new token.
-        """
-        readings, closed, added = [], None, bytes((byte,))
-        for last, part in state.readings:
+    def _move(self, state: int, byte: int) -> int:
+        """Build the step of ``state`` on ``byte``."""
+        readings, closed, added = [], -1, bytes((byte,))
+        for last, part in self.readings[state]:
             grown = part + added
-            if closed is None:
-                token = self.ranks.get(grown)
-                if token is not None and (last < 0 or self.fit(last, token)):
+            if closed < 0:
+                token = self.ranks.get(grown, -1)
+                if token >= 0 and (last < 0 or self.fit(last, token)):
                     closed = token
             if grown in self.prefixes:
                 readings.append((last, grown))
-        if closed is None:
+        if closed < 0:
             raise ValueError("the vocabulary has no token for a byte of the text")
-        certain = not readings
         readings.append((closed, b""))
-        left = tuple(readings)
-        target = self.states.get(left)
+        found = tuple(readings)
+        target = self.numbers.get(found)
         if target is None:
-            target = self.states[left] = _State(left)
-        state.step[byte] = move = (closed, target, certain)
-        return move
+            target = self.numbers[found] = len(self.readings)
+            self.readings.append(found)
+        self.steps[state << 8 | byte] = target
+        return target
 
     def fit(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they stand side by side."""
-        known = self.fits.get((left, right))
+        known = self.fits.get(left << 32 | right)
         if known is None:
-            known = self.fits[left, right] = self._fit(left, right)
+            known = self.fits[left << 32 | right] = self._fit(left, right)
         return known
 
     def _fit(self, left: int, right: int) -> bool:
@@ -187,9 +177,9 @@ class _Pieces(dict):
 class Tokenizer:
     """Encodes texts to packed ids and decodes them, by ranks and a split pattern."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
-        self.transducer = Transducer(ranks)
+        self.transducer = Transducer(read_ranks(vocabulary))
         self.known = _Pieces(self.transducer)
 
     def encode(self, text: str) -> bytes:
@@ -197,6 +187,12 @@ class Tokenizer:
         return b"".join(map(self.known.__getitem__, self.split(text)))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: bytes, pattern: str) -> Tokenizer:
+    """One tokenizer per Python worker: later tasks go on with what earlier ones have built."""
+    return Tokenizer(vocabulary, pattern)
+
+
 def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], ids_at_once: int = 4096) -> Iterator[str]:
     """Text of a stream of ids, piece by piece.
 
@@ -210,27 +206,27 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], ids_at_once
 
 
 def encode_texts(
-    df: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, text_col: str = "text", keep: list[str] | None = None
+    df: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN, text_col: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
     """Add ``ids`` (binary: little-endian unsigned 32-bit token ids) and ``n_tokens`` to every row.
 
-    Special tokens are ordinary text.  Null and empty texts have no tokens.
+    ``vocabulary`` is the content of a rank file.  Special tokens are ordinary text.  Null and empty texts have no tokens.
     """
 
     def make_worker():
-        encode = Tokenizer(ranks, pattern).encode
+        encode = _tokenizer(vocabulary, pattern).encode
         return lambda texts: ((ids := encode(text or ""), len(ids) // ID_BYTES) for text in texts)
 
     return map_texts(df, make_worker, "ids binary, n_tokens bigint", text_col, keep)
 
 
 def decode_ids(
-    df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", keep: list[str] | None = None
+    df: DataFrame, vocabulary: bytes, ids_col: str = "ids", keep: list[str] | None = None
 ) -> DataFrame:
     """Add ``decoded``, the text of packed token ids, to every row; null ids give an empty text."""
 
     def make_worker():
-        token_bytes = {rank: token for token, rank in ranks.items()}
+        token_bytes = {rank: token for token, rank in read_ranks(vocabulary).items()}
         return lambda packed: (("".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), token_bytes)),) for ids in packed)
 
     return map_texts(df, make_worker, "decoded string", ids_col, keep)

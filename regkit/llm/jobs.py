@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, ranks_file: str | N
 
     ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
     """
-    ranks = bpe.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), ranks, keep=["doc_id"])
-    return bpe.decode_ids(encoded, ranks).select(
+    vocabulary = Path(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+    return bpe.decode_ids(encoded, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Rows are handed on in slices of about this many characters, so that a batch of very
 # long texts needs no more memory than one of short texts.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 Worker = Callable[[list], Iterable[tuple]]
 
