@@ -26,6 +26,7 @@ from regkit.llm.rows import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_BYTES = 4
+LOOKAHEAD = 256  # bytes after which certain tokens leave a piece that is still being read
 NEVER = 1 << 62
 
 
@@ -40,22 +41,22 @@ class Transducer:
 
     A state is the tuple of open readings: (last complete token, bytes of the open token) each;
     the last reading has no open bytes, so its token ends the encoding of the bytes so far.
-    ``max_states`` and ``max_pieces`` bound the memory of the built part of the machine and of
-    the pieces remembered with their result; beyond them both are started afresh.
+    ``max_states`` bounds the memory of the built part of the machine; beyond it, it starts afresh.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 120_000, max_pieces: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.emitted = {rank: (len(token), rank.to_bytes(ID_BYTES, "little")) for token, rank in ranks.items()}
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.spines: tuple[dict[int, list], dict[int, list]] = ({}, {})
-        self.max_states, self.max_pieces = max_states, max_pieces
+        self.max_states = max_states
         self._restart()
 
     def _restart(self) -> None:
         self.numbers: dict[tuple, int] = {((-1, b""),): 1}
         self.readings: list[tuple] = [(), ((-1, b""),)]
+        self.closed: list[tuple[int, bytes]] = [(0, b""), (0, b"")]  # size and id of each state's last token
         self.steps: dict[int, int] = {}  # 256 * state + byte: next state
         self.fits: dict[int, bool] = {}
 
@@ -63,25 +64,31 @@ class Transducer:
         """Packed ids of one piece of the split text."""
         if len(self.readings) > self.max_states:
             self._restart()
-        out, path, state, steps, readings = [], [], 1, self.steps, self.readings
-        for byte in piece:
-            state = steps.get(state << 8 | byte) or self._move(state, byte)
-            path.append(state)
-            if len(readings[state]) == 1:
-                # Only one reading is left: whatever follows, the tokens up to here are certain.
-                self._emit(path, out)
-        self._emit(path, out)
-        return b"".join(out)
-
-    def _emit(self, path: list[int], out: list[bytes]) -> None:
-        """Hand on the tokens of the bytes whose states are in ``path``, and clear it."""
-        end, found = len(path), []
+        found, path, state, next_state = [], [], 1, self.steps.get
+        for at in range(0, len(piece), LOOKAHEAD):
+            if at:
+                found.append(self._emit(path, certain=True))
+            for byte in piece[at : at + LOOKAHEAD]:
+                state = next_state(state << 8 | byte) or self._move(state, byte)
+                path.append(state)
+        found.append(self._emit(path))
+        return b"".join(found)
+
+    def _emit(self, path: list[int], certain: bool = False) -> bytes:
+        """Take the ids of the bytes whose states are in ``path`` from it, or only those that are certain.
+
+        Where just one reading was open, the tokens up to there hold whatever follows.
+        """
+        end = len(path)
+        while certain and end and len(self.readings[path[end - 1]]) > 1:
+            end -= 1
+        states, ids = path[:end], []
+        del path[:end]
         while end:
-            size, packed = self.emitted[self.readings[path[end - 1]][-1][0]]
-            found.append(packed)
+            size, packed = self.closed[states[end - 1]]
+            ids.append(packed)
             end -= size
-        out.extend(reversed(found))
-        path.clear()
+        return b"".join(reversed(ids))
 
     def _move(self, state: int, byte: int) -> int:
         """Build the step of ``state`` on ``byte``."""
@@ -102,6 +109,7 @@ class Transducer:
         if target is None:
             target = self.numbers[found] = len(self.readings)
             self.readings.append(found)
+            self.closed.append(self.emitted[closed])
         self.steps[state << 8 | byte] = target
         return target
 
@@ -155,36 +163,32 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Packed ids by piece of text; unknown pieces run through the transducer.
+    """Packed ids by piece of text; unknown pieces run through the transducer. A full one starts afresh."""
 
-    When it is full it starts afresh, but first looks for a piece in what it held before, so
-    that frequent pieces stay.
-    """
-
-    def __init__(self, transducer: Transducer):
+    def __init__(self, transducer: Transducer, size: int):
         super().__init__()
-        self.transducer = transducer
-        self.before: dict[str, bytes] = {}
+        self.transducer, self.size = transducer, size
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.transducer.max_pieces:
-            self.before = dict(self)
+        if len(self) >= self.size:
             self.clear()
-        ids = self[piece] = self.before.get(piece) or self.transducer.encode(piece.encode("utf-8"))
+        ids = self[piece] = self.transducer.encode(piece.encode("utf-8"))
         return ids
 
 
 class Tokenizer:
-    """Encodes texts to packed ids and decodes them, by ranks and a split pattern."""
+    """Encodes texts by a vocabulary and its split pattern; ``remembered`` pieces bound its memory."""
 
-    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 300_000):
         self.split = regex.compile(pattern).findall
-        self.transducer = Transducer(read_ranks(vocabulary))
-        self.known = _Pieces(self.transducer)
+        self.pieces = _Pieces(Transducer(read_ranks(vocabulary)), remembered)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, self.split(text)))
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def decode(self, ids: bytes) -> str:
+        return "".join(decode_stream(np.frombuffer(ids, "<u4").tolist(), self.pieces.transducer.tokens))
 
 
 @lru_cache(maxsize=1)
@@ -206,18 +210,26 @@ def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes], ids_at_once
 
 
 def encode_texts(
-    df: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN, text_col: str = "text", keep: list[str] | None = None
+    df: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN, text_col: str = "text", keep: list[str] | None = None, decode: bool = False
 ) -> DataFrame:
     """Add ``ids`` (binary: little-endian unsigned 32-bit token ids) and ``n_tokens`` to every row.
 
-    ``vocabulary`` is the content of a rank file.  Special tokens are ordinary text.  Null and empty texts have no tokens.
+    ``vocabulary`` is the content of a rank file.  Special tokens are ordinary text.  Null and
+    empty texts have no tokens.  With ``decode``, ``decoded`` holds the text of the ids again,
+    to prove the round trip.
     """
 
     def make_worker():
-        encode = _tokenizer(vocabulary, pattern).encode
-        return lambda texts: ((ids := encode(text or ""), len(ids) // ID_BYTES) for text in texts)
+        tokenizer = _tokenizer(vocabulary, pattern)
+
+        def work(texts):
+            for text in texts:
+                ids = tokenizer.encode(text or "")
+                yield (ids, len(ids) // ID_BYTES, *([tokenizer.decode(ids)] if decode else []))
+
+        return work
 
-    return map_texts(df, make_worker, "ids binary, n_tokens bigint", text_col, keep)
+    return map_texts(df, make_worker, "ids binary, n_tokens bigint" + ", decoded string" * decode, text_col, keep)
 
 
 def decode_ids(
@@ -226,7 +238,7 @@ def decode_ids(
     """Add ``decoded``, the text of packed token ids, to every row; null ids give an empty text."""
 
     def make_worker():
-        token_bytes = {rank: token for token, rank in read_ranks(vocabulary).items()}
-        return lambda packed: (("".join(decode_stream(np.frombuffer(ids or b"", "<u4").tolist(), token_bytes)),) for ids in packed)
+        decode = _tokenizer(vocabulary, SPLIT_PATTERN).decode
+        return lambda packed: ((decode(ids or b""),) for ids in packed)
 
     return map_texts(df, make_worker, "decoded string", ids_col, keep)
