@@ -95,10 +95,14 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of secrets in every document, with counts and a digest of those of a known form."""
     found = secrets.add_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("form_spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{form.kind}")
-        for i, form in enumerate(secrets.FORMS)
-    ]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("form_spans", lambda span: span["kind"] == number)).cast("bigint")
+
+    counts = [count(i).alias(f"n_{form.kind}") for i, form in enumerate(secrets.FORMS)]
     return found.select(
-        "doc_id", *counts, F.sha2(secrets.span_text(F.col("form_spans")), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans")
+        "doc_id",
+        *counts,
+        F.sha2(secrets.span_text(F.col("form_spans")), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
     )
