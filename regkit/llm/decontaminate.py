@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -79,11 +79,10 @@ def hash_windows(template: np.ndarray, size: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _windows(df: DataFrame, id_col: str, text_col: str, sizes: list[int] | None, wanted: bytes | None) -> DataFrame:
-    """One row per template window: id, ``n_words`` of the text, ``at``, ``hash``, and the values in its placeholders.
+def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = None) -> DataFrame:
+    """One row per template window: ``id``, ``n_words`` of the text, ``at``, ``hash``, and the ``values`` in its placeholders.
 
-    Without ``sizes`` a text shorter than WINDOW_WORDS is one window.  ``wanted`` holds a bit per
-    slot; windows of other slots are left out.
+    ``wanted`` holds a bit per slot; windows of other slots are left out.
     """
 
     def make_worker():
@@ -93,18 +92,18 @@ def _windows(df: DataFrame, id_col: str, text_col: str, sizes: list[int] | None,
         def work(texts):
             for text in texts:
                 template, is_slot, words = read_template(text or "", codes)
-                rows = []
-                for size in sizes or [max(1, min(WINDOW_WORDS, len(template)))]:
-                    hashes = hash_windows(template, size)
-                    starts = np.arange(len(hashes)) if bits is None else np.flatnonzero(bits[hashes & (SLOTS - 1)])
-                    for at, value in zip(starts.tolist(), hashes[starts].tolist(), strict=True):
-                        inside = np.flatnonzero(is_slot[at : at + size]) + at
-                        rows.append((at, size, value, [EDGE.sub("", words[i]).lower() for i in inside.tolist()]))
-                yield len(template), [dict(zip(("at", "size", "hash", "values"), row, strict=True)) for row in rows]
+                hashes = hash_windows(template, WINDOW_WORDS)
+                starts = np.arange(len(hashes)) if bits is None else np.flatnonzero(bits[hashes & (SLOTS - 1)])
+                windows = []
+                for at, value in zip(starts.tolist(), hashes[starts].tolist(), strict=True):
+                    inside = np.flatnonzero(is_slot[at : at + WINDOW_WORDS]) + at
+                    values = [EDGE.sub("", words[i]).lower() for i in inside.tolist()]
+                    windows.append({"at": at, "hash": value, "values": values})
+                yield len(template), windows
 
         return work
 
-    schema = "n_words int, windows array<struct<at:int,size:int,hash:bigint,values:array<string>>>"
+    schema = "n_words int, windows array<struct<at:int,hash:bigint,values:array<string>>>"
     read = map_texts(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), make_worker, schema, keep=["id"])
     return read.select("id", "n_words", F.explode("windows").alias("w")).select("id", "n_words", "w.*")
 
@@ -116,39 +115,32 @@ def find_benchmark_items(
 
     ``covered`` is the share of the item's words, at least ``min_cover``, that lie in common
     windows with consistent placeholders.  ``new_values`` tells whether any placeholder has
-    another value than in the item.  Null and empty texts hold nothing and are held by nothing.
+    another value than in the item.  Null and empty texts hold nothing, and items of fewer than
+    WINDOW_WORDS words are too short to tell a copy from chance.
     """
-    asked = _windows(items.dropDuplicates([item_col, text_col]), item_col, text_col, None, None).select(
-        F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "size", "hash", F.col("values").alias("item_values")
+    asked = _windows(items.dropDuplicates([item_col, text_col]), item_col, text_col).select(
+        F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("values").alias("old")
     )
-    slots = asked.select((F.col("hash").bitwiseAND(F.lit(SLOTS - 1))).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    # At most SLOTS numbers come to the driver, however many items there are.
+    slots = asked.select(F.col("hash").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     wanted = np.zeros(SLOTS, bool)
     wanted[slots.to_numpy(np.int64)] = True
-    sizes = sorted(row["size"] for row in asked.select("size").distinct().collect())
-    if not sizes:
-        sizes = [WINDOW_WORDS]
-    met = _windows(documents, id_col, text_col, sizes, np.packbits(wanted).tobytes()).join(asked, ["hash", "size"])
+    met = _windows(documents, id_col, text_col, np.packbits(wanted).tobytes()).join(asked, "hash")
 
     # One place of an item in a document has one distance between the two counts of words.
-    pairs = F.arrays_zip(F.col("item_values").alias("old"), F.col("values").alias("new"))
-    places = met.groupBy("id", "item", "item_words", "size", (F.col("at") - F.col("item_at")).alias("distance")).agg(
+    pairs = F.arrays_zip("old", F.col("values").alias("new"))
+    places = met.groupBy("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("distance")).agg(
         F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
 
-    def n_values(field: str):
+    def n_values(field: str) -> Column:
         return F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[field])))
 
     consistent = places.where((n_values("old") == F.size("pairs")) & (n_values("new") == F.size("pairs")))
+    words = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
     covered = consistent.select(
-        "id",
-        "item",
-        "item_words",
-        F.exists("pairs", lambda pair: pair["old"] != pair["new"]).alias("changed"),
-        F.explode(F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1))))).alias("word"),
-    )
-    found = covered.groupBy("id", "item", "item_words").agg(
-        (F.count_distinct("word") / F.col("item_words")).alias("covered"), F.bool_or("changed").alias("new_values")
-    )
-    return found.where(F.col("covered") >= min_cover).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "new_values"
+        "id", "item", "item_words", F.exists("pairs", lambda pair: pair["old"] != pair["new"]).alias("changed"), F.explode(words).alias("word")
     )
+    found = covered.groupBy("id", "item", "item_words").agg(F.count_distinct("word").alias("common"), F.bool_or("changed").alias("new_values"))
+    share = F.col("common") / F.col("item_words")
+    return found.where(share >= min_cover).select(F.col("id").alias(id_col), F.col("item").alias(item_col), share.alias("covered"), "new_values")

@@ -8,17 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regkit.llm import bpe, language, licenses, personal_data, quality, secrets, sharding, simhash
+from regkit.llm import bpe, decontaminate, language, licenses, personal_data, quality, secrets, sharding, simhash
 from regkit.sources.tables import read_table
 
 
-def tokenize_documents(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Encode every document, decode the ids again, and give digests of both to compare corpora by.
+def read_vocabulary(ranks_file: str | None = None) -> bytes:
+    """Content of a rank file; by default ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR."""
+    return Path(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
 
-    ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
-    """
-    vocabulary = Path(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
-    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"], decode=True)
+
+def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give digests of both to compare corpora by."""
+    documents = read_table(spark, tables_dir, "documents")
+    encoded = bpe.encode_texts(documents, read_vocabulary(), keep=["doc_id"], decode=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
@@ -106,3 +108,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_text(F.col("form_spans")), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def find_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold an item of the ``benchmark`` table, with the item and how much of it."""
+    return decontaminate.find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

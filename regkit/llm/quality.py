@@ -113,6 +113,8 @@ def learn_quality(
     return QualityModel([(row["text"], row["good"]) for row in ordered])
 
 
-def add_quality(df: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability (0 to 1) that a text is good, to every row; null counts as empty."""
-    return map_texts(df, model.scorer, "score double", text_col, keep)
+def add_quality(
+    df: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None, out_col: str = "score"
+) -> DataFrame:
+    """Add ``out_col``, the probability (0 to 1) that a text is good, to every row; null counts as empty."""
+    return map_texts(df, model.scorer, f"{out_col} double", text_col, keep)
