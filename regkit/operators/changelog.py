@@ -349,13 +349,16 @@ def admit_changes(requests: DataFrame, status: DataFrame, draft: DataFrame, patc
 
 def stage_changes(draft: DataFrame, admitted: DataFrame) -> DataFrame:
     """The new draft: existing rows (``kept``) plus accepted requests (``staged``)."""
-    kept = clean_draft(draft).select("store", "name", "operation", "release_status", "description", "doc", F.lit("kept").alias("source"))
+    kept = clean_draft(draft).select(
+        "store", "name", "operation", "release_status", "description", "staged_at", "doc", F.lit("kept").alias("source")
+    )
     staged = admitted.where(F.col("decision") == "accepted").select(
         "store",
         F.col("target").alias("name"),
         "operation",
         F.when(F.col("operation") == "REMOVE", "PENDING_DELETE").otherwise("DRAFT").alias("release_status"),
         "description",
+        F.col("created_at").alias("staged_at"),
         F.col("doc"),
         F.lit("staged").alias("source"),
     )

@@ -6,7 +6,7 @@ temporality and its measure's data type are known names (exact case).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regkit.sources.metadata_json import is_json_object, parse_input_doc
@@ -18,6 +18,21 @@ YEARLY_PARTITIONED = ("STATUS", "ACCUMULATED")
 IMPORT_OPERATIONS = ("ADD", "CHANGE")
 
 
+# One delivery may hold a third of all lines; they are spread over so many join keys.
+SPREAD = 64
+
+
+def join_deliveries(rows: DataFrame, facts: DataFrame, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join ``facts``, with one small row per ``job_id``, to ``rows``, which may crowd on one of them.
+
+    ``spread_by`` differs between the rows of a delivery.  Its hash is part of the join key,
+    and each row of ``facts`` is repeated for every value of it.
+    """
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
+    repeated = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return spread.join(repeated, ["job_id", "_part"], how).drop("_part")
+
+
 def parsed_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries with ``parsed`` and the typed input document ``d`` (null when unparsed)."""
     return deliveries.select(

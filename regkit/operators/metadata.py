@@ -289,7 +289,7 @@ def select_time_attributes(docs: DataFrame) -> DataFrame:
     )
 
 
-def successor_chains(spark: SparkSession, docs: DataFrame, max_depth: int | None = None) -> DataFrame:
+def successor_chains(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every dataset reachable through ``temporalEnd.successors`` links, with the fewest steps.
 
     Breadth-first: each round extends the newest pairs by one edge and keeps the pairs
@@ -307,7 +307,7 @@ def successor_chains(spark: SparkSession, docs: DataFrame, max_depth: int | None
     seen = edges
     frontier = edges
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while True:
         depth += 1
         step = (
             frontier.alias("f")

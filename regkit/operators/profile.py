@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from regkit.functions.dates import FIXED_COVERAGE_START
 from regkit.operators.deliveries import YEARLY_PARTITIONED
 
-# Relative standard deviation of the distinct-count sketch: 2^16 registers, about
-# 0.4 % standard error, and near-exact linear counting for small deliveries.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch: 2^14 registers, about 0.7 % standard error, and exact
+# lists instead of registers for small deliveries.
+DISTINCT_LOG_REGISTERS = 14
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -92,9 +92,10 @@ def yearly_distinct_units(observations: DataFrame) -> DataFrame:
     return yearly.groupBy("job_id", "start_year").agg(F.count_distinct("unit_id").alias("units"))
 
 
-def approx_distinct_units(units: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Sketch estimate of distinct ``unit_id`` texts per delivery (HyperLogLog++)."""
-    return units.groupBy("job_id").agg(F.approx_count_distinct("unit_id", rsd).cast("double").alias("est_units"))
+def approx_distinct_units(units: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """Sketch estimate of distinct ``unit_id`` texts per delivery (HyperLogLog)."""
+    sketch = F.hll_sketch_agg("unit_id", F.lit(log_registers))
+    return units.groupBy("job_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_units"))
 
 
 def approx_value_quantiles(observations: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regkit.operators.deliveries import delivery_profile
+from regkit.operators.deliveries import delivery_profile, join_deliveries
 from regkit.sources.delivery_lines import well_formed_lines
 
 DEFAULT_KEY = "demo-key"
@@ -65,7 +65,7 @@ def identifier_columns(rows: DataFrame, plan: DataFrame, keep: tuple[str, ...] =
     domains = plan.select("job_id", "id_type", "measure_id_type").where(
         F.col("id_type").isNotNull() | F.col("measure_id_type").isNotNull()
     )
-    joined = rows.join(domains, "job_id")
+    joined = join_deliveries(rows, domains, F.col("unit_id"))
     pairs = F.array(
         F.struct(F.lit("unit_id").alias("column"), F.col("id_type").alias("id_type"), F.col("unit_id").alias("identifier")),
         F.struct(F.lit("value").alias("column"), F.col("measure_id_type").alias("id_type"), F.col("value").alias("identifier")),
@@ -212,20 +212,20 @@ def pseudonymize_columns(rows: DataFrame, plan: DataFrame, mapping: DataFrame) -
     Row count is unchanged: both lookups are left joins on a unique key.
     """
     domains = plan.select("job_id", "id_type", "measure_id_type")
-    unit_map = mapping.select(
-        F.col("id_type").alias("_uid_type"), F.col("identifier").alias("_uid"), F.col("pseudonym").alias("unit_pseudonym")
-    )
-    value_map = mapping.select(
-        F.col("id_type").alias("_vid_type"), F.col("identifier").alias("_vid"), F.col("pseudonym").alias("value_pseudonym")
-    )
-    with_domains = rows.join(domains, "job_id", "left")
-    with_unit = with_domains.join(
-        unit_map, (F.col("id_type") == F.col("_uid_type")) & (F.col("unit_id") == F.col("_uid")), "left"
-    ).drop("_uid_type", "_uid")
-    with_value = with_unit.join(
-        value_map, (F.col("measure_id_type") == F.col("_vid_type")) & (F.col("value") == F.col("_vid")), "left"
-    ).drop("_vid_type", "_vid")
-    return with_value
+    with_domains = join_deliveries(rows, domains, F.col("unit_id"), "left")
+    with_unit = _look_up(with_domains, mapping, "id_type", "unit_id", "unit_pseudonym")
+    return _look_up(with_unit, mapping, "measure_id_type", "value", "value_pseudonym")
+
+
+def _look_up(rows: DataFrame, mapping: DataFrame, type_col: str, id_col: str, out_col: str) -> DataFrame:
+    """Add the pseudonym of a column; rows where it has no identifier domain don't enter the join.
+
+    Such columns hold few frequent values, which would all meet in one task.
+    """
+    known = mapping.select(F.col("id_type").alias("_type"), F.col("identifier").alias("_id"), F.col("pseudonym").alias(out_col))
+    inside = rows.where(F.col(type_col).isNotNull())
+    found = inside.join(known, (F.col(type_col) == F.col("_type")) & (F.col(id_col) == F.col("_id")), "left").drop("_type", "_id")
+    return found.unionByName(rows.where(F.col(type_col).isNull()).withColumn(out_col, F.lit(None).cast("bigint")))
 
 
 RESOLVED_SCHEMA = "id_type string, identifier string, pseudonym bigint"

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regkit.functions.dates import MAX_SHORT_DAY, MIN_SHORT_DAY, is_real_date, real_date
-from regkit.operators.deliveries import YEARLY_PARTITIONED
+from regkit.operators.deliveries import YEARLY_PARTITIONED, join_deliveries
 from regkit.sources.delivery_lines import distinct_lines, parse_lines
 
 RULES = ("malformed", "empty_id", "empty_value", "bad_value", "bad_date", "date_range", "shape")
-LONG_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+LONG_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def value_fits(value: Column, data_type: Column) -> Column:
@@ -114,13 +114,13 @@ def with_rules(parsed: DataFrame) -> DataFrame:
 def checked_lines(lines: DataFrame, profile: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Parsed lines of usable deliveries with ``temporality``, ``data_type`` and ``rules``.
 
-    ``profile`` holds ``job_id, temporality, data_type`` of the usable deliveries; it is
-    one small row per delivery, so the join leaves the line partitioning to the
-    optimizer (a broadcast when the measured size allows, else a shuffle join).
+    ``profile`` holds ``job_id, temporality, data_type`` of the usable deliveries.  The
+    lines of one delivery are spread over several join keys, so a large delivery never
+    meets in one task.
     """
     source = distinct_lines(lines) if deduplicate else lines
     parsed = parse_lines(source.select("job_id", "line_no", "line"))
-    return with_rules(parsed.join(profile, "job_id"))
+    return with_rules(join_deliveries(parsed, profile, F.col("line_no")))
 
 
 def check_delivery_rows(lines: DataFrame, profile: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -186,8 +186,7 @@ def find_duplicate_keys(lines: DataFrame, profile: DataFrame, deduplicated: bool
     """
     parsed = parse_lines(lines.select("job_id", "line_no", "line"))
     keyed = (
-        parsed.where(~F.col("malformed") & F.col("unit_id").isNotNull())
-        .join(profile, "job_id")
+        join_deliveries(parsed.where(~F.col("malformed") & F.col("unit_id").isNotNull()), profile, F.col("line_no"))
         .select(
             "job_id",
             "unit_id",

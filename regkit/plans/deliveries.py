@@ -199,16 +199,17 @@ def late_arrivals(spark: SparkSession, tables_dir: str, grace_minutes: int = 60)
 
     Late chunks hold a delivery back from validation; this shows which deliveries had
     them.  ``late_lines`` counts distinct lines, ``max_delay_minutes`` is the latest
-    arrival after the first.  Per-delivery minima are computed first (map-side), so the
-    largest delivery never lands in one task.
+    arrival after the first.  Lines are counted per time of arrival first, as those of a
+    chunk share it, so the largest delivery never lands in one task.
     """
     lines = Catalog(spark, tables_dir).delivery_lines.select("job_id", "line_no", "received_at").distinct()
-    first = lines.groupBy("job_id").agg(F.min("received_at").alias("first_at"))
+    chunks = lines.groupBy("job_id", "received_at").agg(F.count("*").alias("n"))
+    first = chunks.groupBy("job_id").agg(F.min("received_at").alias("first_at"))
     delay = (F.unix_micros("received_at") - F.unix_micros("first_at")) / 60_000_000
-    timed = lines.join(first, "job_id").select("job_id", delay.alias("delay"))
+    timed = chunks.join(first, "job_id").select("job_id", "n", delay.alias("delay"))
     grouped = timed.groupBy("job_id").agg(
-        F.count("*").alias("lines"),
-        F.sum((F.col("delay") > grace_minutes).cast("long")).alias("late_lines"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("delay") > grace_minutes, F.col("n")).otherwise(0)).alias("late_lines"),
         F.max("delay").alias("max_delay_minutes"),
     )
     return grouped.select("job_id", "lines", "late_lines", F.round("max_delay_minutes", 3).alias("max_delay_minutes"))

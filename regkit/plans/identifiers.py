@@ -10,7 +10,7 @@ from regkit.operators import pseudonyms as P
 from regkit.operators import rows as R
 from regkit.operators.deliveries import YEARLY_PARTITIONED, usable_profile
 from regkit.plans.deliveries import LINE_FIELDS_SQL, gate
-from regkit.session import materialize, new_run_dir
+from regkit.session import drop_run_dir, materialize, new_run_dir, publish_dir
 from regkit.sources import datasets as W
 from regkit.sources.delivery_lines import well_formed_lines
 from regkit.sources.tables import Catalog
@@ -74,6 +74,33 @@ def resolve_pseudonyms_keyed(spark: SparkSession, tables_dir: str, key: str = P.
     return keyed(Catalog(spark, tables_dir), key, fail_on_collision=True)
 
 
+def grow_pseudonym_map(spark: SparkSession, tables_dir: str, map_dir: str | None = None) -> DataFrame:
+    """Pseudonyms added by successive import runs, one per month of delivery, to one lasting map.
+
+    The map is the ``pseudonyms`` table and one part per run below ``map_dir``.  A run keys its
+    new identifiers with its own key (``key-YYYY-MM``); those of earlier runs keep their
+    pseudonym.  A part appears whole; on a collision the run fails and adds nothing.
+    """
+    c = Catalog(spark, tables_dir)
+    map_dir = map_dir or new_run_dir(spark, "pseudonym-map")
+    months = c.deliveries.select("job_id", F.date_format("received_at", "yyyy-MM").alias("run"))
+    asked = _identifiers(c).join(months, "job_id").groupBy("id_type", "identifier").agg(F.min("run").alias("run"))
+    work = new_run_dir(spark, "pseudonym-runs")
+    new = materialize(P.unmapped_identifiers(asked, c.pseudonyms), f"{work}/new")
+    schema = "id_type string, identifier string, pseudonym bigint"
+    parts = spark.createDataFrame([], schema)
+    # One round per calendar month.
+    for (run,) in new.select("run").distinct().orderBy("run").collect():
+        known = c.pseudonyms.select("pseudonym").union(parts.select("pseudonym"))
+        added = P.resolve_pseudonyms_keyed(new.where(F.col("run") == run), known, f"key-{run}", fail_on_collision=True)
+        # The flag is written too, as a column that nobody reads would not be checked.
+        added.write.parquet(f"{work}/{run}")
+        publish_dir(spark, f"{work}/{run}", f"{map_dir}/run={run}")
+        parts = spark.read.schema(f"{schema}, run string").parquet(map_dir)
+    drop_run_dir(spark, work)
+    return parts.select("id_type", "identifier", "pseudonym", "run" if "run" in parts.columns else F.lit(None).cast("string").alias("run"))
+
+
 def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed line of a pseudonymized delivery with its known pseudonyms."""
     c = Catalog(spark, tables_dir)

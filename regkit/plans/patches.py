@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from regkit.operators import patch as G
 from regkit.operators import validate as V
 from regkit.plans.documents import stored_documents
-from regkit.sources.metadata_json import parse_stored_doc
+from regkit.session import new_run_dir
+from regkit.sources.metadata_json import parse_stored_doc, to_metadata_json
 from regkit.sources.tables import Catalog
 
 
@@ -44,9 +45,11 @@ def patch_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.patch_violations(pairs(Catalog(spark, tables_dir)))
 
 
-def patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legal patches merged into their released documents."""
+def patch_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Legal patches merged into their released documents, which are written as stored JSON."""
     out = merged(Catalog(spark, tables_dir))
+    whole = out.select("job_id", "store", "name", to_metadata_json(F.col("doc")).alias("doc"))
+    whole.write.mode("errorifexists").parquet(f"{out_dir or new_run_dir(spark, 'patched-documents')}/metadata")
     d = F.col("doc")
     successors = F.col("inc.temporalEnd.successors")
     return out.select(

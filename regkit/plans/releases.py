@@ -102,8 +102,10 @@ def interrupted_bumps(c: Catalog) -> DataFrame:
 def revert_release(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Undo the newest release of each store whose release request was interrupted.
 
-    Writes the log without the reverted versions and the draft with the returned
-    changes; refused stores keep both unchanged.
+    Writes the log without the reverted versions, the draft with the returned changes and
+    their documents, the released documents without those that the release had brought
+    (``released_metadata``) and the data pointers of what the log then holds
+    (``data_pointers``).  Refused stores keep all four unchanged.
     """
     c = Catalog(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "revert-release")
@@ -111,13 +113,23 @@ def revert_release(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     undone = reverted.where(F.col("outcome") == "pending")
     log = c.release_log.dropDuplicates(["store", "name", "version"])
     kept_log = log.join(undone.select("store", F.col("reverted_version").alias("version")).distinct(), ["store", "version"], "left_anti")
-    kept_log.write.mode("errorifexists").parquet(f"{out_dir}/release_log")
-    returned = undone.select(
-        "store", "name", "operation", "release_status", "description",
-        F.lit(None).cast("timestamp").alias("staged_at"), F.lit(None).cast("string").alias("doc"),
+    kept_log = materialize(kept_log, f"{out_dir}/release_log")
+
+    released = c.released_metadata.dropDuplicates(["store", "name"])
+    returned = undone.join(released.select("store", "name", "doc"), ["store", "name"], "left").select(
+        "store", "name", "operation", "release_status", "description", F.lit(None).cast("timestamp").alias("staged_at"), "doc"
     )
     draft = L.clean_draft(c.draft_changes).select("store", "name", "operation", "release_status", "description", "staged_at", "doc")
     draft.unionByName(returned).write.mode("errorifexists").parquet(f"{out_dir}/draft_changes")
+
+    # A store's documents carry its newest version; after the revert that is the newest one left.
+    newest = L.clean_log(kept_log).groupBy("store").agg(F.max_by("version", "vkey").alias("left_version"))
+    newest = newest.join(undone.select("store").distinct(), "store", "left_semi")
+    kept = released.join(undone.select("store", "name"), ["store", "name"], "left_anti").join(newest, "store", "left")
+    kept.withColumn("version", F.coalesce("left_version", "version")).drop("left_version").write.mode("errorifexists").parquet(
+        f"{out_dir}/released_metadata"
+    )
+    L.data_pointers(kept_log).write.mode("errorifexists").parquet(f"{out_dir}/data_pointers")
     return reverted.select("store", "name", "operation", "release_status", "reverted_version", "outcome")
 
 

@@ -10,6 +10,7 @@ from regkit.operators import patch as G
 from regkit.operators import queue as Q
 from regkit.operators import validate as V
 from regkit.plans.patches import pairs
+from regkit.plans.releases import revert_release
 from regkit.session import materialize, new_run_dir
 from regkit.sources.tables import Catalog
 
@@ -53,7 +54,8 @@ def stage_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """The new draft with every accepted request, written with the staged documents."""
     c = Catalog(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "stage-changes")
-    decisions = admitted(c).join(staged_documents(c), "job_id", "left")
+    created = L.queued_requests(c.jobs, ("ADD", "CHANGE", "PATCH_METADATA", "REMOVE"), ("queued", "built")).select("job_id", "created_at")
+    decisions = admitted(c).join(created, "job_id").join(staged_documents(c), "job_id", "left")
     draft = L.stage_changes(c.draft_changes, decisions)
     written = materialize(draft, f"{out_dir}/draft_changes")
     return written.select("store", "name", "operation", "release_status", "description", "source")
@@ -111,9 +113,37 @@ def validate_job_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validate_job_parameters(Catalog(spark, tables_dir).jobs).select("job_id", "valid", "problem")
 
 
-def recover_interrupted_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Action and new status of every request a stop interrupted."""
-    return Q.recover_interrupted_jobs(Catalog(spark, tables_dir).jobs).select("job_id", "operation", "action", "new_status")
+def recover_interrupted_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Action and new status of every request a stop interrupted, with the actions done.
+
+    Writes to a new folder: what undoing interrupted releases leaves (see
+    :func:`regkit.plans.releases.revert_release`), the draft without what interrupted imports had
+    staged and its view (``restored_draft``, ``draft_view``), and the requests with their new
+    statuses (``jobs``).
+    """
+    c = Catalog(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "recover")
+    actions = materialize(Q.recover_interrupted_jobs(c.jobs), f"{out_dir}/actions")
+    revert_release(spark, tables_dir, out_dir)
+    requests = Q.distinct_jobs(c.jobs)
+    half_staged = (
+        requests.join(actions.where(F.col("action") == "restore_draft").select("job_id"), "job_id", "left_semi")
+        .select("store", F.col("target").alias("name"), "operation", "created_at")
+        .alias("r")
+    )
+    draft = spark.read.parquet(f"{out_dir}/draft_changes").alias("d")
+    # The draft holds a dataset once, so the row of an interrupted import is the one staged since its request.
+    staged_since = (
+        (F.col("d.store") == F.col("r.store"))
+        & (F.col("d.name") == F.col("r.name"))
+        & (F.col("d.operation") == F.col("r.operation"))
+        & (F.col("d.staged_at") >= F.col("r.created_at"))
+    )
+    restored = materialize(draft.join(half_staged, staged_since, "left_anti").select(*DRAFT_COLUMNS), f"{out_dir}/restored_draft")
+    L.draft_view(spark.read.parquet(f"{out_dir}/released_metadata"), restored).write.mode("errorifexists").parquet(f"{out_dir}/draft_view")
+    recorded = requests.join(actions.select("job_id", "new_status"), "job_id", "left").withColumn("status", F.coalesce("new_status", "status"))
+    recorded.drop("new_status").write.mode("errorifexists").parquet(f"{out_dir}/jobs")
+    return actions.select("job_id", "operation", "action", "new_status")
 
 
 def dispatch_job_queue(spark: SparkSession, tables_dir: str, paused: bool = False) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regkit.operators.deliveries import usable_profile
 from regkit.session import new_run_dir
-from regkit.sources.tables import read_table
+from regkit.sources.tables import read_table, table_path
 from regkit.streaming import lines as S
 
-# The line table's file name in a catalog folder; the stream watches the folder for it.
-LINES_FILE = "delivery_lines.parquet"
+
+def _lines(tables_dir: str) -> str:
+    """The line table as a path pattern: a stream takes no single file, but a pattern may name one or a folder."""
+    return table_path(tables_dir, "delivery_lines")[:-1] + "[t]"
 
 
 def _dirs(spark: SparkSession, label: str, run_dir: str | None) -> tuple[str, str]:
@@ -21,17 +23,17 @@ def _dirs(spark: SparkSession, label: str, run_dir: str | None) -> tuple[str, st
 def stream_dedup_lines(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each delivery line once, written to a sink table by a resumable stream."""
     sink, checkpoint = _dirs(spark, "stream-dedup", run_dir)
-    return S.dedup_lines(spark, tables_dir, sink, checkpoint, LINES_FILE)
+    return S.dedup_lines(spark, _lines(tables_dir), sink, checkpoint)
 
 
 def stream_line_validation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines seen and lines with faults per usable delivery, counted as they arrive."""
     sink, checkpoint = _dirs(spark, "stream-validation", run_dir)
     profile = usable_profile(read_table(spark, tables_dir, "deliveries"))
-    return S.line_validation(spark, tables_dir, profile, sink, checkpoint, LINES_FILE)
+    return S.line_validation(spark, _lines(tables_dir), profile, sink, checkpoint)
 
 
 def stream_arrival_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct lines per delivery and hour of arrival, late chunks included."""
     sink, checkpoint = _dirs(spark, "stream-windows", run_dir)
-    return S.arrival_windows(spark, tables_dir, sink, checkpoint, LINES_FILE)
+    return S.arrival_windows(spark, _lines(tables_dir), sink, checkpoint)

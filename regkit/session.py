@@ -29,31 +29,50 @@ def build_session(master: str | None = None, app_name: str = "regkit", **conf: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, or the SQL warehouse if that is unset.
 
     Every executor must see it, so it is where jobs write what they publish and where
-    lineage is cut.  Only a local-mode session without the setting gets a fresh folder
-    under the system temporary directory.
+    lineage is cut.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="regkit-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+# Folders that this process has named; only these may be removed again.
+_own_dirs: set[str] = set()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """Path of a new, not yet existing folder under the shared folder for one run's output."""
-    root = shared_dir(spark)
-    return f"{root}/regkit-runs/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/regkit-runs/{label}-{uuid.uuid4().hex[:12]}"
+    _own_dirs.add(path)
+    return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def drop_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_run_dir` named in this process, with all work tables in it."""
+    if path not in _own_dirs:
+        raise ValueError(f"{path} was not made by this run")
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
+    _own_dirs.remove(path)
+
+
+def publish_dir(spark: SparkSession, made: str, target: str) -> None:
+    """Move a finished folder to ``target``, which must not exist: it appears whole or not at all."""
+    files, place = _file_system(spark, target)
+    if files.exists(place):
+        raise FileExistsError(target)
+    files.mkdirs(place.getParent())
+    if not files.rename(_file_system(spark, made)[1], place):
+        raise OSError(f"could not move {made} to {target}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -23,17 +23,10 @@ def decrypt_chunks(chunks: DataFrame, keys: DataFrame) -> DataFrame:
         "job_id", F.col("chunk").cast("int").alias("chunk"), "line_nos", texts.alias("texts"), plain.isNotNull().alias("decrypted")
     )
     ok = F.col("decrypted") & (F.size("texts") == F.size("line_nos"))
-    good = decrypted.where(ok).select(
-        "job_id", "chunk", F.explode(F.arrays_zip(F.col("line_nos").alias("line_no"), F.col("texts").alias("line"))).alias("l")
-    ).select("job_id", "chunk", F.col("l.line_no").alias("line_no"), F.col("l.line").alias("line"), F.lit(True).alias("ok"))
-    bad = decrypted.where(~ok).select(
-        "job_id",
-        "chunk",
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-        F.lit(False).alias("ok"),
-    )
-    return good.unionByName(bad)
+    lines = F.arrays_zip(F.col("line_nos").alias("line_no"), F.col("texts").alias("line"))
+    # explode_outer keeps a failed chunk as one row without a line.
+    rows = decrypted.select("job_id", "chunk", F.coalesce(ok, F.lit(False)).alias("ok"), F.explode_outer(F.when(ok, lines)).alias("l"))
+    return rows.select("job_id", "chunk", F.col("l.line_no").alias("line_no"), F.col("l.line").alias("line"), "ok")
 
 
 def encrypt_chunks(lines: DataFrame, keys: DataFrame, lines_per_chunk: int = 10_000) -> DataFrame:

@@ -13,6 +13,8 @@ TABLES = (
     "released_metadata",
     "release_log",
     "draft_changes",
+    "published_data",
+    "data_files",
 )
 
 
@@ -46,6 +48,10 @@ class Catalog:
             self._cache["_lines"] = distinct_lines(self.delivery_lines.select("job_id", "line_no", "line"))
         return self._cache["_lines"]
 
+    def use_lines(self, lines: DataFrame) -> None:
+        """Take distinct ``job_id, line_no, line`` from elsewhere than the line table."""
+        self._cache["_lines"] = lines
+
     def memo(self, name: str, build) -> DataFrame:
         """A derived table written once per catalog under the shared folder and reused.
 

@@ -1,6 +1,6 @@
 """Delivery lines as a stream: deduplication, continuous checks, arrival windows.
 
-Each job reads a folder (or file pattern) of line files as they arrive, keeps its
+Each job reads a folder (or path pattern) of line files as they arrive, keeps its
 state in a checkpoint folder and writes to a sink folder, so a stopped job resumes
 where it left off without counting or writing a line twice.  Deduplication keeps every
 ``(job_id, line_no)`` it has seen, because a repeated load may arrive at any time;
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from regkit.operators.rows import line_rules
 from regkit.sources.delivery_lines import parse_lines
@@ -30,15 +29,12 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def line_stream(
-    spark: SparkSession, source: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming DataFrame of delivery lines from the Parquet files in folder ``source``.
+def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of delivery lines from the Parquet files in the folder or glob ``source``.
 
-    ``pattern`` selects the file names to read; new matching files are picked up as they
-    appear.
+    New files are picked up as they appear.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -51,12 +47,9 @@ def deduplicated(lines: DataFrame) -> DataFrame:
 
 def _snapshot_writer(sink: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        try:
-            batch.write.mode("errorifexists").parquet(f"{sink}/epoch={epoch}")
-        except AnalysisException:
-            # The epoch was written before a stop; complete-mode output of an epoch is
-            # the same on replay, so the existing folder stands.
-            pass
+        # After a stop inside an epoch it runs again: that also commits its state, and its
+        # whole result replaces what may be half written.
+        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
     return write
 
@@ -76,9 +69,9 @@ def latest_result(spark: SparkSession, sink: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(f"{sink}/epoch={epochs[0]['e']}")
 
 
-def dedup_lines(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet") -> DataFrame:
+def dedup_lines(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Write each distinct line once to the Parquet table ``sink``; returns the sink."""
-    stream = deduplicated(line_stream(spark, source, pattern)).select("job_id", "line_no", "line", "received_at")
+    stream = deduplicated(line_stream(spark, source)).select("job_id", "line_no", "line", "received_at")
     _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(LINE_SCHEMA).parquet(sink)
 
@@ -88,15 +81,13 @@ VALIDATION_SCHEMA = T.StructType(
 )
 
 
-def line_validation(
-    spark: SparkSession, source: str, profile: DataFrame, sink: str, checkpoint: str, pattern: str = "*.parquet"
-) -> DataFrame:
+def line_validation(spark: SparkSession, source: str, profile: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Per usable delivery: distinct lines seen and lines breaking at least one rule.
 
     ``profile`` is the static ``job_id, temporality, data_type`` of usable deliveries;
     each of them gets a row, with zeros until its first line arrives.
     """
-    stream = deduplicated(line_stream(spark, source, pattern))
+    stream = deduplicated(line_stream(spark, source))
     checked = parse_lines(stream, ("job_id", "line_no")).join(profile, "job_id")
     flagged = checked.select("job_id", (F.size(line_rules(F.col("temporality"), F.col("data_type"))) > 0).cast("long").alias("bad"))
     counts = flagged.groupBy("job_id").agg(F.count("*").alias("lines"), F.sum("bad").alias("bad_lines"))
@@ -119,13 +110,13 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def arrival_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet") -> DataFrame:
+def arrival_windows(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Distinct lines per delivery and hour of arrival; late rows still count.
 
     No watermark is set, so no late row is dropped; the state holds one count per
     delivery and hour.
     """
-    stream = deduplicated(line_stream(spark, source, pattern))
+    stream = deduplicated(line_stream(spark, source))
     counts = stream.groupBy("job_id", F.window("received_at", "1 hour").alias("w")).agg(F.count("*").alias("lines"))
     out = counts.select("job_id", F.col("w.start").alias("window_start"), "lines")
     _run(out.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(sink)), checkpoint)

@@ -16,6 +16,8 @@ CATALOG_TABLES = (
     "released_metadata",
     "release_log",
     "draft_changes",
+    "published_data",
+    "data_files",
 )
 
 

@@ -28,13 +28,12 @@ def _doc(codes, sentinels=None):
     return json.dumps({"temporalityType": "STATUS", "measureVariables": [{"dataType": "STRING", "valueDomain": domain}]})
 
 
-GOLDEN = [
-    ("1", "1900-01-01", None),
-    ("2", "1910-01-01", "1919-12-31"),
-    ("3", "1910-01-01", None),
-    ("2", "1920-01-01", None),
-    ("4", "1940-01-01", None),
-    ("5", "1940-01-01", None),
+# Ferry lines of a made-up harbour: "south" pauses and returns, "east" overlaps it, "north" stays open.
+FERRIES = [
+    ("north", "1970-01-01", None),
+    ("south", "1970-01-01", "1970-01-05"),
+    ("east", "1970-01-04", "1970-01-12"),
+    ("south", "1970-01-11", "1970-01-20"),
 ]
 
 
@@ -49,15 +48,17 @@ def _periods(spark, docs):
     return periods, listed
 
 
-def test_golden_code_list(spark):
-    _, listed = _periods(spark, [(1, _doc(GOLDEN, ["99"]))])
+def test_returning_overlapping_and_open_codes(spark):
+    _, listed = _periods(spark, [(1, _doc(FERRIES, ["unknown"]))])
     rows = sorted(listed.collect(), key=lambda r: r.period_start)
     got = [(r.period_start, r.period_stop, r.all_codes[: r.n_codes], r.all_codes, r.missing_values) for r in rows]
     assert got == [
-        (-25567, -21916, ["1"], ["1", "99"], ["99"]),
-        (-21915, -18264, ["1", "2", "3"], ["1", "2", "3", "99"], ["99"]),
-        (-18263, -10959, ["1", "3", "2"], ["1", "3", "2", "99"], ["99"]),
-        (-10958, None, ["1", "3", "2", "4", "5"], ["1", "3", "2", "4", "5", "99"], ["99"]),
+        (0, 2, ["north", "south"], ["north", "south", "unknown"], ["unknown"]),
+        (3, 4, ["north", "south", "east"], ["north", "south", "east", "unknown"], ["unknown"]),
+        (5, 9, ["north", "east"], ["north", "east", "unknown"], ["unknown"]),
+        (10, 11, ["north", "east", "south"], ["north", "east", "south", "unknown"], ["unknown"]),
+        (12, 19, ["north", "south"], ["north", "south", "unknown"], ["unknown"]),
+        (20, None, ["north"], ["north", "unknown"], ["unknown"]),
     ]
 
 
