@@ -90,8 +90,8 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     rows = [
         (1, "key kX9vQ2mZ7pL4sR8tW1yB6nC3 end", "entropy:4:28"),
         (2, "see example9vQ2mZ7pL4sR8tW1yB6nC3 end", ""),
-        (3, "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", ""),
-        (4, "call 01234567890123456789012345", ""),
+        (3, "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", ""),
+        (4, "open /srv/Data7/Part1/File2/xK3/mQ9", ""),
         (5, "averyveryverylongwordwithoutanydigits", ""),
     ]
     out = secrets.add_secrets(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string"))
