@@ -9,6 +9,7 @@ to one, as they do when a question is asked again with new values.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -45,16 +46,25 @@ class _Codes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        core = EDGE.sub("", word)
+        only_letters = word.isalpha()
+        core = word if only_letters else EDGE.sub("", word)
         code = 0
         if core:
-            code = xxh64_intdigest(core.lower().encode("utf-8", "replace")) >> 5 << 4 | 1 << 62
-            code |= TITLE * (core[0].isupper() and core[1:].islower()) | ENDS * bool(SENTENCE_END.search(word))
-            code |= IS_NUMBER * bool(NUMBER.fullmatch(core)) | IS_UNIT * (core.lower() in UNITS)
+            plain = core.lower()
+            code = xxh64_intdigest(plain.encode("utf-8", "replace")) >> 5 << 4 | 1 << 62
+            code |= TITLE * (core[0].isupper() and core[1:].islower()) | IS_UNIT * (plain in UNITS)
+            if not only_letters:
+                code |= ENDS * bool(SENTENCE_END.search(word)) | IS_NUMBER * bool(NUMBER.fullmatch(core))
         self[word] = code
         return code
 
 
+@lru_cache(maxsize=1)
+def _shared_codes() -> _Codes:
+    """One table of codes per Python worker: later tasks go on with what earlier ones have met."""
+    return _Codes()
+
+
 def read_template(text: str, codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Template words as numbers, where placeholders stand, and the words behind them."""
     words = text.split()
@@ -86,7 +96,7 @@ def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = N
     """
 
     def make_worker():
-        codes = _Codes()
+        codes = _shared_codes()
         bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8)).view(bool)
 
         def work(texts):
