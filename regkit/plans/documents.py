@@ -78,8 +78,8 @@ def transformable(c: Catalog) -> DataFrame:
 def transform_metadata(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the stored document of every faultless delivery.
 
-    Documents are written as JSON lines (``store``, ``name``, ``job_id``, ``doc``) to a
-    new folder; the returned summary is read back from what was written.
+    Documents are written to a new Parquet folder (``store``, ``name``, ``job_id`` and the JSON
+    text ``doc``); the returned summary is read back from what was written.
     """
     c = Catalog(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "stored-metadata")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from regkit.plans import imports, releases, requests
+from regkit.plans import identifiers, imports, releases, requests
 from regkit.sources.tables import read_table
 
 
@@ -51,11 +52,108 @@ def test_import_writes_built_datasets_and_stages_them(spark, data_root, run_dir)
     assert added.select("id_type", "identifier").distinct().count() == added.count()
 
 
-def test_import_rerun_gives_the_same_decisions(spark, data_root):
+def test_stopped_import_runs_again_into_the_same_folder(spark, data_root, run_dir, monkeypatch):
     tables = f"{data_root}/sf0.001"
-    first = sorted(tuple(r) for r in imports.import_dataset(spark, tables).collect())
-    second = sorted(tuple(r) for r in imports.import_dataset(spark, tables).collect())
-    assert first == second
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(imports, "stored_documents", stop)
+        imports.import_dataset(spark, tables, out_dir=run_dir)
+    assert not os.path.exists(_local(run_dir))
+    again = sorted(map(str, imports.import_dataset(spark, tables, out_dir=run_dir).collect()))
+    assert sorted(os.listdir(_local(run_dir))) == ["datasets", "decisions", "draft_changes", "metadata", "pseudonyms_added"]
+    assert again == sorted(map(str, imports.import_dataset(spark, tables).collect()))
+
+
+def test_published_files_hold_no_clear_identifier(spark, data_root, run_dir):
+    tables = f"{data_root}/sf0.001"
+    report = {r.job_id: r for r in imports.write_dataset_by_temporality(spark, tables, out_dir=run_dir).collect()}
+    rows = identifiers.pseudonymize_dataset(spark, tables).collect()
+    assert os.listdir(_local(run_dir)) == ["datasets"]
+    assert {job: sum(r.job_id == job for r in rows) for job in report} == {job: r.rows for job, r in report.items()}
+    for job, r in report.items():
+        years = {x.start_year for x in rows if x.job_id == job}
+        assert (r.layout, r.years) == (("single", None) if years == {None} else ("by_start_year", len(years)))
+    for cls in os.listdir(_local(f"{run_dir}/datasets")):
+        written = spark.read.parquet(f"{run_dir}/datasets/{cls}")
+        _, unit, value = cls.split("-")
+        got = sorted(str((r.job_id, r.unit_id, r.start_epoch_days)) for r in written.collect())
+        column = "unit_pseudonym" if unit == "pseudonym" else "unit_id"
+        jobs_here = {r.job_id for r in written.select("job_id").distinct().collect()}
+        assert got == sorted(str((r.job_id, r[column], r.start_epoch_days)) for r in rows if r.job_id in jobs_here)
+        assert value != "pseudonym" or dict(written.dtypes)["value"] == "bigint"
+
+
+def test_reverted_release_can_be_released_again(spark, data_root, run_dir):
+    tables = f"{data_root}/sf0.01"
+    catalog = f"{run_dir}/tables"
+    rows = releases.revert_release(spark, tables, out_dir=f"{run_dir}/revert").collect()
+    stores = {r.store: r.reverted_version for r in rows if r.outcome == "pending"}
+    if not stores:  # give every store an interrupted release and an empty draft
+        jobs = read_table(spark, tables, "jobs").withColumn("status", F.when(F.col("operation") == "BUMP", "initiated").otherwise(F.col("status")))
+        jobs.write.parquet(f"{catalog}0/jobs.parquet")
+        read_table(spark, tables, "draft_changes").limit(0).write.parquet(f"{catalog}0/draft_changes.parquet")
+        for name in ("release_log", "released_metadata"):
+            read_table(spark, tables, name).write.parquet(f"{catalog}0/{name}.parquet")
+        rows = releases.revert_release(spark, f"{catalog}0", out_dir=f"{run_dir}/revert2").collect()
+        stores = {r.store: r.reverted_version for r in rows if r.outcome == "pending"}
+        run_dir = f"{run_dir}/revert2"
+    else:
+        run_dir = f"{run_dir}/revert"
+    assert stores
+    log = spark.read.parquet(f"{run_dir}/release_log")
+    assert log.where(" OR ".join(f"(store = '{s}' AND version = '{v}')" for s, v in stores.items())).count() == 0
+    for name in ("release_log", "draft_changes", "released_metadata"):
+        spark.read.parquet(f"{run_dir}/{name}").write.parquet(f"{catalog}/{name}.parquet")
+    entries = releases.append_release(spark, catalog, out_dir=f"{run_dir}/again").collect()
+    assert {(e.store, e.name) for e in entries if e.store in stores} >= {(r.store, r.name) for r in rows if r.outcome == "pending" and r.operation == "REMOVE"}
+    snapshot = releases.apply_release(spark, catalog, out_dir=f"{run_dir}/snapshots").collect()
+    assert all(r.doc is not None for r in snapshot)
+
+
+def test_staged_draft_feeds_the_next_job(spark, data_root, run_dir):
+    tables = f"{data_root}/sf0.001"
+    staged = requests.stage_changes(spark, tables, out_dir=run_dir).collect()
+    accepted = {r.job_id for r in requests.admit_changes(spark, tables).collect() if r.decision == "accepted"}
+    assert sum(r.source == "staged" for r in staged) == len(accepted)
+    draft = spark.read.parquet(f"{run_dir}/draft_changes")
+    before = {(r.store, r.name): r for r in read_table(spark, tables, "draft_changes").collect()}
+    for row in draft.collect():
+        old = before.get((row.store, row.name))
+        assert (row.source == "kept") == (old is not None)
+        if old:
+            assert all(row[c] == old[c] for c in ("operation", "release_status", "description", "staged_at", "doc"))
+        else:
+            assert row.staged_at is not None and row.release_status == ("PENDING_DELETE" if row.operation == "REMOVE" else "DRAFT")
+    draft.drop("source").write.parquet(f"{run_dir}/tables/draft_changes.parquet")
+    read_table(spark, tables, "release_log").write.parquet(f"{run_dir}/tables/release_log.parquet")
+    assert releases.append_release(spark, f"{run_dir}/tables", out_dir=f"{run_dir}/log") is not None
+
+
+def test_patch_import_stages_merged_documents(spark, data_root, run_dir):
+    tables = f"{data_root}/sf0.01"
+    outcome = imports.patch_metadata_import(spark, tables, out_dir=run_dir).collect()
+    targets = {r.job_id: (r.store, r.target) for r in read_table(spark, tables, "jobs").collect()}
+    staged = {targets[r.job_id] for r in outcome if r.outcome == "staged"}
+    assert all((r.reason is None) == (r.outcome == "staged") and (r.reason != "patch" or r.violations >= 0) for r in outcome)
+    before = {(r.store, r.name): r.doc for r in read_table(spark, tables, "draft_changes").collect()}
+    draft = {(r.store, r.name): r for r in spark.read.parquet(f"{run_dir}/draft_changes").collect()}
+    assert set(draft) == set(before) | staged
+    for key in staged:
+        assert (draft[key].operation, draft[key].release_status) == ("PATCH_METADATA", "DRAFT")
+        assert json.loads(draft[key].doc)["name"] == key[1]
+    assert all(draft[key].doc == doc for key, doc in before.items() if key not in staged)
+
+
+def test_interrupted_requests_are_recovered(spark, data_root, run_dir):
+    tables = f"{data_root}/sf0.01"
+    actions = {r.job_id: r for r in requests.recover_interrupted_jobs(spark, tables, out_dir=run_dir).collect()}
+    statuses = {r.job_id: r.status for r in read_table(spark, tables, "jobs").collect()}
+    recorded = {r.job_id: r.status for r in spark.read.parquet(f"{run_dir}/jobs").collect()}
+    assert recorded == {job: (actions[job].new_status or status) if job in actions else status for job, status in statuses.items()}
+    assert spark.read.parquet(f"{run_dir}/restored_draft").count() <= spark.read.parquet(f"{run_dir}/draft_changes").count()
 
 
 def test_release_writes_log_snapshot_and_rebased_draft(spark, data_root, run_dir):

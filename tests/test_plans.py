@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from regkit.plans import deliveries, documents, identifiers, patches, releases, requests
@@ -37,3 +39,32 @@ def test_line_scan_reads_only_needed_columns(spark, data_root):
     plan = deliveries.approx_distinct_units(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split("]")[0].split()[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas == ["struct<job_id:bigint,line:string>"]
+
+
+def test_large_deliveries_are_spread(spark, data_root):
+    """Without broadcasts, lines never meet by delivery alone."""
+    jobs = [deliveries.check_delivery_rows, deliveries.violation_report, deliveries.late_arrivals, identifiers.unmapped_identifiers]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in jobs:
+            plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan()
+            for exchange in _nodes(plan, "ShuffleExchangeExec"):
+                by = exchange.simpleString(500)
+                if re.search(r"hashpartitioning\(job_id#\d+L, \d+\)", by) and "ENSURE_REQUIREMENTS" in by:
+                    below = exchange.child().toString()
+                    assert "delivery_lines" not in below or "Aggregate" in below.splitlines()[0], below[:300]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _nodes(plan, name: str):
+    if plan.getClass().getSimpleName() == name:
+        yield plan
+    if plan.getClass().getSimpleName() == "WholeStageCodegenExec":
+        yield from _nodes(plan.child(), name)
+        return
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i), name)
