@@ -40,7 +40,7 @@ class QualityModel:
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         out = []
         for content in self.dictionaries:
-            known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known = zstandard.ZstdCompressionDict(content)
             known.precompute_compress(level=LEVEL)
             out.append(zstandard.ZstdCompressor(dict_data=known, write_checksum=False, write_content_size=False))
         return out
@@ -73,12 +73,13 @@ def features(text: str, compressors: list) -> np.ndarray:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Passages from as many texts as fit: an equal share of the dictionary for each."""
-    if not texts:
-        return b"\n" * 8
-    share = max(256, DICTIONARY_BYTES // len(texts))
-    data = b"\n".join(text.encode("utf-8", "replace")[:share] for text in texts)
-    return data[:DICTIONARY_BYTES].ljust(8)
+    """The passages that recur most in whole texts; too few texts for that are a dictionary themselves."""
+    data = [text.encode("utf-8", "replace") for text in texts]
+    pieces = [text[i : i + PIECE_BYTES] for text in data for i in range(0, len(text), PIECE_BYTES)]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"\n".join(pieces).ljust(8)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
