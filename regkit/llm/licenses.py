@@ -19,7 +19,6 @@ from regkit.llm.rows import map_texts
 
 # Words are runs of letters, digits and anything beyond ASCII; the rest separates them.
 _WORD_BYTES = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
-UNKNOWN = 0
 
 
 def split_words(text: str) -> list[bytes]:

@@ -125,7 +125,7 @@ def _compare(met: DataFrame, max_bits: int, masks: list[int] | None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * 3
-        crowd = None
+        crowd = None  # (block, key) of the last group that was passed on
         for batch in batches:
             block, key, prints = (
                 np.concatenate([old, batch.column(i).to_numpy().astype(np.int64)]) for i, old in enumerate(held)
@@ -134,14 +134,12 @@ def _compare(met: DataFrame, max_bits: int, masks: list[int] | None) -> DataFram
             starts = np.concatenate([[0], new])
             last = int(starts[-1]) if len(block) else 0  # this group may go on in the next batch
             yield from groups(block[:last], key[:last], prints[:last], starts, crowd)
-            if len(new):
-                crowd = None
             held = [block[last:], key[last:], prints[last:]]
-            if masks and (crowd or len(held[0]) > GROUP_LIMIT):
-                crowd = (int(held[0][-1]), int(held[1][-1]))
+            here = (int(block[-1]), int(key[-1])) if len(block) else None
+            if masks and here and (here == crowd or len(held[0]) > GROUP_LIMIT):
+                crowd = here
                 yield from split(*held)
-                held = [held[0][:0], held[1][:0], held[2][:0]]
-                # The group's next rows begin a new array; the comparison with crowd keeps them together.
+                held = [x[:0] for x in held]
         yield from groups(*held, np.zeros(1, np.int64), crowd)
 
     def groups(block, key, prints, starts, crowd):

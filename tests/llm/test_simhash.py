@@ -55,14 +55,17 @@ def test_links_connect_what_all_pairs_connect(spark, run_dir, monkeypatch):
     numbers = {i: v for i, v in enumerate(dict.fromkeys(v - (1 << 64) * (v >> 63) for v in values))}
     prints = spark.createDataFrame([(v,) for v in numbers.values()], "fingerprint bigint")
     want = groups_of_pairs(numbers, 3)
-    for limit in (4096, 5):  # the second makes most groups too large for memory
+    for limit, batch in ((4096, 10_000), (5, 10_000), (5, 3)):  # small limits make most groups too large for memory
         monkeypatch.setattr(simhash, "GROUP_LIMIT", limit)
-        links = simhash.link_fingerprints(prints, 3, f"{run_dir}/links-{limit}")
-        assert all(((r.a ^ r.b) & (1 << 64) - 1) for r in links.collect())
-        roots = {r.node: r.root for r in connected_components(links, f"{run_dir}/roots-{limit}").collect()}
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+        links = simhash.link_fingerprints(prints, 3, f"{run_dir}/links-{limit}-{batch}")
+        passed_on = spark.read.parquet(f"{run_dir}/links-{limit}-{batch}/first").where(f"block <> {simhash.LINK}")
+        assert passed_on.isEmpty() == (limit > 5)
+        roots = {r.node: r.root for r in connected_components(links, f"{run_dir}/roots-{limit}-{batch}").collect()}
         got = {i: roots.get(v, v) for i, v in numbers.items()}
         assert len(set(got.values())) == len(set(want.values()))
         assert len({(got[i], want[i]) for i in numbers}) == len(set(want.values()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_components_of_long_chains_and_stars(spark, run_dir):
