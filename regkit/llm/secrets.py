@@ -39,8 +39,8 @@ FORMS = (
 ENTROPY = "entropy"
 
 WINDOW = 20
-# Whole strings of at least a window's length that hold a digit near their start.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{{0,30}}[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# Whole strings of at least a window's length that hold a digit.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes with the least entropy, in bits a character, that a window must reach.
 CLASSES = ((r"^[0-9-]+$", 9.0), (r"^[0-9A-Fa-f-]+$", 3.2), (r"^.+$", 3.85))
 # Strings that look random but are known to be harmless: placeholders, counting rows, paths.

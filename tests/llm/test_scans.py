@@ -93,6 +93,7 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
         (3, "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1", ""),
         (4, "open /srv/Data7/Part1/File2/xK3/mQ9", ""),
         (5, "averyveryverylongwordwithoutanydigits", ""),
+        (6, "AZURE_STORAGE_ACCOUNT_CONNECTION_KEY=kX9vQ2mZ7pL4sR8tW1yB6nC3", "entropy:0:61"),
     ]
     out = secrets.add_secrets(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string"))
     assert {r[0]: r[1] for r in out.select("doc_id", secrets.span_text(F.col("spans"))).collect()} == {r[0]: r[2] for r in rows}
