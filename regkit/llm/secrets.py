@@ -43,8 +43,17 @@ WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes with the least entropy, in bits a character, that a window must reach.
 CLASSES = ((r"^[0-9-]+$", 9.0), (r"^[0-9A-Fa-f-]+$", 3.2), (r"^.+$", 3.85))
-# Strings that look random but are known to be harmless: placeholders, counting rows, paths.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|0123456789|12345678|abcdef|qwerty|/.*/.*/"
+# Parts that are known to be harmless; what stands around them is tested without them.
+_PLACEHOLDER = (
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*?"
+    r"(?i:example|sample|dummy|placeholder|changeme|xxxx|0123456789|12345678|abcdef|qwerty)[A-Za-z0-9]*+"
+)
+# Words, in camel case too, and numbers: unlike the text between two slashes of a random string.
+_WORD = r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]{0,4}+|[0-9]++|[A-Za-z])(?![A-Za-z0-9])"
+_NAME = rf"(?:{_WORD}[_=+-]*+)++"
+ALLOWED = rf"{_PLACEHOLDER}|(?<=/){_NAME}(?![^/])|^{_NAME}(?=/)"
+# Long strings are tested in pieces that overlap by all but one character of a window.
+PIECE = rf"(?=(.{{1,{5 * WINDOW}}})).{{1,{4 * WINDOW + 1}}}"
 
 
 def find_matches(text: Column, pattern: str, kind: int, group: int = 0, min_chars: int = 0) -> Column:
@@ -96,25 +105,29 @@ def add_secrets(df: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -
     """Add ``form_spans`` and ``spans``: secrets of a known form, and those with the random strings.
 
     Both are arrays of (start, kind, end, value) by start, then kind; kinds count through FORMS,
-    the random strings come last.  A random string that overlaps a secret of known form, or
-    matches ``allowed``, is left out.  A null text counts as empty.  Columns of these names are
+    the random strings come last.  A random string that overlaps a secret of known form is left
+    out, and so is one that is random only in parts that match ``allowed``.  A null text counts as empty.  Columns of these names are
     replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     forms = F.concat(*[find_matches(text, f.pattern, i, f.group, f.min_chars) for i, f in enumerate(FORMS)])
 
-    def is_random(span: Column) -> Column:
+    def is_random(part: Column) -> Column:
         least = F.lit(None).cast("double")
         for pattern, bits in reversed(CLASSES):
-            least = F.when(span["value"].rlike(pattern), bits).otherwise(least)
-        return ~span["value"].rlike(allowed) & (window_entropy(span["value"]) >= least)
+            least = F.when(part.rlike(pattern), bits).otherwise(least)
+        pieces = F.regexp_extract_all(part, F.lit(PIECE), F.lit(1))
+        return (F.length(part) >= WINDOW) & F.exists(pieces, lambda piece: window_entropy(piece) >= least)
+
+    def holds_random(span: Column) -> Column:
+        return F.exists(F.split(span["value"], allowed, -1), is_random)
 
     def is_new(span: Column) -> Column:
         return ~F.exists("form_spans", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
 
     candidates = find_matches(text, CANDIDATE, len(FORMS))
     found = df.withColumn("form_spans", F.array_sort(forms))
-    random = F.filter(F.filter(candidates, is_new), is_random)
+    random = F.filter(F.filter(candidates, is_new), holds_random)
     return found.withColumn("spans", F.array_sort(F.concat("form_spans", random)))
 
 

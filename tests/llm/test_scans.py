@@ -99,6 +99,18 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert {r[0]: r[1] for r in out.select("doc_id", secrets.span_text(F.col("spans"))).collect()} == {r[0]: r[2] for r in rows}
 
 
+def test_slashes_and_harmless_parts_excuse_no_random_string(spark):
+    """Keys as base64 gives them, made up for the test, also in addresses and beside placeholders."""
+    rng = random.Random(14)
+    digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choice(digits) for _ in range(size)) for size in (40, 86, 172, 344, 20_000) for _ in range(40 if size < 999 else 2)]
+    keys += ["https://hooks.test/services/T0AB1CD2E/B0FG3HI4J/kX9vQ2mZ7pL4sR8tW1yB6nC3", "sample_key=kX9vQ2mZ7pL4sR8tW1yB6nC3"]
+    harmless = ["/usr/lib/python3/dist-packages/SomeThing2/core-utils", "/2024/05/10-ways-to-sleep-better-in-a-tent/", "/ab1" * 9, "/data/" + "ab-" * 40_000 + "7"]
+    df = spark.createDataFrame(list(enumerate(keys + harmless)), "doc_id bigint, text string")
+    found = {r.doc_id for r in secrets.add_secrets(df).where(F.size("spans") > 0).collect()}
+    assert found == set(range(len(keys)))
+
+
 def test_window_entropy_equals_a_direct_count(spark):
     from collections import Counter
     from math import log2
