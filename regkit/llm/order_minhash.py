@@ -1,9 +1,11 @@
 """Order MinHash fingerprints: signatures of a text that follow its edit distance.
 
-Runs of ``k`` words are numbered by occurrence, so that a repeated run counts each time.  The
-runs with the smallest hashes are selected and put back into text order, and each tuple of
-neighbours becomes one number of the signature.  Plain MinHash would not see that parts of a text
-have changed places; this does.
+A text is cut into units of up to four characters, afresh at every word.  In long stretches
+without white space, as in Chinese or encoded text, a unit begins at every character, so that an
+insertion changes only the units around it.  Runs of ``k`` units are numbered by occurrence, so
+that a repeated run counts each time.  The runs with the smallest hashes are selected and put back
+into text order, and each tuple of neighbours becomes one number of the signature.  Plain MinHash
+would not see that parts of a text have changed places; this does.
 
 Everything is a column expression.  A run is kept as one integer of hash and place, so that whole
 arrays sort as plain numbers.
@@ -14,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = r"\S+"
-RUN_WORDS = 1
+# The unit is the group; the rest says where the next one begins.
+UNITS = r"(?=(\S{1,4}))(?:\S(?=\S{23})|\S{1,4})"
+RUN_UNITS = 2
 SELECTED = 64
 PLACE_BITS = 26  # of 63; the rest is hash
 
@@ -24,20 +27,20 @@ _HASH_MASK = (1 << 63) - 1 - _PLACE_MASK
 
 
 def add_signature(
-    df: DataFrame, text_col: str = "text", out_col: str = "signature", run_words: int = RUN_WORDS, selected: int = SELECTED
+    df: DataFrame, text_col: str = "text", out_col: str = "signature", run_units: int = RUN_UNITS, selected: int = SELECTED
 ) -> DataFrame:
     """Add ``out_col``, an array of integers in text order, to every row; a column of that name is replaced.
 
     Equal texts have equal signatures.  A null text counts as empty; texts without anything but
-    white space have an empty signature, and texts shorter than ``run_words`` words one number.
+    white space have an empty signature, and texts shorter than ``run_units`` units one number.
     """
-    words, runs, firsts, ranked, low, least = (f"__{out_col}_{step}" for step in ("words", "runs", "firsts", "ranked", "low", "least"))
+    units, runs, firsts, ranked, low, least = (f"__{out_col}_{step}" for step in ("units", "runs", "firsts", "ranked", "low", "least"))
 
     def packed(value: Column, place: Column) -> Column:
         return value.bitwiseAND(F.lit(_HASH_MASK)).bitwiseOR(place.cast("bigint"))
 
     def run_hash(place: Column) -> Column:
-        return packed(F.xxhash64(*[F.get(words, place + i) for i in range(run_words)]), place)
+        return packed(F.xxhash64(*[F.get(units, place + i) for i in range(run_units)]), place)
 
     def is_first(run: Column, at: Column) -> Column:
         """In hash order equal runs stand together, by their place in the text."""
@@ -64,10 +67,10 @@ def add_signature(
         smallest, lambda r: F.shiftleft(r.bitwiseAND(F.lit(_PLACE_MASK)), 63 - PLACE_BITS).bitwiseOR(F.shiftright(r, PLACE_BITS))
     )
     none = F.array().cast("array<int>")
-    places = F.sequence(F.lit(0), F.greatest(F.size(words) - run_words, F.lit(0)))
+    places = F.sequence(F.lit(0), F.greatest(F.size(units) - run_units, F.lit(0)))
     numbers = F.sequence(F.lit(0), F.size(runs) - 1)
     return (
-        df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(WORDS), F.lit(0)))
+        df.withColumn(units, F.regexp_extract_all(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(UNITS), F.lit(1)))
         .withColumn(runs, F.sort_array(F.transform(places, run_hash)))
         .withColumn(firsts, F.filter(numbers, lambda at: is_first(F.get(runs, at), at)))
         .withColumn(ranked, F.flatten(F.transform(firsts, ranks)))
@@ -75,11 +78,11 @@ def add_signature(
         .withColumn(least, F.sort_array(by_place))
         .withColumn(
             out_col,
-            F.when(F.size(words) == 0, none).otherwise(
+            F.when(F.size(units) == 0, none).otherwise(
                 F.transform(F.sequence(F.lit(0), F.greatest(F.size(least) - 2, F.lit(0))), neighbours)
             ),
         )
-        .drop(words, runs, firsts, ranked, low, least)
+        .drop(units, runs, firsts, ranked, low, least)
     )
 
 

@@ -35,6 +35,16 @@ def test_order_and_repeats_count(spark):
     assert near[0] < 0.1 and near[1] > 0.4 and near[2:] == [1, 1, 0]
 
 
+def test_small_edits_leave_most_of_a_text(spark):
+    """A typo in every second word, and an insertion into text without spaces; both texts are made up."""
+    rng = random.Random(15)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(300)]
+    typos = [word[:-1] + "z" if i % 2 else word for i, word in enumerate(words)]
+    unspaced = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(2000))
+    near = _near(spark, [(" ".join(words), " ".join(typos)), (unspaced, unspaced[:500] + "新" + unspaced[500:])])
+    assert near[0] > 0.2 and near[1] > 0.8
+
+
 def test_odd_rows_are_signed(spark):
     out = add_signature(odd_documents(spark), out_col="score").collect()
     assert {len(r.score) == 0 for r in out if not (r.text or "").strip()} == {True}
