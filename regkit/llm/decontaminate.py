@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, everything else
 into plain lower-case words.  Documents and questions meet in a hash join on windows of template
-words.  Where a question lies in a document, the values in its placeholders must correspond one
-to one, as they do when a question is asked again with new values.
+words.  Where a question lies in a document, a changed value counts if most places of the old
+value have it, as they do when a question is asked again with new values.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def hash_windows(template: np.ndarray, size: int) -> np.ndarray:
 
 
 def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = None) -> DataFrame:
-    """One row per template window: ``id``, ``n_words`` of the text, ``at``, ``hash``, and the ``values`` in its placeholders.
+    """One row per template window: ``id``, ``n_words`` of the text, ``at``, ``hash``, and the places (``slots``) and ``values`` of its placeholders.
 
     ``wanted`` holds a bit per slot; windows of other slots are left out.
     """
@@ -108,12 +108,12 @@ def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = N
                 for at, value in zip(starts.tolist(), hashes[starts].tolist(), strict=True):
                     inside = np.flatnonzero(is_slot[at : at + WINDOW_WORDS]) + at
                     values = [EDGE.sub("", words[i]).lower() for i in inside.tolist()]
-                    windows.append({"at": at, "hash": value, "values": values})
+                    windows.append({"at": at, "hash": value, "slots": inside.tolist(), "values": values})
                 yield len(template), windows
 
         return work
 
-    schema = "n_words int, windows array<struct<at:int,hash:bigint,values:array<string>>>"
+    schema = "n_words int, windows array<struct<at:int,hash:bigint,slots:array<int>,values:array<string>>>"
     read = map_texts(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), make_worker, schema, keep=["id"])
     return read.select("id", "n_words", F.explode("windows").alias("w")).select("id", "n_words", "w.*")
 
@@ -124,33 +124,33 @@ def find_benchmark_items(
     """Pairs of a document and a benchmark item that it holds: ``id_col``, ``item_col``, ``covered``, ``new_values``.
 
     ``covered`` is the share of the item's words, at least ``min_cover``, that lie in common
-    windows with consistent placeholders.  ``new_values`` tells whether any placeholder has
-    another value than in the item.  Null and empty texts hold nothing, and items of fewer than
+    windows, without placeholders whose new value is not that of most places of the old one.
+    ``new_values`` tells whether any placeholder has another value than in the item.  Null and empty texts hold nothing, and items of fewer than
     WINDOW_WORDS words are too short to tell a copy from chance.
     """
     asked = _windows(items.dropDuplicates([item_col, text_col]), item_col, text_col).select(
-        F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("values").alias("old")
+        F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", "slots", F.col("values").alias("old")
     )
     # At most SLOTS numbers come to the driver, however many items there are.
     slots = asked.select(F.col("hash").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     wanted = np.zeros(SLOTS, bool)
     wanted[slots.to_numpy(np.int64)] = True
-    met = _windows(documents, id_col, text_col, np.packbits(wanted).tobytes()).join(asked, "hash")
+    met = _windows(documents, id_col, text_col, np.packbits(wanted).tobytes()).drop("slots").join(asked, "hash")
 
     # One place of an item in a document has one distance between the two counts of words.
-    pairs = F.arrays_zip("old", F.col("values").alias("new"))
+    pairs = F.arrays_zip("slots", "old", F.col("values").alias("new"))
     places = met.groupBy("id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("distance")).agg(
         F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
 
-    def n_values(field: str) -> Column:
-        return F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[field])))
+    def is_stray(pair: Column) -> Column:
+        same = F.filter("pairs", lambda other: other["old"] == pair["old"])
+        return (pair["old"] != pair["new"]) & (2 * F.size(F.filter(same, lambda other: other["new"] == pair["new"])) <= F.size(same))
 
-    consistent = places.where((n_values("old") == F.size("pairs")) & (n_values("new") == F.size("pairs")))
-    words = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
-    covered = consistent.select(
-        "id", "item", "item_words", F.exists("pairs", lambda pair: pair["old"] != pair["new"]).alias("changed"), F.explode(words).alias("word")
-    )
+    words = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + WINDOW_WORDS - 1))))
+    stray = F.transform(F.filter("pairs", is_stray), lambda pair: pair["slots"])
+    changed = F.exists("pairs", lambda pair: pair["old"] != pair["new"])
+    covered = places.select("id", "item", "item_words", changed.alias("changed"), F.explode(F.array_except(words, stray)).alias("word"))
     found = covered.groupBy("id", "item", "item_words").agg(F.count_distinct("word").alias("common"), F.bool_or("changed").alias("new_values"))
     share = F.col("common") / F.col("item_words")
     return found.where(share >= min_cover).select(F.col("id").alias(id_col), F.col("item").alias(item_col), share.alias("covered"), "new_values")
