@@ -105,7 +105,7 @@ def reveal(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
 
 def find_spans(text: str) -> list[Span]:
-    """All identifiers in a text: the open ones, and disguised ones that overlap none of their kind."""
+    """All identifiers in a text: the open ones, and disguised ones that no open one of their kind covers."""
     found = list(plain_spans(text))
     if DISGUISE.search(text):
         clear, places, starts, ends = reveal(text)
@@ -121,7 +121,7 @@ def find_spans(text: str) -> list[Span]:
         taken = {kind: [span for span in found if span[1] == kind] for kind in range(len(KINDS))}
         for start, kind, end in plain_spans(clear):
             first, last = source(start)[0], source(end - 1)[1]
-            if all(last <= a or b <= first for a, _, b in taken[kind]):
+            if not any(a <= first and last <= b for a, _, b in taken[kind]):
                 found.append((first, kind, last))
     return sorted(found)
 

@@ -52,6 +52,14 @@ def test_disguised_identifiers_are_mapped_back(text, kind, found):
     assert (kind, found) in spans
 
 
+@pytest.mark.parametrize("address", ["jоhn.doe@example.com", "john[dot]doe@example.com", "john.doe@example.cоm", "john.doe@mail.exаmple.com"])
+def test_partly_disguised_addresses_are_found_whole(address):
+    text = f"Hi {address}, hello"
+    assert (3, 0, 3 + len(address)) in personal_data.find_spans(text)
+    assert set(personal_data.plain_spans(text)) <= set(personal_data.find_spans(text))
+    assert personal_data.redact(text) == "Hi [EMAIL], hello"
+
+
 def test_clean_texts_hold_no_identifier():
     for text in ("Meet me at noon. The dot on the i is one of two.", "почта и дом", "version 1.2.3 of 2024-01-01", "5 at 7"):
         assert personal_data.find_spans(text) == []
