@@ -20,7 +20,14 @@ NOTICES = {
         list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
         copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
+    "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
     "cc-by-nc": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
+    "cc-by-nc-nd": """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International
+        License.""",
+    "cc-by-nc-sa": """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International
+        License.""",
+    "cc-by-nd": """This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.""",
+    "cc-by-sa": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.""",
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
         any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
@@ -37,3 +44,9 @@ NOTICES = {
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
+
+# Other wordings of notices above, with the same label.
+OLDER_NOTICES = {
+    "cc-by-nc-nd": """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.""",
+    "cc-by-nd": """This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.""",
+}

@@ -9,12 +9,12 @@ counts by the share of the template that it keeps.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from regkit.llm.license_texts import NOTICES, PHRASES
+from regkit.llm.license_texts import NOTICES, OLDER_NOTICES, PHRASES
 from regkit.llm.rows import map_texts
 
 # Words are runs of letters, digits and anything beyond ASCII; the rest separates them.
@@ -35,16 +35,26 @@ class _State:
 
 
 class LicenseScanner:
-    """Finds phrases and notices; ``min_run`` words make a run long, ``min_cover`` of a notice names it."""
+    """Finds phrases and notices; ``min_run`` words make a run long, ``min_cover`` of a notice names it.
+
+    ``notices`` are pairs of a label and a text.  Words that several notices share count for the
+    one that covers most of the text there.
+    """
 
     def __init__(
-        self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, min_run: int = 5, min_cover: float = 0.5, max_gap: int = 25
+        self,
+        phrases: dict[str, str] = PHRASES,
+        notices: Iterable[tuple[str, str]] = (*NOTICES.items(), *OLDER_NOTICES.items()),
+        min_run: int = 5,
+        min_cover: float = 0.5,
+        max_gap: int = 25,
     ):
+        notices = list(notices)
         self.min_run, self.min_cover, self.max_gap = min_run, min_cover, max_gap
         self.phrases = [split_words(phrase) for phrase in phrases]
         self.phrase_labels = list(phrases.values())
-        self.notices = [split_words(notice) for notice in notices.values()]
-        self.notice_labels = list(notices)
+        self.notices = [split_words(notice) for _, notice in notices]
+        self.notice_labels = [label for label, _ in notices]
         words = sorted({word for template in [*self.phrases, *self.notices] for word in template})
         self.numbers = {word: i for i, word in enumerate(words, start=1)}
         self.known = {word: 1 for word in words}
@@ -136,29 +146,41 @@ class LicenseScanner:
             previous = match
         if previous and previous[1] >= self.min_run:
             runs.append(previous)
-        cover = self._cover(runs)
-        labels = {self.notice_labels[i] for i, share in cover.items() if share >= self.min_cover}
+        chains = self._chains(runs)
         return {
             "n_words": len(words),
             "places": sorted(places),
             "phrase_labels": sorted({self.phrase_labels[i] for _, i in places}),
-            "notice_labels": sorted(labels),
-            "score": 1.0 if places else max(cover.values(), default=0.0),
+            "notice_labels": self._name(chains),
+            "score": 1.0 if places else max((share for _, share, _, _ in chains), default=0.0),
         }
 
-    def _cover(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each notice that one chain of runs covers."""
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}  # notice: end in the text, end in the notice, words covered
+    def _chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, float, int, list[range]]]:
+        """Runs that follow each other in text and notice: words covered, their share of the notice, the notice, and places."""
+        done: list[tuple[int, int, list[range]]] = []
+        chains: dict[int, tuple[int, int, int, list[range]]] = {}  # notice: end in the text, end in the notice, words covered, places
         for end, length, state in runs:
             for notice, to in self.states[state].ends.items():
-                text_end, notice_end, covered = chains.get(notice, (-1, -1, 0))
+                text_end, notice_end, covered, places = chains.get(notice, (-1, -1, 0, []))
                 if covered and (end - length - text_end > self.max_gap or to <= notice_end):
-                    notice_end, covered = -1, 0
-                covered += min(length, to - notice_end)
-                chains[notice] = (end, to, covered)
-                best[notice] = max(best.get(notice, 0.0), covered / len(self.notices[notice]))
-        return best
+                    done.append((covered, notice, places))
+                    notice_end, covered, places = -1, 0, []
+                new = min(length, to - notice_end)
+                chains[notice] = (end, to, covered + new, [*places, range(end - new + 1, end + 1)])
+        done += [(covered, notice, places) for notice, (_, _, covered, places) in chains.items()]
+        return [(covered, covered / len(self.notices[notice]), notice, places) for covered, notice, places in done]
+
+    def _name(self, chains: list[tuple[int, float, int, list[range]]]) -> list[str]:
+        """Labels of the chains that cover enough of their notice without the words of better ones."""
+        labels, taken = set(), set()
+        for covered, share, notice, places in sorted(chains, key=lambda chain: chain[:2], reverse=True):
+            if share < self.min_cover:
+                continue
+            words = {at for place in places for at in place}
+            if covered - len(words & taken) >= self.min_cover * len(self.notices[notice]):
+                labels.add(self.notice_labels[notice])
+                taken |= words
+        return sorted(labels)
 
 
 def add_licenses(df: DataFrame, scanner: LicenseScanner | None = None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -161,6 +161,26 @@ def test_edited_notices_are_named():
     assert plain["notice_labels"] == [] and plain["score"] < 0.5
 
 
+@pytest.mark.parametrize(
+    ("terms", "label"),
+    [
+        ("Attribution 4.0 International", "cc-by"),
+        ("Attribution-ShareAlike 4.0 International", "cc-by-sa"),
+        ("Attribution-NonCommercial 4.0 International", "cc-by-nc"),
+        ("Attribution-NonCommercial-NoDerivatives 4.0 International", "cc-by-nc-nd"),
+        ("Attribution 3.0 Unported", "cc-by"),
+        ("Attribution-NoDerivs 3.0 Unported", "cc-by-nd"),
+        ("Attribution-NonCommercial-ShareAlike 3.0 Unported", "cc-by-nc-sa"),
+        ("Attribution-NonCommercial-NoDerivs 2.5 Generic", "cc-by-nc-nd"),
+    ],
+)
+def test_a_notice_has_only_its_own_label(terms, label):
+    notice = f"This work is licensed under a Creative Commons {terms} License."
+    assert licenses.LicenseScanner().scan(notice)["notice_labels"] == [label]
+    both = f"{notice} {'other words ' * 20} {licenses.NOTICES['mit']}"
+    assert licenses.LicenseScanner().scan(both)["notice_labels"] == sorted([label, "mit"])
+
+
 def test_licenses_of_odd_rows(spark):
     out = licenses.add_licenses(odd_documents(spark)).collect()
     assert len(out) == len(ODD_ROWS) and {tuple(r.labels) for r in out} == {()}
