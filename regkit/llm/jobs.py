@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regkit.llm import bpe, decontaminate, language, licenses, personal_data, quality, secrets, sharding, simhash
+from regkit.llm import bpe, decontaminate, language, licenses, personal_data, quality, secrets, sharding, simhash, url_filter
 from regkit.sources.tables import read_table
 
 
@@ -113,3 +113,14 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold an item of the ``benchmark`` table, with the item and how much of it."""
     return decontaminate.find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+# What a page filter is told by hand: a national section is wanted, a whole domain is not, and so on.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block or allow the address of every row of ``pages``, by hand-made rules first."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.learn_url_filter(spark), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")

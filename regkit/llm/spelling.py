@@ -9,6 +9,7 @@ Every pair that meets in a list is then verified.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from regkit.llm.grams import character_runs
 from regkit.session import materialize, new_run_dir
 
 SHORTEST, LONGEST = 3, 5
@@ -110,15 +112,11 @@ def near_words(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
 
 def frequent_grams(counts: DataFrame) -> dict[str, int]:
     """The gram dictionary: grams of three and four characters at many places, with their numbers of words."""
-    text = F.concat("word", F.lit(_END))
     lengths = range(SHORTEST, LONGEST)
-    grams = F.concat(*[
-        F.when(F.length(text) >= size, F.transform(F.sequence(F.lit(1), F.length(text) - size + 1), lambda i, size=size: F.substr(text, i, F.lit(size))))
-        .otherwise(F.array().cast("array<string>"))
-        for size in lengths
-    ])
+    characters = F.regexp_extract_all(F.concat("word", F.lit(_END)), F.lit("(?s)."), F.lit(0))
+    grams = F.concat(*[character_runs(F.col("characters"), size) for size in lengths])
     places = counts.select(F.sum(F.length("word") * len(lengths))).first()[0] or 0
-    counted = counts.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    counted = counts.select(characters.alias("characters")).select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     return dict(counted.where(F.col("n") > max(1, int(places * FREQUENT_PART))).collect())
 
 
@@ -143,8 +141,8 @@ def list_keys(word: str, frequent: dict[str, int]) -> list[int]:
     all the text on its other side and the far end of the word: these split the lists of frequent grams.
     """
     grams, size = decompose(word, frequent), len(word)
-    inner = range(ENDS, max(ENDS + 1, size - ENDS))
-    affected = max(sum(start <= i < stop for _, _, start, stop in grams) for i in inner)
+    holders = Counter(i for _, _, start, stop in grams for i in range(start, stop))
+    affected = max(holders[i] for i in range(ENDS, max(ENDS + 1, size - ENDS)))
     keys = {("end", word[: size - ENDS]), ("end", word[: size - ENDS + 1]), ("start", word[ENDS:]), ("start", word[ENDS - 1 :])}
     for _, _, start, stop in sorted(grams)[: affected + 1]:
         if stop <= size - ENDS:
