@@ -42,3 +42,9 @@ def epoch_days(text: Column) -> Column:
 def strict_epoch_days(text: Column) -> Column:
     """Days since 1970-01-01 when the whole text is a real date, else null."""
     return F.unix_date(real_date(text))
+
+
+def utc_month(moment: Column) -> Column:
+    """Calendar month ``YYYY-MM`` of a timestamp in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+    return F.date_format(day, "yyyy-MM")

@@ -319,20 +319,23 @@ def first_winner(df: DataFrame, admissible: Column) -> DataFrame:
     )
 
 
-def admit_changes(requests: DataFrame, status: DataFrame, draft: DataFrame, patch_faults: DataFrame) -> DataFrame:
+def admit_changes(requests: DataFrame, status: DataFrame, draft: DataFrame, delivered: DataFrame, merged: DataFrame) -> DataFrame:
     """Decide accepted, noop or rejected for import, patch and removal requests.
 
-    ``requests`` are distinct jobs; ``status`` is :func:`latest_status`; ``patch_faults``
-    lists ``job_id`` of patches with a violation or a document fault.  Only the first
-    admissible request per dataset can be accepted, since acceptance stages it.
+    ``requests`` are distinct jobs; ``status`` is :func:`latest_status`; ``delivered`` lists the
+    ``job_id`` of requests with a delivery, ``merged`` that of patches with a merged document.
+    An import or patch without its delivery or document has nothing to stage and is rejected.
+    Only the first admissible request per dataset can be accepted, since acceptance stages it.
     """
-    faults = patch_faults.select("job_id").distinct().withColumn("faulty", F.lit(True))
-    base = _with_status(requests, status, draft).join(faults, "job_id", "left")
+    base = _with_status(requests, status, draft)
+    for jobs, flag in ((delivered, "is_delivered"), (merged, "is_merged")):
+        base = base.join(jobs.select("job_id").distinct().withColumn(flag, F.lit(True)), "job_id", "left")
     s0, op = F.col("status0"), F.col("operation")
+    is_delivered = F.col("is_delivered").isNotNull()
     admissible = (
-        ((op == "ADD") & (s0.isNull() | (s0 == "DELETED")))
-        | ((op == "CHANGE") & (s0 == "RELEASED"))
-        | ((op == "PATCH_METADATA") & (s0 == "RELEASED") & F.col("faulty").isNull())
+        ((op == "ADD") & (s0.isNull() | (s0 == "DELETED")) & is_delivered)
+        | ((op == "CHANGE") & (s0 == "RELEASED") & is_delivered)
+        | ((op == "PATCH_METADATA") & (s0 == "RELEASED") & is_delivered & F.col("is_merged").isNotNull())
         | ((op == "REMOVE") & (s0 == "RELEASED") & F.col("description").isNotNull())
     )
     marked = first_winner(base, F.coalesce(admissible, F.lit(False)))

@@ -28,9 +28,21 @@ def join_deliveries(rows: DataFrame, facts: DataFrame, spread_by: Column, how: s
     ``spread_by`` differs between the rows of a delivery.  Its hash is part of the join key,
     and each row of ``facts`` is repeated for every value of it.
     """
-    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
-    repeated = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return spread.join(repeated, ["job_id", "_part"], how).drop("_part")
+    return join_spread(rows, facts, ["job_id"], spread_by, how)
+
+
+def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Column, how: str = "inner") -> DataFrame:
+    """:func:`join_deliveries` for small ``facts`` under any ``keys``."""
+    return spread_rows(rows, spread_by).join(repeat_facts(facts), [*keys, "_part"], how).drop("_part")
+
+
+def spread_rows(rows: DataFrame, spread_by: Column) -> DataFrame:
+    """Number the rows in ``_part``, to join them with :func:`repeat_facts` by that too."""
+    return rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
+
+
+def repeat_facts(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
 
 def parsed_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -127,11 +127,14 @@ def _sorted_entries(code_list: Column) -> Column:
 
 
 def patched_code_list(rel_list: Column, inc_list: Column) -> Column:
-    """Released codes in code order, each with the category of the incoming entry at that place."""
+    """The released list in code order, each place taken by the incoming entry in code order.
+
+    Both lists hold the same set of codes, but codes that repeat may do so in other numbers.
+    """
     return F.zip_with(
         _sorted_entries(rel_list),
         _sorted_entries(inc_list),
-        lambda r, c: F.struct(c["category"].alias("category"), r["code"].alias("code")),
+        lambda r, c: F.struct(c["category"].alias("category"), c["code"].alias("code")),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regkit.functions.dates import strict_epoch_days
 from regkit.functions.text import localized_text
+from regkit.operators.deliveries import repeat_facts, spread_rows
 
 
 def code_lists(parsed: DataFrame) -> DataFrame:
@@ -146,25 +147,29 @@ def codes_in_force(observations: DataFrame, codes: DataFrame, sentinels: DataFra
     """Observations whose value is neither a code in force on their day nor a sentinel.
 
     The day is the start, or the stop for FIXED data.  Both checks are equi-joins on
-    ``(job_id, value)`` with a residual date test, so no observation meets unrelated codes.
+    ``(job_id, value)`` with a residual date test, so no observation meets unrelated codes;
+    a frequent code of a large delivery is spread over several join keys.
     """
     day = F.when(F.col("temporality") == "FIXED", F.col("stop_epoch_days")).otherwise(F.col("start_epoch_days"))
-    obs = observations.join(codes.select("job_id").distinct(), "job_id").select(
-        "job_id", "line_no", "value", day.cast("int").alias("day")
+    spread = spread_rows(observations, F.col("line_no"))
+    obs = spread.join(repeat_facts(codes.select("job_id").distinct()), ["job_id", "_part"]).select(
+        "job_id", "_part", "line_no", "value", day.cast("int").alias("day")
     )
-    valid = codes.select(
+    valid = repeat_facts(codes).select(
+        "_part",
         "job_id", F.col("code").alias("value"), F.col("valid_from").alias("f"), F.col("valid_until").alias("u")
     )
     in_force = obs.join(
         valid,
         (obs["job_id"] == valid["job_id"])
+        & (obs["_part"] == valid["_part"])
         & (obs["value"] == valid["value"])
         & (valid["f"] <= obs["day"])
         & (valid["u"].isNull() | (obs["day"] <= valid["u"])),
         "left_anti",
     )
     sentinel_codes = sentinels.select("job_id", F.explode("sentinels").alias("value")).distinct()
-    return in_force.join(sentinel_codes, ["job_id", "value"], "left_anti").select("job_id", "line_no", "value")
+    return in_force.join(repeat_facts(sentinel_codes), ["job_id", "_part", "value"], "left_anti").select("job_id", "line_no", "value")
 
 
 OPEN_END = 2**31 - 1

@@ -205,27 +205,37 @@ def resolved_map(summary: DataFrame, keyed: DataFrame) -> DataFrame:
     return known.unionByName(new)
 
 
-def pseudonymize_columns(rows: DataFrame, plan: DataFrame, mapping: DataFrame) -> DataFrame:
+def pseudonymize_columns(rows: DataFrame, plan: DataFrame, mapping: DataFrame, how: str = "left") -> DataFrame:
     """Add ``unit_pseudonym`` and ``value_pseudonym`` to ``rows`` by exact-text lookup.
 
     ``mapping`` holds ``id_type, identifier, pseudonym`` with one row per identifier.
-    Row count is unchanged: both lookups are left joins on a unique key.
+    Row count is unchanged: both lookups are left joins on a unique key.  With ``how="inner"``
+    rows of deliveries that ``plan`` lacks are left out.
     """
     domains = plan.select("job_id", "id_type", "measure_id_type")
-    with_domains = join_deliveries(rows, domains, F.col("unit_id"), "left")
+    with_domains = join_deliveries(rows, domains, F.col("unit_id"), how)
     with_unit = _look_up(with_domains, mapping, "id_type", "unit_id", "unit_pseudonym")
     return _look_up(with_unit, mapping, "measure_id_type", "value", "value_pseudonym")
 
 
 def _look_up(rows: DataFrame, mapping: DataFrame, type_col: str, id_col: str, out_col: str) -> DataFrame:
-    """Add the pseudonym of a column; rows where it has no identifier domain don't enter the join.
+    """Add the pseudonym of a column; it is null where the column has no identifier domain.
 
-    Such columns hold few frequent values, which would all meet in one task.
+    Such columns hold few frequent values, which would all meet in one task.  So their rows look for
+    a checksum of the whole row instead, in no domain, and are spread evenly without a match.
     """
-    known = mapping.select(F.col("id_type").alias("_type"), F.col("identifier").alias("_id"), F.col("pseudonym").alias(out_col))
-    inside = rows.where(F.col(type_col).isNotNull())
-    found = inside.join(known, (F.col(type_col) == F.col("_type")) & (F.col(id_col) == F.col("_id")), "left").drop("_type", "_id")
-    return found.unionByName(rows.where(F.col(type_col).isNull()).withColumn(out_col, F.lit(None).cast("bigint")))
+    known = mapping.select(
+        F.lit(True).alias("_in_domain"), F.col("id_type").alias("_type"), F.col("identifier").alias("_id"), F.col("pseudonym").alias(out_col)
+    )
+    asks = F.col(type_col).isNotNull() & F.col(id_col).isNotNull()
+    asked = rows.withColumns(
+        {
+            "_in_domain": asks,
+            "_type": F.coalesce(type_col, F.lit("")),
+            "_id": F.when(asks, F.col(id_col)).otherwise(F.xxhash64(*rows.columns).cast("string")),
+        }
+    )
+    return asked.join(known, ["_in_domain", "_type", "_id"], "left").drop("_in_domain", "_type", "_id")
 
 
 RESOLVED_SCHEMA = "id_type string, identifier string, pseudonym bigint"

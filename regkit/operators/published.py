@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regkit.functions.versions import version_key
+from regkit.operators.deliveries import join_spread
 
 DATASET = ("store", "name")
 OBSERVATION = ("unit_id", "start_epoch_days")
@@ -45,9 +46,10 @@ def observation_changes(observations: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("value", "stop_epoch_days"))).alias("values")
     )
     # Each version counts for itself as new and for its successor as old, so one grouping pairs them.
-    as_new = values.join(steps.where("previous_version IS NOT NULL"), [*DATASET, "data_version"]).withColumn("side", F.lit("new"))
+    later_ones = steps.where("previous_version IS NOT NULL")
+    as_new = join_spread(values, later_ones, [*DATASET, "data_version"], F.col("unit_id")).withColumn("side", F.lit("new"))
     successors = steps.select(*DATASET, F.col("data_version").alias("later"), F.col("previous_version").alias("data_version"))
-    as_old = values.join(successors, [*DATASET, "data_version"]).select(
+    as_old = join_spread(values, successors, [*DATASET, "data_version"], F.col("unit_id")).select(
         *DATASET, F.col("later").alias("data_version"), *OBSERVATION, "values", F.col("data_version").alias("previous_version"), F.lit("old").alias("side")
     )
     paired = as_new.unionByName(as_old).groupBy(*DATASET, "data_version", "previous_version", *OBSERVATION).agg(
@@ -73,5 +75,5 @@ def link_units(observations: DataFrame, pointers: DataFrame, unit_types: DataFra
     start, stop = F.col("start_epoch_days"), F.col("stop_epoch_days")
     in_force: Column = start.isNull() | ((start <= day) & (stop.isNull() | (stop >= day)))
     live = pointers.select(*DATASET, "data_version").join(unit_types, [*DATASET])
-    rows = observations.where(in_force).join(live, [*DATASET, "data_version"])
+    rows = join_spread(observations.where(in_force), live, [*DATASET, "data_version"], F.col("unit_id"))
     return rows.groupBy("store", "unit_type", "unit_id").agg(F.array_sort(F.collect_list(F.struct("name", "value"))).alias("datasets"))

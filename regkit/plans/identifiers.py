@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regkit.functions.dates import utc_month
 from regkit.operators import pseudonyms as P
 from regkit.operators import rows as R
-from regkit.operators.deliveries import YEARLY_PARTITIONED, usable_profile
+from regkit.operators.deliveries import YEARLY_PARTITIONED, join_deliveries, usable_profile
 from regkit.plans.deliveries import LINE_FIELDS_SQL, gate
 from regkit.session import drop_run_dir, materialize, new_run_dir, publish_dir
 from regkit.sources import datasets as W
@@ -83,8 +84,8 @@ def grow_pseudonym_map(spark: SparkSession, tables_dir: str, map_dir: str | None
     """
     c = Catalog(spark, tables_dir)
     map_dir = map_dir or new_run_dir(spark, "pseudonym-map")
-    months = c.deliveries.select("job_id", F.date_format("received_at", "yyyy-MM").alias("run"))
-    asked = _identifiers(c).join(months, "job_id").groupBy("id_type", "identifier").agg(F.min("run").alias("run"))
+    months = c.deliveries.select("job_id", utc_month(F.col("received_at")).alias("run"))
+    asked = join_deliveries(_identifiers(c), months, F.col("identifier")).groupBy("id_type", "identifier").agg(F.min("run").alias("run"))
     work = new_run_dir(spark, "pseudonym-runs")
     new = materialize(P.unmapped_identifiers(asked, c.pseudonyms), f"{work}/new")
     schema = "id_type string, identifier string, pseudonym bigint"
@@ -105,10 +106,8 @@ def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed line of a pseudonymized delivery with its known pseudonyms."""
     c = Catalog(spark, tables_dir)
     plan = _plan(c).where(F.col("id_type").isNotNull() | F.col("measure_id_type").isNotNull())
-    rows = well_formed_lines(c.lines)
-    rows = rows.join(plan.select("job_id"), "job_id", "left_semi")
     single = P.map_summary(c.pseudonyms).where(F.col("pseudonym").isNotNull())
-    out = P.pseudonymize_columns(rows, plan, single)
+    out = P.pseudonymize_columns(well_formed_lines(c.lines), plan, single, "inner")
     return out.select("job_id", "line_no", "unit_pseudonym", "value_pseudonym")
 
 
@@ -120,7 +119,8 @@ def resolution(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY) -> tuple[D
     has ``id_type, identifier, pseudonym, ok, known``.
     """
     plan = _plan(c)
-    obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True).join(jobs, "job_id", "left_semi")
+    obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
+    obs = join_deliveries(obs, jobs.select("job_id").distinct(), F.col("unit_id"))
     ids = P.identifier_columns(obs, plan).select("job_id", "id_type", "identifier").distinct()
     needed = ids.select("id_type", "identifier").distinct()
     known = P.map_summary(c.pseudonyms.join(needed, ["id_type", "identifier"], "left_semi"))
@@ -153,15 +153,21 @@ def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = N
 
     A delivery with an identifier that has several known pseudonyms or a colliding new
     one contributes nothing.  Adds ``id_type``, ``measure_id_type``, ``unit_pseudonym``
-    and ``value_pseudonym``.
+    and ``value_pseudonym``.  The rows come from a written table that holds no clear text of
+    pseudonymized columns; the work tables that do are removed before this returns, also on failure.
     """
     work = new_run_dir(c.spark, "publishable")
-    c.stage_lines(f"{work}/lines")
-    if jobs is None:
-        jobs = gate(c).where("accepted").select("job_id")
-    obs, mapping, unresolved = resolved(c, jobs, key, f"{work}/resolution")
-    good = obs.join(unresolved, "job_id", "left_anti")
-    return P.pseudonymize_columns(good, _plan(c), mapping.where("ok").select("id_type", "identifier", "pseudonym"))
+    try:
+        c.stage_lines(f"{work}/lines")
+        if jobs is None:
+            jobs = gate(c).where("accepted").select("job_id")
+        jobs = materialize(jobs.select("job_id").distinct(), f"{work}/jobs")
+        obs, mapping, unresolved = resolved(c, jobs, key, f"{work}/resolution")
+        good = join_deliveries(obs, jobs.join(unresolved, "job_id", "left_anti"), F.col("unit_id"))
+        rows = P.pseudonymize_columns(good, _plan(c), mapping.where("ok").select("id_type", "identifier", "pseudonym"))
+        return materialize(W.without_clear_text(rows), f"{new_run_dir(c.spark, 'pseudonymized')}/rows")
+    finally:
+        drop_run_dir(c.spark, work)
 
 
 def pseudonymize_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,9 +176,9 @@ def pseudonymize_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "job_id",
         "line_no",
-        F.when(F.col("id_type").isNull(), F.col("unit_id")).alias("unit_id"),
+        "unit_id",
         "unit_pseudonym",
-        F.when(F.col("measure_id_type").isNull(), F.col("value")).alias("value"),
+        "value",
         "value_pseudonym",
         "start_epoch_days",
         "stop_epoch_days",

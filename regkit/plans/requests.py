@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regkit.operators import changelog as L
-from regkit.operators import patch as G
 from regkit.operators import queue as Q
-from regkit.operators import validate as V
-from regkit.plans.patches import pairs
+from regkit.plans.patches import merged
 from regkit.plans.releases import revert_release
 from regkit.session import materialize, new_run_dir
 from regkit.sources.tables import Catalog
@@ -21,16 +19,9 @@ def _status(c: Catalog) -> DataFrame:
     return L.latest_status(c.release_log, c.draft_changes)
 
 
-def patch_faults(c: Catalog) -> DataFrame:
-    """``job_id`` of patch deliveries with a patch violation or a document fault."""
-    violating = G.patch_violations(pairs(c)).select("job_id")
-    faulty = V.check_metadata(c.deliveries, c.unit_types).select("job_id")
-    return violating.unionByName(faulty).distinct()
-
-
 def admitted(c: Catalog) -> DataFrame:
     requests = L.queued_requests(c.jobs, ("ADD", "CHANGE", "PATCH_METADATA", "REMOVE"), ("queued", "built"))
-    return L.admit_changes(requests, _status(c), c.draft_changes, patch_faults(c))
+    return L.admit_changes(requests, _status(c), c.draft_changes, c.deliveries, merged(c))
 
 
 def admit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +32,6 @@ def admit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_documents(c: Catalog) -> DataFrame:
     """``job_id, doc`` (stored JSON) an accepted request stages: transformed or merged."""
     from regkit.plans.documents import stored_documents
-    from regkit.plans.patches import merged
     from regkit.sources.metadata_json import to_metadata_json
 
     imports = c.deliveries.where(F.col("operation").isin("ADD", "CHANGE")).select("job_id")

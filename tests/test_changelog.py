@@ -127,14 +127,14 @@ def test_admission_removal_and_discard_replay(spark):
     ordered = sorted(jobs, key=lambda j: (j[7], j[0]))
 
     admit_requests = L.queued_requests(jobs_df, ("ADD", "CHANGE", "PATCH_METADATA", "REMOVE"), ("queued", "built"))
-    faults = jobs_df.where(F.col("job_id") % 5 == 0).select("job_id")
-    got = {r.job_id: (r.decision, r.status_before) for r in L.admit_changes(admit_requests, status, draft, faults).collect()}
+    delivered, merged = (jobs_df.where(F.col("job_id") % n != 0).select("job_id") for n in (7, 5))
+    got = {r.job_id: (r.decision, r.status_before) for r in L.admit_changes(admit_requests, status, draft, delivered, merged).collect()}
     current, removes, want = dict(initial), {n for n, o in staged_ops.items() if o == "REMOVE"}, {}
     for job_id, _, op, target, _, desc, _, _ in ordered:
         if op not in ("ADD", "CHANGE", "PATCH_METADATA", "REMOVE"):
             continue
         s = current.get(target)
-        ok = (
+        ok = (op == "REMOVE" or job_id % 7 != 0) and (
             (op == "ADD" and s in (None, "DELETED"))
             or (op == "CHANGE" and s == "RELEASED")
             or (op == "PATCH_METADATA" and s == "RELEASED" and job_id % 5 != 0)
@@ -209,3 +209,13 @@ def test_revert_release_returns_changes_and_refuses_restaged(spark):
     got = {(r.store, r.name, r.release_status, r.reverted_version, r.outcome) for r in L.revert_release(bumps, log, draft).collect()}
     assert got == {("s", "a", "PENDING_DELETE", "2.0.0.0", "pending"), ("s", "b", "PENDING_RELEASE", "2.0.0.0", "pending"),
                    ("t", "x", "PENDING_RELEASE", "1.0.0.0", "refused")}
+
+
+def test_a_request_without_delivery_leaves_the_next_one_its_turn(spark):
+    schema = "job_id bigint, store string, operation string, target string, description string, created_at int"
+    asked = spark.createDataFrame([(1, "s", "ADD", "new", None, 1), (2, "s", "ADD", "new", None, 2), (3, "s", "PATCH_METADATA", "old", None, 3)], schema)
+    status = spark.createDataFrame([("s", "old", "RELEASED")], "store string, name string, status string")
+    draft = spark.createDataFrame([], "store string, name string, operation string")
+    delivered = spark.createDataFrame([(2,), (2,), (3,)], "job_id bigint")
+    got = L.admit_changes(asked, status, draft, delivered, delivered.where("job_id = 0")).collect()
+    assert {(r.job_id, r.decision, r.status_before) for r in got} == {(1, "rejected", None), (2, "accepted", None), (3, "rejected", "RELEASED")}

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from regkit.plans import identifiers, imports, releases, requests
+from regkit.plans import deliveries, identifiers, imports, releases, requests
 from regkit.sources.tables import read_table
 
 
@@ -86,6 +89,48 @@ def test_published_files_hold_no_clear_identifier(spark, data_root, run_dir):
         assert value != "pseudonym" or dict(written.dtypes)["value"] == "bigint"
 
 
+def _shared_texts(root: str) -> set[str]:
+    """All distinct texts in the Parquet tables below a folder."""
+    texts = set()
+    for folder, _, files in os.walk(root):
+        for name in files:
+            if name.endswith(".parquet"):
+                table = pq.ParquetFile(f"{folder}/{name}").read()
+                for column in table.columns:
+                    if pa.types.is_string(column.type):
+                        texts |= set(column.unique().to_pylist())
+    return texts - {None}
+
+
+PUBLISHING = [
+    identifiers.pseudonymize_dataset,
+    imports.write_dataset_by_temporality,
+    lambda spark, tables: imports.import_delivery_files(spark, tables, delivery_files(spark, tables)),
+]
+
+
+def delivery_files(spark, tables: str) -> str:
+    """The clean deliveries as files outside the shared folder, as senders keep them."""
+    folder = tempfile.mkdtemp(prefix="regkit-sent-") + "/files"
+    clean = deliveries.validation_gate(spark, tables).where("accepted").select("job_id")
+    lines = read_table(spark, tables, "delivery_lines").join(clean, "job_id").select("job_id", "line_no", "line").distinct()
+    lines.repartition("job_id").sortWithinPartitions("job_id", "line_no").select("job_id", F.col("line").alias("value")).write.partitionBy("job_id").text(folder)
+    return folder
+
+
+@pytest.mark.parametrize("publish", PUBLISHING, ids=["rows", "datasets", "files"])
+def test_no_clear_identifier_stays_in_the_shared_folder(spark, data_root, monkeypatch, publish):
+    tables = f"{data_root}/sf0.001"
+    shared = tempfile.mkdtemp(prefix="regkit-shared-")
+    monkeypatch.setattr("regkit.session.shared_dir", lambda _: shared)
+    rows = publish(spark, tables).collect()
+    assert rows
+    known = {r.identifier for r in read_table(spark, tables, "pseudonyms").collect() if len(r.identifier) > 6}
+    texts = _shared_texts(shared)
+    assert texts and not texts & known
+    assert not [text for text in texts if text.count(";") >= 4]
+
+
 def test_reverted_release_can_be_released_again(spark, data_root, run_dir):
     tables = f"{data_root}/sf0.01"
     catalog = f"{run_dir}/tables"

@@ -113,3 +113,15 @@ def test_key_type_measure_copies_first_description(spark):
     doc = G.patch_documents(pairs, spark.createDataFrame([], "job_id bigint")).collect()[0].doc
     assert [rv.description for rv in doc.measureVariable.representedVariables] == ["ny tekst", "ny tekst"]
     assert [rv.validPeriod.stop for rv in doc.measureVariable.representedVariables] == [4, 10]
+
+
+def test_repeated_codes_keep_their_own_category(spark):
+    """The lists hold the same codes, but the released one repeats 1 and the incoming one 2."""
+    rel, inc = _doc([_rv(0, None, ["1", "1", "2"], [])]), _doc([_rv(0, None, ["1", "2", "2"], [])])
+    df = spark.createDataFrame([(1, "s", "DS", json.dumps(rel), json.dumps(inc))], "job_id bigint, store string, name string, rel string, inc string")
+    pairs = df.select("job_id", "store", "name", parse_stored_doc(F.col("inc")).alias("inc"), parse_stored_doc(F.col("rel")).alias("rel"))
+    merged = G.patch_documents(pairs, spark.createDataFrame([], "job_id bigint"))
+    entries = sorted((r.pos, r.code, r.category) for r in G.patch_value_domains(merged).collect())
+    assert entries == [(0, "1", "kat 1"), (1, "2", "kat 2"), (2, "2", "kat 2")]
+    stored = merged.first().doc.measureVariable.representedVariables[0].valueDomain.codeList
+    assert [(c.code, c.category) for c in stored] == [(code, category) for _, code, category in entries]

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from regkit.plans import deliveries, documents, identifiers, patches, releases, requests
+from regkit.plans import deliveries, documents, identifiers, patches, published, releases, requests
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -43,7 +43,15 @@ def test_line_scan_reads_only_needed_columns(spark, data_root):
 
 def test_large_deliveries_are_spread(spark, data_root):
     """Without broadcasts, lines never meet by delivery alone."""
-    jobs = [deliveries.check_delivery_rows, deliveries.violation_report, deliveries.late_arrivals, identifiers.unmapped_identifiers]
+    jobs = [
+        deliveries.check_delivery_rows,
+        deliveries.violation_report,
+        deliveries.late_arrivals,
+        deliveries.values_outside_code_list,
+        identifiers.unmapped_identifiers,
+        identifiers.pseudonymize_unit_ids,
+        published.link_units_on_date,
+    ]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -51,9 +59,10 @@ def test_large_deliveries_are_spread(spark, data_root):
             plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan()
             for exchange in _nodes(plan, "ShuffleExchangeExec"):
                 by = exchange.simpleString(500)
-                if re.search(r"hashpartitioning\(job_id#\d+L, \d+\)", by) and "ENSURE_REQUIREMENTS" in by:
+                alone = r"hashpartitioning\((job_id#\d+L|job_id#\d+L, value#\d+|store#\d+, name#\d+, data_version#\d+), \d+\)"
+                if re.search(alone, by) and "ENSURE_REQUIREMENTS" in by:
                     below = exchange.child().toString()
-                    assert "delivery_lines" not in below or "Aggregate" in below.splitlines()[0], below[:300]
+                    assert not re.search("delivery_lines|published_data", below) or "Aggregate" in below.splitlines()[0], below[:300]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
