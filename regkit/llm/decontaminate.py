@@ -20,11 +20,17 @@ from regkit.llm.rows import map_texts
 
 WINDOW_WORDS = 5
 MIN_COVER = 0.8
+# A window of fewer words that stand for themselves says too little: tables of numbers are all alike.
+LITERAL_WORDS = 2
+# Windows add up if words put in or left out between them shift their places by up to this part of the item.
+MAX_DRIFT = 0.25
 
 # Windows of documents whose hash has no equal among the questions' at this many slots stay
 # out of the join. The size is fixed, however many questions there are.
 SLOTS = 1 << 22
 
+# Scripts written without spaces between words: each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003134f]")
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/-]*(?:%|[a-z]{1,3})?", re.IGNORECASE)
 SENTENCE_END = re.compile(r"[.!?:;][\W_]*$")
@@ -67,7 +73,7 @@ def _shared_codes() -> _Codes:
 
 def read_template(text: str, codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Template words as numbers, where placeholders stand, and the words behind them."""
-    words = text.split()
+    words = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
     found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
     places = np.flatnonzero(found)
     found = found[places]
@@ -90,7 +96,7 @@ def hash_windows(template: np.ndarray, size: int) -> np.ndarray:
 
 
 def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = None) -> DataFrame:
-    """One row per template window: ``id``, ``n_words`` of the text, ``at``, ``hash``, and the places (``slots``) and ``values`` of its placeholders.
+    """One row per template window with enough literal words: ``id``, ``n_words`` in such windows, ``at``, ``hash``, and the places (``slots``) and ``values`` of its placeholders.
 
     ``wanted`` holds a bit per slot; windows of other slots are left out.
     """
@@ -103,13 +109,16 @@ def _windows(df: DataFrame, id_col: str, text_col: str, wanted: bytes | None = N
             for text in texts:
                 template, is_slot, words = read_template(text or "", codes)
                 hashes = hash_windows(template, WINDOW_WORDS)
-                starts = np.arange(len(hashes)) if bits is None else np.flatnonzero(bits[hashes & (SLOTS - 1)])
+                slots_before = np.concatenate([[0], np.cumsum(is_slot)])
+                literal = slots_before[WINDOW_WORDS:] - slots_before[: len(hashes)] <= WINDOW_WORDS - LITERAL_WORDS
+                starts = np.flatnonzero(literal if bits is None else literal & bits[hashes & (SLOTS - 1)])
                 windows = []
                 for at, value in zip(starts.tolist(), hashes[starts].tolist(), strict=True):
                     inside = np.flatnonzero(is_slot[at : at + WINDOW_WORDS]) + at
                     values = [EDGE.sub("", words[i]).lower() for i in inside.tolist()]
                     windows.append({"at": at, "hash": value, "slots": inside.tolist(), "values": values})
-                yield len(template), windows
+                # Words outside all such windows can't be found and don't count.
+                yield int(np.convolve(literal, np.ones(WINDOW_WORDS)).astype(bool).sum()) if len(hashes) else 0, windows
 
         return work
 
@@ -124,9 +133,10 @@ def find_benchmark_items(
     """Pairs of a document and a benchmark item that it holds: ``id_col``, ``item_col``, ``covered``, ``new_values``.
 
     ``covered`` is the share of the item's words, at least ``min_cover``, that lie in common
-    windows, without placeholders whose new value is not that of most places of the old one.
-    ``new_values`` tells whether any placeholder has another value than in the item.  Null and empty texts hold nothing, and items of fewer than
-    WINDOW_WORDS words are too short to tell a copy from chance.
+    windows in one part of the document, without placeholders whose new value is not that of most
+    places of the old one.  ``new_values`` tells whether any placeholder has another value than in the
+    item.  Null and empty texts hold nothing.  Items of fewer than WINDOW_WORDS words, or of hardly
+    any words but numbers and names, are too short to tell a copy from chance and are never found.
     """
     asked = _windows(items.dropDuplicates([item_col, text_col]), item_col, text_col).select(
         F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "hash", "slots", F.col("values").alias("old")
@@ -150,7 +160,11 @@ def find_benchmark_items(
     words = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + WINDOW_WORDS - 1))))
     stray = F.transform(F.filter("pairs", is_stray), lambda pair: pair["slots"])
     changed = F.exists("pairs", lambda pair: pair["old"] != pair["new"])
-    covered = places.select("id", "item", "item_words", changed.alias("changed"), F.explode(F.array_except(words, stray)).alias("word"))
-    found = covered.groupBy("id", "item", "item_words").agg(F.count_distinct("word").alias("common"), F.bool_or("changed").alias("new_values"))
+    # Distances within the allowed drift share at least one of two overlapping ranges.
+    near = F.floor(F.col("distance") / F.greatest(F.lit(2), F.ceil(F.col("item_words") * MAX_DRIFT)))
+    counted = places.select("id", "item", "item_words", changed.alias("changed"), F.array_except(words, stray).alias("words"), F.explode(F.array(near, near + 1)).alias("near"))
+    covered = counted.select("id", "item", "item_words", "near", "changed", F.explode("words").alias("word"))
+    found = covered.groupBy("id", "item", "item_words", "near").agg(F.count_distinct("word").alias("common"), F.bool_or("changed").alias("changed"))
     share = F.col("common") / F.col("item_words")
-    return found.where(share >= min_cover).select(F.col("id").alias(id_col), F.col("item").alias(item_col), share.alias("covered"), "new_values")
+    best = found.where(share >= min_cover).groupBy("id", "item").agg(F.max(F.struct(share.alias("covered"), (~F.col("changed")).alias("same"))).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.covered", (~F.col("best.same")).alias("new_values"))

@@ -7,7 +7,6 @@ weighted by how well it was learned, so that a few wrong bits are outvoted.
 
 from __future__ import annotations
 
-import re
 from itertools import islice, product
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from regkit.llm.rows import map_texts
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 4096
 MAX_BITS = 31
 # Training texts are also cut into pieces of so many characters, as short texts are the hardest.
@@ -84,7 +82,7 @@ class LanguageModel:
 
     def predict(self, text: str | None, clear_margin: float = 0.1) -> tuple[str, float, bool]:
         """The language, its share of the evidence (0 to 1), and whether a second one comes close."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
         bits = features(text) @ self.weights[:-1] + self.weights[-1]
         losses = (np.logaddexp(0, -self.codes * bits) * self.trust).sum(axis=1) / self.trust.sum()
@@ -95,8 +93,13 @@ class LanguageModel:
         return self.languages[best], float(shares[best]), bool(shares[best] - second < clear_margin)
 
 
+def has_letter(text: str) -> bool:
+    """Numerals such as fractions are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def _pieces(text: str) -> list[str]:
-    return [piece for size in PIECE_CHARS if len(text) > size and LETTER.search(piece := text[len(text) // 3 :][:size])] + [text]
+    return [piece for size in PIECE_CHARS if len(text) > size and has_letter(piece := text[len(text) // 3 :][:size])] + [text]
 
 
 def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -106,8 +109,13 @@ def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_i
     any sample every text is undetermined.
     """
     usable = df.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = usable.select(id_col, lang_col).withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    # The hash first thins each language out to a few times the wanted number, so that no task ranks
+    # all texts of a frequent one. There is one count per language.
+    counts = df.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(F.count("*").alias("__texts"))
+    low_hash = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < (4 * per_language / F.col("__texts")) * (1 << 40)
+    thinned = usable.select(id_col, lang_col).join(F.broadcast(counts), lang_col).where(low_hash)
+    order = Window.partitionBy(lang_col).orderBy(F.pmod(F.xxhash64(id_col), F.lit(1 << 40)), id_col)
+    chosen = thinned.select(id_col, lang_col).withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     rows = usable.select(id_col, text_col, lang_col).join(F.broadcast(chosen.select(id_col).distinct()), id_col).orderBy(id_col)
     return LanguageModel([(row[text_col], row[lang_col]) for row in rows.collect()])
 

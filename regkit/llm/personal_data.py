@@ -39,10 +39,18 @@ FOLD |= {ord(dot): "." for dot in "。․‧"} | {ord(dash): "-" for dash in "
 
 DIGIT_WORDS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+_BRACKETED_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+_BRACKETED_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+_DOT = rf"(?:{_BRACKETED_DOT}|\s+dot\s+|\.)"
+# "at" and "dot" without brackets are ordinary words unless a known top-level domain ends the address.
+# Domains that are common words themselves, such as "in" and "it", don't count.
+_TOP_LEVEL = "(?:com|org|net|edu|gov|info|biz|io|dev|app|eu|uk|de|fr|es|nl|se|dk|fi|pl|pt|ch|cz|gr|hu|ie|ru|ua|tr|jp|cn|kr|br|mx|ar|au|nz|ca|za)"
+_HOST_END = rf"(?:[a-z0-9-]+{_DOT}){{0,5}}{_TOP_LEVEL}\b"
+_HOST = rf"[a-z0-9-]+{_DOT}{_HOST_END}"
+_REST_OF_LOCAL = rf"(?:[a-z0-9_+-]+{_DOT}){{0,5}}[a-z0-9_+-]+(?:{_BRACKETED_AT}|\s+at\s+|@){_HOST}"
 REWRITES = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))
-    |(?P<dot>{_DOT}(?=[a-z0-9]))
+    rf"""(?P<at>{_BRACKETED_AT}|\s+at\s+(?={_HOST}))
+    |(?P<dot>{_BRACKETED_DOT}(?=[a-z0-9])|\s+dot\s+(?=[0-9]|{_DIGIT}\b|{_HOST_END}|{_REST_OF_LOCAL}))
     |(?P<plus>\bplus\s+(?={_DIGIT}\b))
     |\b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b))?""",
     re.IGNORECASE | re.VERBOSE,

@@ -83,13 +83,26 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method."""
+    """Weights of a ridge-penalised logistic regression by Newton's method.
+
+    A step that would not raise the penalised likelihood is halved until it does, so the fit can't
+    diverge where the classes are almost separable.
+    """
     weights = np.zeros(x.shape[1])
     penalty = ridge * np.diag([0.0] + [1.0] * (x.shape[1] - 1)) + 1e-6 * np.eye(x.shape[1])
+
+    def likelihood(w: np.ndarray) -> float:
+        return float(-np.logaddexp(0, (1 - 2 * y) * (x @ w)).sum() - w @ penalty @ w / 2)
+
+    reached = likelihood(weights)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (y - p) - penalty @ weights)
-        weights += step
+        while (new := likelihood(weights + step)) < reached and np.abs(step).max() >= 1e-6:
+            step /= 2
+        if new < reached:
+            break
+        weights, reached = weights + step, new
         if np.abs(step).max() < 1e-6:
             break
     return weights

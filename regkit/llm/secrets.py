@@ -42,7 +42,7 @@ WINDOW = 20
 # Whole strings of at least a window's length that hold a digit.
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes with the least entropy, in bits a character, that a window must reach.
-CLASSES = ((r"^[0-9-]+$", 9.0), (r"^[0-9A-Fa-f-]+$", 3.2), (r"^.+$", 3.85))
+CLASSES = ((r"^[0-9-]+$", 3.2), (r"^[0-9A-Fa-f-]+$", 3.2), (r"^.+$", 3.85))
 # Parts that are known to be harmless; what stands around them is tested without them.
 _PLACEHOLDER = (
     r"(?<![A-Za-z0-9])[A-Za-z0-9]*?"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from regkit.llm import language, quality
 from tests.llm.rows import ODD_ROWS, no_documents, odd_documents
 
@@ -58,6 +60,24 @@ def test_noisy_texts_score_low(spark):
     assert sum((r.score >= 0.3) == bool(r.quality) for r in out) / len(out) > 0.97
 
 
+def test_fits_of_separable_and_skewed_samples_settle():
+    rng = np.random.default_rng(4)
+    for seed in range(40):
+        n = int(rng.integers(6, 400))
+        y = (rng.random(n) < (0.02, 0.5, 0.98)[seed % 3]).astype(float)
+        z = np.clip(np.column_stack([y * rng.choice([1, 30]) + rng.normal(0, 0.1, n), rng.normal(0, 3, n)]), -4, 4)
+        x = np.column_stack([np.ones(n), z, z**2, z[:, :1] * z[:, 1:]])
+        weights = quality._logistic(x, y)
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (y - p) - 0.1 * np.append(0, weights[1:])
+        assert np.abs(slope).max() < 0.01
+
+
+def test_numerals_are_no_letters():
+    model = language.LanguageModel([("the cat and the dog", "en"), ("der Hund und die Katze", "de")])
+    assert {model.predict(text)[0] for text in ("½ ²", "Ⅷ 12_", "", None)} == {"und"} and model.predict("½ und")[0] != "und"
+
+
 def test_quality_of_odd_rows(spark):
     labels = spark.createDataFrame([(2, 1), (4, 0), (5, 1), (99, 0), (None, 1)], "doc_id bigint, quality int")
     for labelled in (labels, labels.limit(0)):

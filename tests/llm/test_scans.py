@@ -186,3 +186,11 @@ def test_licenses_of_odd_rows(spark):
     assert len(out) == len(ODD_ROWS) and {tuple(r.labels) for r in out} == {()}
     assert {r.first_word for r in out} == {None} and {r.score for r in out} == {0.0}
     assert licenses.add_licenses(no_documents(spark)).count() == 0
+
+
+def test_ordinary_sentences_are_no_addresses():
+    sentences = ["Look at the dot on the page.", "We met at noon dot in hand.", "Aim at a dot so small.", "He was at work dot it was late."]
+    assert [personal_data.redact(text) for text in sentences] == sentences
+    # Made-up addresses.
+    hidden = ["anna at example dot com", "john dot doe at mail dot example dot org", "anna [at] example [dot] cloud", "anna@example dot net"]
+    assert {personal_data.redact(f"Write to {text} today") for text in hidden} == {"Write to [EMAIL] today"}
