@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regkit.operators.deliveries import delivery_profile, join_deliveries
@@ -130,6 +130,29 @@ def pseudonym_map_conflicts(pseudonyms: DataFrame) -> DataFrame:
     return by_identifier.unionByName(by_pseudonym)
 
 
+def map_growth(entries: DataFrame) -> DataFrame:
+    """``id_type, month, identifiers, new_pseudonyms`` of a map whose ``entries`` carry their month (``YYYY-MM``).
+
+    ``identifiers`` counts those with a pseudonym by the end of the month, each from its earliest.
+    """
+    new = entries.groupBy("id_type", "month", "identifier", "pseudonym").agg(F.lit(1).alias("one"))
+    per_month = new.groupBy("id_type", "month").agg(F.count("*").alias("new_pseudonyms"))
+    since = entries.groupBy("id_type", "identifier").agg(F.min("month").alias("month"))
+    arrivals = since.groupBy("id_type", "month").agg(F.count("*").alias("arrived"))
+    last = entries.agg(F.max("month").alias("last"))
+    day = {name: F.to_date(F.concat(name, F.lit("-01"))) for name in ("first", "last")}
+    months = entries.groupBy("id_type").agg(F.min("month").alias("first")).join(F.broadcast(last)).select(
+        "id_type", F.explode(F.sequence(day["first"], day["last"], F.expr("interval 1 month"))).alias("day")
+    )
+    listed = months.select("id_type", F.date_format("day", "yyyy-MM").alias("month"))
+    # One row per domain and month is left, so the running sum is short.
+    so_far = Window.partitionBy("id_type").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    counted = listed.join(per_month, ["id_type", "month"], "left").join(arrivals, ["id_type", "month"], "left")
+    return counted.select(
+        "id_type", "month", F.sum(F.coalesce("arrived", F.lit(0))).over(so_far).alias("identifiers"), F.coalesce("new_pseudonyms", F.lit(0)).alias("new_pseudonyms")
+    )
+
+
 def _hmac_pads(key: str) -> tuple[bytes, bytes]:
     block = 64
     raw = key.encode("utf-8")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from regkit.functions.dates import utc_month
 from regkit.operators import pseudonyms as P
+from regkit.operators import repairs
 from regkit.operators import rows as R
 from regkit.operators.deliveries import YEARLY_PARTITIONED, join_deliveries, usable_profile
 from regkit.plans.deliveries import LINE_FIELDS_SQL, gate
@@ -102,6 +103,16 @@ def grow_pseudonym_map(spark: SparkSession, tables_dir: str, map_dir: str | None
     return parts.select("id_type", "identifier", "pseudonym", "run" if "run" in parts.columns else F.lit(None).cast("string").alias("run"))
 
 
+def pseudonym_map_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identifier domain and month: identifiers in the lasting map so far, and new pseudonyms.
+
+    Months without new pseudonyms are listed too, up to the map's last one.
+    """
+    first = Catalog(spark, tables_dir).pseudonyms.select("id_type", "identifier", "pseudonym", utc_month(F.col("assigned_at")).alias("month"))
+    added = grow_pseudonym_map(spark, tables_dir).select("id_type", "identifier", "pseudonym", F.col("run").cast("string").alias("month"))
+    return P.map_growth(first.unionByName(added))
+
+
 def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed line of a pseudonymized delivery with its known pseudonyms."""
     c = Catalog(spark, tables_dir)
@@ -111,50 +122,38 @@ def pseudonymize_unit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("job_id", "line_no", "unit_pseudonym", "value_pseudonym")
 
 
-def resolution(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY) -> tuple[DataFrame, DataFrame, DataFrame]:
+def resolved(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY, work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean observations of ``jobs``, their identifier mapping, and jobs that cannot resolve.
 
     Each identifier gets its single known pseudonym or, when unknown, its non-colliding
     keyed pseudonym.  Returns ``(observations, mapping, unresolved_jobs)``; ``mapping``
-    has ``id_type, identifier, pseudonym, ok, known``.
+    has ``id_type, identifier, pseudonym, ok, known``.  All are written as tables below ``work``,
+    which hold clear identifiers: later plans start from them instead of repeating the checks
+    and the map lookups, and the caller removes them.
     """
+    work = work or new_run_dir(c.spark, "resolution")
+    jobs = materialize(jobs.select("job_id").distinct(), f"{work}/jobs")
     plan = _plan(c)
     obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
-    obs = join_deliveries(obs, jobs.select("job_id").distinct(), F.col("unit_id"))
+    obs = materialize(join_deliveries(obs, jobs, F.col("unit_id")), f"{work}/observations")
     ids = P.identifier_columns(obs, plan).select("job_id", "id_type", "identifier").distinct()
     needed = ids.select("id_type", "identifier").distinct()
     known = P.map_summary(c.pseudonyms.join(needed, ["id_type", "identifier"], "left_semi"))
-    mapping = P.resolved_map(known, keyed(c, key))
-    unresolved = (
-        ids.join(mapping, ["id_type", "identifier"], "left")
-        .where(~F.coalesce(F.col("ok"), F.lit(False)))
-        .select("job_id")
-        .distinct()
-    )
-    return obs, mapping, unresolved
-
+    mapping = materialize(P.resolved_map(known, keyed(c, key)), f"{work}/mapping")
+    unresolved = ids.join(mapping, ["id_type", "identifier"], "left").where(~F.coalesce(F.col("ok"), F.lit(False))).select("job_id").distinct()
+    return obs, mapping, materialize(unresolved, f"{work}/unresolved")
 
-def resolved(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY, work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """:func:`resolution` with the job list, the mapping and the failures written as tables.
 
-    Cutting the lineage there keeps later plans small: they start from the written
-    tables instead of repeating the checks and the map lookups.
-    """
-    work = work or new_run_dir(c.spark, "resolution")
-    jobs = materialize(jobs.select("job_id"), f"{work}/jobs")
-    obs, mapping, unresolved = resolution(c, jobs, key)
-    mapping = materialize(mapping, f"{work}/mapping")
-    unresolved = materialize(unresolved, f"{work}/unresolved")
-    return obs, mapping, unresolved
-
-
-def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = None) -> DataFrame:
+def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = None, map_part: str | None = None) -> DataFrame:
     """Clean observations of accepted deliveries (or of ``jobs``) whose identifiers all resolve.
 
     A delivery with an identifier that has several known pseudonyms or a colliding new
     one contributes nothing.  Adds ``id_type``, ``measure_id_type``, ``unit_pseudonym``
     and ``value_pseudonym``.  The rows come from a written table that holds no clear text of
     pseudonymized columns; the work tables that do are removed before this returns, also on failure.
+
+    With ``map_part``, a new folder, the new pseudonyms of these rows are written there as a part of
+    the map, and a collision among them fails the job before any row is written.
     """
     work = new_run_dir(c.spark, "publishable")
     try:
@@ -164,12 +163,26 @@ def publishable(c: Catalog, key: str = P.DEFAULT_KEY, jobs: DataFrame | None = N
         jobs = materialize(jobs.select("job_id").distinct(), f"{work}/jobs")
         obs, mapping, unresolved = resolved(c, jobs, key, f"{work}/resolution")
         good = join_deliveries(obs, jobs.join(unresolved, "job_id", "left_anti"), F.col("unit_id"))
+        if map_part:
+            _write_map_part(c, good, mapping, map_part)
         rows = P.pseudonymize_columns(good, _plan(c), mapping.where("ok").select("id_type", "identifier", "pseudonym"))
         return materialize(W.without_clear_text(rows), f"{new_run_dir(c.spark, 'pseudonymized')}/rows")
     finally:
         drop_run_dir(c.spark, work)
 
 
+def _write_map_part(c: Catalog, rows: DataFrame, mapping: DataFrame, path: str) -> None:
+    """Write the pseudonyms in ``mapping`` that were not known before and that ``rows`` use.
+
+    Deliveries with a collision are not among ``rows``, so all unknown identifiers are looked at.
+    """
+    new = mapping.where(~F.col("known"))
+    if not new.where(~F.col("ok")).isEmpty():
+        raise ValueError("keyed pseudonym collides with another pseudonym")
+    used = P.identifier_columns(rows, _plan(c)).select("id_type", "identifier").distinct()
+    new.join(used, ["id_type", "identifier"], "left_semi").select("id_type", "identifier", "pseudonym").write.parquet(path)
+
+
 def pseudonymize_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishable content of every accepted delivery, identifiers replaced by pseudonyms."""
     out = publishable(Catalog(spark, tables_dir))
@@ -215,6 +228,12 @@ def write_year_partitions(spark: SparkSession, tables_dir: str, out_dir: str | N
     return written.groupBy("job_id", "start_year").agg(F.count("*").alias("rows"))
 
 
+def repair_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known identifiers that each unmapped one may have been meant to be, for senders to check."""
+    c = Catalog(spark, tables_dir)
+    return repairs.suggest_repairs(P.distinct_identifiers(_unmapped(c)), P.distinct_identifiers(c.pseudonyms))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 MAP_CONFLICTS_SQL = """

@@ -65,6 +65,11 @@ def drop_run_dir(spark: SparkSession, path: str) -> None:
     _own_dirs.remove(path)
 
 
+def dir_exists(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
 def publish_dir(spark: SparkSession, made: str, target: str) -> None:
     """Move a finished folder to ``target``, which must not exist: it appears whole or not at all."""
     files, place = _file_system(spark, target)

@@ -52,6 +52,10 @@ class Catalog:
         """Take distinct ``job_id, line_no, line`` from elsewhere than the line table."""
         self._cache["_lines"] = lines
 
+    def use_pseudonyms(self, pseudonyms: DataFrame) -> None:
+        """Take the known ``id_type, identifier, pseudonym`` from elsewhere than the table."""
+        self._cache["pseudonyms"] = pseudonyms
+
     def memo(self, name: str, build) -> DataFrame:
         """A derived table written once per catalog under the shared folder and reused.
 

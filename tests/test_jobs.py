@@ -106,6 +106,7 @@ PUBLISHING = [
     identifiers.pseudonymize_dataset,
     imports.write_dataset_by_temporality,
     lambda spark, tables: imports.import_delivery_files(spark, tables, delivery_files(spark, tables)),
+    lambda spark, tables: imports.import_monthly_runs(spark, tables, delivery_files(spark, tables), map_dir=tempfile.mkdtemp(prefix="regkit-map-") + "/map"),
 ]
 
 
@@ -118,7 +119,7 @@ def delivery_files(spark, tables: str) -> str:
     return folder
 
 
-@pytest.mark.parametrize("publish", PUBLISHING, ids=["rows", "datasets", "files"])
+@pytest.mark.parametrize("publish", PUBLISHING, ids=["rows", "datasets", "files", "months"])
 def test_no_clear_identifier_stays_in_the_shared_folder(spark, data_root, monkeypatch, publish):
     tables = f"{data_root}/sf0.001"
     shared = tempfile.mkdtemp(prefix="regkit-shared-")
