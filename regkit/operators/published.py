@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regkit.functions.dates import MIN_SHORT_DAY
 from regkit.functions.versions import version_key
 from regkit.operators.deliveries import join_spread
 
 DATASET = ("store", "name")
 OBSERVATION = ("unit_id", "start_epoch_days")
+UNIT = ("store", "unit_type", "unit_id")
+BEFORE_ALL_DAYS = MIN_SHORT_DAY - 1
 
 
 def dataset_sizes(observations: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,6 +77,59 @@ def link_units(observations: DataFrame, pointers: DataFrame, unit_types: DataFra
     """
     start, stop = F.col("start_epoch_days"), F.col("stop_epoch_days")
     in_force: Column = start.isNull() | ((start <= day) & (stop.isNull() | (stop >= day)))
+    rows = of_live_datasets(observations.where(in_force), pointers, unit_types)
+    return rows.groupBy(*UNIT).agg(F.array_sort(F.collect_list(F.struct("name", "value"))).alias("datasets"))
+
+
+def of_live_datasets(observations: DataFrame, pointers: DataFrame, unit_types: DataFrame) -> DataFrame:
+    """Observations of each live dataset's current data version, with its unit type."""
     live = pointers.select(*DATASET, "data_version").join(unit_types, [*DATASET])
-    rows = join_spread(observations.where(in_force), live, [*DATASET, "data_version"], F.col("unit_id"))
-    return rows.groupBy("store", "unit_type", "unit_id").agg(F.array_sort(F.collect_list(F.struct("name", "value"))).alias("datasets"))
+    return join_spread(observations, live, [*DATASET, "data_version"], F.col("unit_id"))
+
+
+def unit_periods(observations: DataFrame, pointers: DataFrame, unit_types: DataFrame) -> DataFrame:
+    """Per store, unit type and unit: the periods in which its list of names and values in force stays the same.
+
+    Takes what :func:`link_units` takes.  ``period_start`` and ``period_stop`` are the first and last
+    day, null where the period has no beginning or no end.  Days with nothing in force have no period,
+    and observations that stop before they start are never in force.
+
+    Each observation adds one copy of its value on its first day and takes it back on the day after its
+    last.  A unit's list changes exactly on the days on which these do not cancel out, so periods are
+    never cut where one observation carries on another.  Days are 16-bit numbers: that bounds the rows of
+    every window below, while the values of a much-observed unit are spread over days and values.
+    """
+    start, stop = F.col("start_epoch_days").cast("int"), F.col("stop_epoch_days").cast("int")
+    possible = start.isNull() | stop.isNull() | (stop >= start)
+    rows = of_live_datasets(observations.where(possible), pointers, unit_types)
+    unit = F.struct(*UNIT).alias("unit")
+    steps = F.array(
+        F.struct(F.coalesce(start, F.lit(BEFORE_ALL_DAYS)).alias("day"), F.lit(1).alias("copies")),
+        F.struct(F.when(start.isNotNull(), stop + 1).alias("day"), F.lit(-1).alias("copies")),
+    )
+    changes = rows.select(unit, "name", "value", F.explode(steps).alias("s")).where("s.day IS NOT NULL")
+    changes = changes.groupBy("unit", "name", "value", F.col("s.day").alias("day")).agg(F.sum("s.copies").alias("copies")).where("copies <> 0")
+
+    in_time = Window.partitionBy("unit").orderBy("day")
+    periods = changes.select("unit", "day").distinct().select(
+        "unit", "day", F.row_number().over(in_time).alias("period"), F.lead("day").over(in_time).alias("next_day"), F.count("*").over(Window.partitionBy("unit")).alias("periods")
+    )
+    of_value = Window.partitionBy("unit", "name", "value").orderBy("period")
+    held = changes.join(periods, ["unit", "day"]).select(
+        "unit",
+        "name",
+        "value",
+        "period",
+        F.sum("copies").over(of_value.rowsBetween(Window.unboundedPreceding, 0)).alias("copies"),
+        F.coalesce(F.lead("period").over(of_value) - 1, F.col("periods").cast("int")).alias("last_period"),
+    )
+    copies = F.array_repeat(F.struct("name", "value"), F.col("copies").cast("int"))
+    lists = (
+        held.where("copies > 0")
+        .select("unit", F.explode(F.sequence("period", "last_period")).alias("period"), copies.alias("copies"))
+        .groupBy("unit", "period")
+        .agg(F.array_sort(F.flatten(F.collect_list("copies"))).alias("datasets"))
+    )
+    return lists.join(periods, ["unit", "period"]).select(
+        "unit.*", F.when(F.col("day") != BEFORE_ALL_DAYS, F.col("day")).alias("period_start"), (F.col("next_day") - 1).alias("period_stop"), "datasets"
+    )
