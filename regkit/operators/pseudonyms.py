@@ -261,6 +261,35 @@ def _look_up(rows: DataFrame, mapping: DataFrame, type_col: str, id_col: str, ou
     return asked.join(known, ["_in_domain", "_type", "_id"], "left").drop("_in_domain", "_type", "_id")
 
 
+def renewed_pseudonyms(pseudonyms: DataFrame, key: str) -> DataFrame:
+    """One new pseudonym under ``key`` for every identifier of the map; the job fails if two get the same.
+
+    Old pseudonyms go out of use, so a new one may equal one of them.
+    """
+    return resolve_pseudonyms_keyed(pseudonyms, pseudonyms.where(F.lit(False)), key, fail_on_collision=True)
+
+
+def replace_pseudonyms(rows: DataFrame, pseudonyms: DataFrame, renewed: DataFrame) -> DataFrame:
+    """Put the ``renewed`` pseudonyms in place of the old ones of ``pseudonyms``, as decimal digits.
+
+    ``unit_id`` holds pseudonyms of the domain ``id_type``, ``value`` those of ``measure_id_type``; where
+    a domain is null, the column stays as it is.  ``unknown`` is true where an old pseudonym stands for no
+    identifier of its domain, or for several.
+    """
+    holder = pseudonyms.groupBy("id_type", "pseudonym").agg(F.min("identifier").alias("identifier"), F.max("identifier").alias("other"))
+    old = holder.where("identifier = other").select("id_type", "identifier", F.col("pseudonym").cast("string").alias("old"))
+    successors = old.join(renewed, ["id_type", "identifier"]).select("id_type", F.col("old").alias("identifier"), "pseudonym")
+    found = _look_up(_look_up(rows, successors, "id_type", "unit_id", "new_unit"), successors, "measure_id_type", "value", "new_value")
+    unknown = [F.col(domain).isNotNull() & F.col(old).isNotNull() & F.col(new).isNull() for domain, old, new in (("id_type", "unit_id", "new_unit"), ("measure_id_type", "value", "new_value"))]
+    return found.withColumns(
+        {
+            "unknown": unknown[0] | unknown[1],
+            "unit_id": F.when(F.col("id_type").isNull(), F.col("unit_id")).otherwise(F.col("new_unit").cast("string")),
+            "value": F.when(F.col("measure_id_type").isNull(), F.col("value")).otherwise(F.col("new_value").cast("string")),
+        }
+    ).drop("new_unit", "new_value")
+
+
 RESOLVED_SCHEMA = "id_type string, identifier string, pseudonym bigint"
 
 

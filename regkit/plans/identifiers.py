@@ -10,7 +10,7 @@ from regkit.functions.dates import utc_month
 from regkit.operators import pseudonyms as P
 from regkit.operators import repairs
 from regkit.operators import rows as R
-from regkit.operators.deliveries import YEARLY_PARTITIONED, join_deliveries, usable_profile
+from regkit.operators.deliveries import YEARLY_PARTITIONED, join_deliveries, join_spread, usable_profile
 from regkit.plans.deliveries import LINE_FIELDS_SQL, gate
 from regkit.session import drop_run_dir, materialize, new_run_dir, publish_dir
 from regkit.sources import datasets as W
@@ -234,6 +234,48 @@ def repair_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.suggest_repairs(P.distinct_identifiers(_unmapped(c)), P.distinct_identifiers(c.pseudonyms))
 
 
+def _published_domains(c: Catalog) -> DataFrame:
+    """Per released dataset: the identifier domains of its unit ids and of its values, null without one."""
+    key_type = {"unit_type": "$.identifierVariables[0].keyType.name", "measure_unit_type": "$.measureVariable.keyType.name"}
+    docs = c.released_metadata.dropDuplicates(["store", "name"])
+    datasets = docs.select("store", "name", *[F.get_json_object("doc", path).alias(name) for name, path in key_type.items()])
+    unit = c.unit_types.select("unit_type", "id_type")
+    measure = c.unit_types.select(F.col("unit_type").alias("measure_unit_type"), F.col("id_type").alias("measure_id_type"))
+    return datasets.join(unit, "unit_type", "left").join(measure, "measure_unit_type", "left").select("store", "name", "id_type", "measure_id_type")
+
+
+def renew_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "key-2027", out_dir: str | None = None, map_dir: str | None = None) -> DataFrame:
+    """The published data of all released datasets with pseudonyms under a new ``key``.
+
+    Units stay linkable across datasets, as each identifier has one new pseudonym per domain, while the
+    old pseudonyms become useless.  A data version with a pseudonym that the map lacks is left out whole.
+
+    ``out_dir`` then holds ``data`` and ``not_renewed`` (the data versions left out, and how many of their
+    rows have an unknown pseudonym); both appear at once, or not at all.  ``map_dir`` holds the map with
+    the new pseudonyms, and with clear identifiers, so it lies apart.  It is in place before the data.
+    A collision among the new pseudonyms fails the job before anything appears.
+    """
+    c = Catalog(spark, tables_dir)
+    out_dir, map_dir = out_dir or new_run_dir(spark, "renewed-data"), map_dir or new_run_dir(spark, "renewed-map")
+    version = ["store", "name", "data_version"]
+    observation = ["unit_id", "value", "start_epoch_days", "stop_epoch_days"]
+    work = new_run_dir(spark, "renewal")
+    try:
+        # The flag is written too, as a column that nobody reads would not be checked.
+        renewed = materialize(P.renewed_pseudonyms(c.pseudonyms, key), f"{work}/map").drop("collision")
+        rows = join_spread(c.published_data.select(*version, *observation), _published_domains(c), ["store", "name"], F.col("unit_id"))
+        rows = materialize(P.replace_pseudonyms(rows, c.pseudonyms, renewed), f"{work}/rows")
+        left_out = rows.where("unknown").groupBy(*version).agg(F.count("*").alias("rows"))
+        left_out = materialize(left_out, f"{work}/renewed/not_renewed")
+        kept = join_spread(rows, left_out, version, F.xxhash64(*observation), "left_anti").select(*version, *observation)
+        kept.write.parquet(f"{work}/renewed/data")
+        publish_dir(spark, f"{work}/map", map_dir)
+        publish_dir(spark, f"{work}/renewed", out_dir)
+    finally:
+        drop_run_dir(spark, work)
+    return spark.read.schema(kept.schema).parquet(f"{out_dir}/data")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 MAP_CONFLICTS_SQL = """
