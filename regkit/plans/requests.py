@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from regkit.operators import changelog as L
 from regkit.operators import queue as Q
+from regkit.operators.replay import DRAFT_REQUESTS, released_catalog, replay_requests
 from regkit.plans.patches import merged
-from regkit.plans.releases import revert_release
+from regkit.plans.releases import LOG_COLUMNS, revert_release
 from regkit.session import materialize, new_run_dir
 from regkit.sources.tables import Catalog
 
@@ -142,6 +143,55 @@ def dispatch_job_queue(spark: SparkSession, tables_dir: str, paused: bool = Fals
     return Q.dispatch_job_queue(c.jobs, c.deliveries, paused)
 
 
+def apply_request_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work off one poll of the queue: each request meets its store as earlier ones left it.
+
+    The queued requests of a store (status changes, removals, withdrawals and releases) go first, then its
+    finished imports and patches, each in ``created_at``, then ``job_id`` order.  A request that is not
+    allowed fails and changes nothing.
+
+    Writes the state after the last request to a new folder: ``draft_changes``, ``release_log``,
+    ``released_metadata`` and ``data_pointers``, and ``jobs`` with each outcome as the new status.
+    """
+    c = Catalog(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "request-queue")
+    steps = materialize(replay_requests(L.queued_requests(c.jobs, DRAFT_REQUESTS), c.release_log, c.draft_changes), f"{out_dir}/steps")
+    entries = steps.where("kind = 'release'").withColumn("release_time", F.col("seconds"))
+    log = c.release_log.dropDuplicates(["store", "name", "version"]).select(*LOG_COLUMNS).unionByName(entries.select(*LOG_COLUMNS))
+    log = materialize(log, f"{out_dir}/release_log")
+    L.data_pointers(log).write.parquet(f"{out_dir}/data_pointers")
+    released = materialize(released_catalog(c.released_metadata, c.draft_changes, entries), f"{out_dir}/released_metadata")
+
+    # Only removals are staged anew so far; all other changes still have the document they came with.
+    staged = L.clean_draft(c.draft_changes).select("store", "name", "operation", "staged_at", "doc")
+    draft = steps.where("kind = 'draft'").join(staged, ["store", "name", "operation"], "left")
+    draft = draft.withColumn("staged_at", F.coalesce("staged_at", F.timestamp_seconds("seconds"))).select(*DRAFT_COLUMNS)
+    draft = materialize(draft, f"{out_dir}/draft_before_imports")
+
+    built = L.queued_requests(c.jobs, L.UPSERT_OPERATIONS, ("built",))
+    # Documents are derived only for finished imports.
+    deliveries = materialize(c.deliveries.join(built.select("job_id"), "job_id", "left_semi"), f"{out_dir}/built_deliveries")
+    c.use_tables(release_log=log, released_metadata=released, draft_changes=draft, deliveries=deliveries)
+    decisions = L.admit_changes(built, _status(c), draft, c.deliveries, merged(c))
+    decisions = materialize(decisions.join(built.select("job_id", "created_at"), "job_id"), f"{out_dir}/imports")
+    accepted = decisions.where("decision = 'accepted'").join(staged_documents(c), "job_id", "left")
+    L.stage_changes(draft, accepted).select(*DRAFT_COLUMNS).write.parquet(f"{out_dir}/draft_changes")
+
+    newest = L.clean_log(log).groupBy("store").agg(F.max_by("version", "vkey").alias("version"))
+    is_accepted = F.col("decision") == "accepted"
+    imported = decisions.join(newest, "store", "left").select(
+        "job_id",
+        F.when(is_accepted, "completed").otherwise("failed").alias("outcome"),
+        F.when(is_accepted, "DRAFT").otherwise(F.col("status_before")).alias("status"),
+        "version",
+    )
+    outcomes = steps.where("kind = 'request'").select("job_id", "outcome", F.col("release_status").alias("status"), "version")
+    outcomes = materialize(outcomes.unionByName(imported), f"{out_dir}/outcomes")
+    recorded = Q.distinct_jobs(c.jobs).join(outcomes.select("job_id", "outcome"), "job_id", "left")
+    recorded.withColumn("status", F.coalesce("outcome", "status")).drop("outcome").write.parquet(f"{out_dir}/jobs")
+    return outcomes
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 REQUEST_PARAMETER_CHECK_SQL = """

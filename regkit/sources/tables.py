@@ -56,6 +56,10 @@ class Catalog:
         """Take the known ``id_type, identifier, pseudonym`` from elsewhere than the table."""
         self._cache["pseudonyms"] = pseudonyms
 
+    def use_tables(self, **tables: DataFrame) -> None:
+        """Take whole tables from elsewhere than the folder."""
+        self._cache.update(tables)
+
     def memo(self, name: str, build) -> DataFrame:
         """A derived table written once per catalog under the shared folder and reused.
 

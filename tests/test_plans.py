@@ -26,6 +26,8 @@ JOBS = [
     releases.snapshot_as_of,
     releases.latest_status,
     requests.admit_changes,
+    published.unit_histories,
+    published.review_replacements,
 ]
 
 
@@ -51,6 +53,8 @@ def test_large_deliveries_are_spread(spark, data_root):
         identifiers.unmapped_identifiers,
         identifiers.pseudonymize_unit_ids,
         published.link_units_on_date,
+        published.unit_histories,
+        published.review_replacements,
     ]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
