@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
-from regkit.llm.order_minhash import add_signature, likeness
+from regkit.llm.order_minhash import PLACE_BITS, RUN_UNITS, SELECTED, UNITS, add_signature, likeness
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -45,6 +48,40 @@ def test_small_edits_leave_most_of_a_text(spark):
     assert near[0] > 0.2 and near[1] > 0.8
 
 
+def _hash(*parts: bytes) -> int:
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, seed=value)
+    return (value & (1 << 63) - 1) >> PLACE_BITS
+
+
+def _plain_pairs(text: str) -> list[tuple]:
+    """The neighbouring selected runs of a text, found by numbering and sorting all of its runs."""
+    units = [match[1].encode() for match in re.finditer(UNITS, text, re.ASCII)]
+    seen, ranked = Counter(), []
+    for place in range(max(len(units) - RUN_UNITS + 1, min(len(units), 1))):
+        run = _hash(*units[place : place + RUN_UNITS])
+        ranked.append((_hash(run.to_bytes(8, "little"), seen[run].to_bytes(4, "little")), place))
+        seen[run] += 1
+    chosen = [rank for rank, _ in sorted(sorted(ranked)[:SELECTED], key=lambda r: r[1])]
+    return list(zip(chosen, chosen[1:])) or [(rank, None) for rank in chosen]
+
+
+def test_signatures_equal_a_plain_version(spark):
+    """Each number of a signature stands for one pair of neighbours, in all texts alike."""
+    rng = random.Random(16)
+    texts = ["", " \n", "a", "word", "two words", "echo " * 500, "漢字" * 300]
+    texts += [" ".join("".join(rng.choice("abc é") for _ in range(9)) for _ in range(n)) for n in (1, 5, 40, 70, 600, 600)]
+    rows = add_signature(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    number = {}
+    for row in rows:
+        pairs = _plain_pairs(row.text)
+        assert len(row.signature) == len(pairs)
+        for pair, found in zip(pairs, row.signature):
+            assert number.setdefault(pair, found) == found
+    assert len(set(number.values())) == len(number)
+
+
 def test_odd_rows_are_signed(spark):
     out = add_signature(odd_documents(spark), out_col="score").collect()
     assert {len(r.score) == 0 for r in out if not (r.text or "").strip()} == {True}
