@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regkit.operators.deliveries import usable_profile
 from regkit.session import new_run_dir
 from regkit.sources.tables import read_table, table_path
 from regkit.streaming import lines as S
+from regkit.streaming.settlement import Settlement
 
 
 def _lines(tables_dir: str) -> str:
@@ -37,3 +40,20 @@ def stream_arrival_windows(spark: SparkSession, tables_dir: str, run_dir: str |
     """Distinct lines per delivery and hour of arrival, late chunks included."""
     sink, checkpoint = _dirs(spark, "stream-windows", run_dir)
     return S.arrival_windows(spark, _lines(tables_dir), sink, checkpoint)
+
+
+def settle_deliveries(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    quiet: timedelta = timedelta(hours=6),
+    disorder: timedelta = timedelta(days=1),
+    ended: bool = True,
+) -> DataFrame:
+    """A verdict on each import delivery once its lines have stopped arriving for ``quiet``; later lines are set aside.
+
+    With ``ended`` false, deliveries that may still get lines wait for the next run in the same ``run_dir``.
+    """
+    deliveries, unit_types = (read_table(spark, tables_dir, name) for name in ("deliveries", "unit_types"))
+    settlement = Settlement(deliveries, unit_types, run_dir or new_run_dir(spark, "settlement"), quiet, disorder)
+    return settlement.run(_lines(tables_dir), ended)
