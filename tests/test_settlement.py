@@ -105,3 +105,9 @@ def test_verdicts_come_once_and_late_lines_are_kept(spark, run_dir, catalog, pau
     assert sorted(map(tuple, settlement.result().collect())) == plain(spark, catalog, paused)
     late = [tuple(r)[:2] for r in spark.read.parquet(f"{root}/late").collect()]
     assert late and len(late) == len(set(late))
+
+
+def test_no_lines(spark, run_dir, catalog):
+    write(spark, [], f"{run_dir}/incoming", "part0")
+    settlement = Settlement(catalog["deliveries"], catalog["unit_types"], f"{run_dir}/run", QUIET, SECOND)
+    assert settlement.run(f"{run_dir}/incoming/*").count() == 0
