@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regkit.functions.dates import strict_epoch_days
+from regkit.functions.dates import MIN_SHORT_DAY, strict_epoch_days
 from regkit.functions.text import localized_text
-from regkit.operators.deliveries import repeat_facts, spread_rows
+from regkit.operators.deliveries import join_deliveries
 
 
 def code_lists(parsed: DataFrame) -> DataFrame:
@@ -146,30 +146,20 @@ def append_sentinels(period_codes: DataFrame, sentinels: DataFrame) -> DataFrame
 def codes_in_force(observations: DataFrame, codes: DataFrame, sentinels: DataFrame) -> DataFrame:
     """Observations whose value is neither a code in force on their day nor a sentinel.
 
-    The day is the start, or the stop for FIXED data.  Both checks are equi-joins on
-    ``(job_id, value)`` with a residual date test, so no observation meets unrelated codes;
-    a frequent code of a large delivery is spread over several join keys.
+    The day is the start, or the stop for FIXED data.  A sentinel counts as a code in force on
+    every day, so one join on ``(job_id, value)`` with a residual date test does both checks.  There
+    are many codes, so they are never sent to every task; Spark splits a frequent code of a large
+    delivery over several tasks.
     """
     day = F.when(F.col("temporality") == "FIXED", F.col("stop_epoch_days")).otherwise(F.col("start_epoch_days"))
-    spread = spread_rows(observations, F.col("line_no"))
-    obs = spread.join(repeat_facts(codes.select("job_id").distinct()), ["job_id", "_part"]).select(
-        "job_id", "_part", "line_no", "value", day.cast("int").alias("day")
+    obs = join_deliveries(observations, codes.select("job_id").distinct()).select("job_id", "line_no", "value", day.cast("int").alias("day"))
+    always = sentinels.select("job_id", F.explode("sentinels").alias("code"), F.lit(MIN_SHORT_DAY).alias("valid_from"), F.lit(None).cast("int").alias("valid_until"))
+    valid = codes.select("job_id", "code", "valid_from", "valid_until").unionByName(always).select(
+        F.col("job_id").alias("j"), F.col("code").alias("c"), F.col("valid_from").alias("f"), F.col("valid_until").alias("u")
     )
-    valid = repeat_facts(codes).select(
-        "_part",
-        "job_id", F.col("code").alias("value"), F.col("valid_from").alias("f"), F.col("valid_until").alias("u")
-    )
-    in_force = obs.join(
-        valid,
-        (obs["job_id"] == valid["job_id"])
-        & (obs["_part"] == valid["_part"])
-        & (obs["value"] == valid["value"])
-        & (valid["f"] <= obs["day"])
-        & (valid["u"].isNull() | (obs["day"] <= valid["u"])),
-        "left_anti",
-    )
-    sentinel_codes = sentinels.select("job_id", F.explode("sentinels").alias("value")).distinct()
-    return in_force.join(repeat_facts(sentinel_codes), ["job_id", "_part", "value"], "left_anti").select("job_id", "line_no", "value")
+    in_force = (F.col("f") <= F.col("day")) & (F.col("u").isNull() | (F.col("day") <= F.col("u")))
+    same_code = (F.col("job_id") == F.col("j")) & (F.col("value") == F.col("c"))
+    return obs.join(valid.hint("merge"), same_code & in_force, "left_anti").select("job_id", "line_no", "value")
 
 
 OPEN_END = 2**31 - 1

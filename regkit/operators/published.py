@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regkit.functions.dates import MIN_SHORT_DAY
 from regkit.functions.versions import version_key
-from regkit.operators.deliveries import join_spread
+from regkit.operators.deliveries import join_facts
 
 DATASET = ("store", "name")
 OBSERVATION = ("unit_id", "start_epoch_days")
@@ -50,9 +50,9 @@ def observation_changes(observations: DataFrame) -> DataFrame:
     )
     # Each version counts for itself as new and for its successor as old, so one grouping pairs them.
     later_ones = steps.where("previous_version IS NOT NULL")
-    as_new = join_spread(values, later_ones, [*DATASET, "data_version"], F.col("unit_id")).withColumn("side", F.lit("new"))
+    as_new = join_facts(values, later_ones, [*DATASET, "data_version"]).withColumn("side", F.lit("new"))
     successors = steps.select(*DATASET, F.col("data_version").alias("later"), F.col("previous_version").alias("data_version"))
-    as_old = join_spread(values, successors, [*DATASET, "data_version"], F.col("unit_id")).select(
+    as_old = join_facts(values, successors, [*DATASET, "data_version"]).select(
         *DATASET, F.col("later").alias("data_version"), *OBSERVATION, "values", F.col("data_version").alias("previous_version"), F.lit("old").alias("side")
     )
     paired = as_new.unionByName(as_old).groupBy(*DATASET, "data_version", "previous_version", *OBSERVATION).agg(
@@ -84,7 +84,7 @@ def link_units(observations: DataFrame, pointers: DataFrame, unit_types: DataFra
 def of_live_datasets(observations: DataFrame, pointers: DataFrame, unit_types: DataFrame) -> DataFrame:
     """Observations of each live dataset's current data version, with its unit type."""
     live = pointers.select(*DATASET, "data_version").join(unit_types, [*DATASET])
-    return join_spread(observations, live, [*DATASET, "data_version"], F.col("unit_id"))
+    return join_facts(observations, live, [*DATASET, "data_version"])
 
 
 def unit_periods(observations: DataFrame, pointers: DataFrame, unit_types: DataFrame) -> DataFrame:

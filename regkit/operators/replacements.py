@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regkit.operators.deliveries import join_deliveries, join_spread
+from regkit.operators.deliveries import join_deliveries, join_facts
 from regkit.operators.rows import value_fits
 
 VERSION = ["store", "name", "data_version"]
@@ -29,7 +29,7 @@ def compare_replacements(delivered: DataFrame, published: DataFrame, changes: Da
     )
     units = units.where("old_rows > 0 AND new_rows > 0")
     facts = changes.where("comparable").select("job_id", "data_type").join(units.select("job_id", "old_rows", "new_rows"), "job_id")
-    values = join_deliveries(_side_by_side("value", delivered, published, changes.where("comparable")), facts, F.col("value"))
+    values = join_deliveries(_side_by_side("value", delivered, published, changes.where("comparable")), facts)
     is_text = F.col("data_type") == "STRING"
     apart = F.abs(F.col("old") / F.col("old_rows") - F.col("new") / F.col("new_rows"))
     fits = F.coalesce(value_fits(F.col("value"), F.col("data_type")), F.lit(False))
@@ -44,9 +44,9 @@ def compare_replacements(delivered: DataFrame, published: DataFrame, changes: Da
 def _side_by_side(column: str, delivered: DataFrame, published: DataFrame, changes: DataFrame) -> DataFrame:
     """``job_id``, each distinct ``column``, and how many ``old`` and ``new`` rows of the delivery have it."""
     old = published.groupBy(*VERSION, column).agg(F.count("*").alias("old"))
-    old = join_spread(old, changes.select("job_id", *VERSION), VERSION, F.col(column)).select("job_id", column, "old", F.lit(0).alias("new"))
+    old = join_facts(old, changes.select("job_id", *VERSION), VERSION).select("job_id", column, "old", F.lit(0).alias("new"))
     new = delivered.groupBy("job_id", column).agg(F.count("*").alias("new"))
-    new = join_deliveries(new, changes.select("job_id"), F.col(column)).select("job_id", column, F.lit(0).alias("old"), "new")
+    new = join_deliveries(new, changes.select("job_id")).select("job_id", column, F.lit(0).alias("old"), "new")
     return old.unionByName(new).groupBy("job_id", column).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
 
 
@@ -63,7 +63,7 @@ def _greatest_gap(values: DataFrame) -> DataFrame:
     number = F.coalesce(whole.cast("double"), F.col("value").try_cast("double") + F.lit(0.0))
     numbers = values.select("job_id", "old_rows", "new_rows", number.alias("number"), whole.alias("whole"), "old", "new")
     cuts = numbers.groupBy("job_id").agg(F.percentile_approx("number", [i / (CUTS + 1) for i in range(1, CUTS + 1)], 2000).alias("cuts"))
-    ranged = join_deliveries(numbers, cuts, F.xxhash64("number", "whole")).withColumn(
+    ranged = join_deliveries(numbers, cuts).withColumn(
         "range", F.size(F.filter("cuts", lambda cut: cut < F.col("number")))
     )
     before = Window.partitionBy("job_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -89,7 +89,7 @@ def line_validation(spark: SparkSession, source: str, profile: DataFrame, sink:
     each of them gets a row, with zeros until its first line arrives.
     """
     stream = deduplicated(line_stream(spark, source))
-    checked = join_deliveries(parse_lines(stream, ("job_id", "line_no")), profile, F.col("line_no"))
+    checked = join_deliveries(parse_lines(stream, ("job_id", "line_no")), profile)
     flagged = checked.select("job_id", (F.size(line_rules(F.col("temporality"), F.col("data_type"))) > 0).cast("long").alias("bad"))
     counts = flagged.groupBy("job_id").agg(F.count("*").alias("lines"), F.sum("bad").alias("bad_lines"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(sink)), checkpoint)

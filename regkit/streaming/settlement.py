@@ -100,12 +100,12 @@ class Settlement:
         due = self._write("due", self._quiet_deliveries(step, in_batch).join(judged, "job_id", "left_anti"), step)
         since = due.agg(F.min("since")).first()[0]
         lines = self._read("lines").where(F.col("step").between(step + 1 if since is None else since, step)).drop("step")
-        placed = join_deliveries(lines, due, F.col("line_no"))
+        placed = join_deliveries(lines, due)
         in_time = F.unix_micros("received_at") <= F.col("until")
         late = placed.where(~in_time).select(*lines.columns)
         if in_batch:
             new = self._read("lines").where(F.col("step") == step).drop("step")
-            late = late.unionByName(join_deliveries(new, judged, F.col("line_no")).select(*lines.columns))
+            late = late.unionByName(join_deliveries(new, judged).select(*lines.columns))
         self._write("late", late, step)
 
         counted = placed.where(in_time)

@@ -213,3 +213,9 @@ def test_conform_schema_narrows_and_raises_on_overflow(spark):
     big = spark.createDataFrame([(40000, 1)], "start_epoch_days int, stop_epoch_days int")
     with pytest.raises(Exception):
         R.conform_schema(big).collect()
+
+
+def test_each_line_is_split_once_for_all_its_fields(tables):
+    deliveries, lines = tables
+    clean = R.normalize_observations(lines, usable_profile(deliveries), deduplicated=True)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

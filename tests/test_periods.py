@@ -146,3 +146,16 @@ def test_overlapping_spells_match_brute_force(spark):
             if any(e[4] is None or e[4] >= s[3] for e in ordered[:i]):
                 want.add((s[0], s[1]))
     assert got == want
+
+
+def test_values_in_force_without_sending_every_code_to_every_task(spark):
+    observations = spark.createDataFrame(
+        [(1, 1, "A", "EVENT", 15, None), (1, 2, "A", "EVENT", 25, None), (1, 3, "X", "EVENT", 5, None), (1, 4, "B", "FIXED", None, 900), (1, 5, "a", "EVENT", 15, 16), (2, 1, "A", "EVENT", 15, None)],
+        "job_id long, line_no long, value string, temporality string, start_epoch_days short, stop_epoch_days short",
+    )
+    codes = spark.createDataFrame([(1, "A", 10, 20), (1, "B", 10, None), (1, None, 10, None)], "job_id long, code string, valid_from int, valid_until int")
+    sentinels = spark.createDataFrame([(1, ["X", None]), (2, ["X"])], "job_id long, sentinels array<string>")
+    outside = P.codes_in_force(observations, codes, sentinels)
+    assert sorted(tuple(row) for row in outside.collect()) == [(1, 2, "A"), (1, 5, "a")]
+    plan = outside._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "_part" not in plan
