@@ -35,13 +35,13 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "i
     return rows.join(F.broadcast(facts), keys, how)
 
 
-def spread_rows(rows: DataFrame, spread_by: Column) -> DataFrame:
+def spread_rows(rows: DataFrame, spread_by: Column, parts: int = SPREAD) -> DataFrame:
     """Number the rows in ``_part``, to join them with :func:`repeat_facts` by that too."""
-    return rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
+    return rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
 
 
-def repeat_facts(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+def repeat_facts(facts: DataFrame, parts: int = SPREAD) -> DataFrame:
+    return facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
 
 def parsed_deliveries(deliveries: DataFrame) -> DataFrame:

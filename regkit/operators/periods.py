@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regkit.functions.dates import MIN_SHORT_DAY, strict_epoch_days
 from regkit.functions.text import localized_text
-from regkit.operators.deliveries import join_deliveries
+from regkit.operators.deliveries import join_deliveries, repeat_facts, spread_rows
 
 
 def code_lists(parsed: DataFrame) -> DataFrame:
@@ -143,13 +143,17 @@ def append_sentinels(period_codes: DataFrame, sentinels: DataFrame) -> DataFrame
     )
 
 
+# Codes grow with the deliveries, so they are repeated for a few join keys only.
+CODE_PARTS = 8
+
+
 def codes_in_force(observations: DataFrame, codes: DataFrame, sentinels: DataFrame) -> DataFrame:
     """Observations whose value is neither a code in force on their day nor a sentinel.
 
     The day is the start, or the stop for FIXED data.  A sentinel counts as a code in force on
     every day, so one join on ``(job_id, value)`` with a residual date test does both checks.  There
-    are many codes, so they are never sent to every task; Spark splits a frequent code of a large
-    delivery over several tasks.
+    are many codes, so they are never sent to every task; a frequent code of a large delivery is
+    spread over a few join keys.
     """
     day = F.when(F.col("temporality") == "FIXED", F.col("stop_epoch_days")).otherwise(F.col("start_epoch_days"))
     obs = join_deliveries(observations, codes.select("job_id").distinct()).select("job_id", "line_no", "value", day.cast("int").alias("day"))
@@ -157,8 +161,9 @@ def codes_in_force(observations: DataFrame, codes: DataFrame, sentinels: DataFra
     valid = codes.select("job_id", "code", "valid_from", "valid_until").unionByName(always).select(
         F.col("job_id").alias("j"), F.col("code").alias("c"), F.col("valid_from").alias("f"), F.col("valid_until").alias("u")
     )
+    obs, valid = spread_rows(obs, F.col("line_no"), CODE_PARTS), repeat_facts(valid, CODE_PARTS).withColumnRenamed("_part", "p")
     in_force = (F.col("f") <= F.col("day")) & (F.col("u").isNull() | (F.col("day") <= F.col("u")))
-    same_code = (F.col("job_id") == F.col("j")) & (F.col("value") == F.col("c"))
+    same_code = (F.col("job_id") == F.col("j")) & (F.col("_part") == F.col("p")) & (F.col("value") == F.col("c"))
     return obs.join(valid.hint("merge"), same_code & in_force, "left_anti").select("job_id", "line_no", "value")
 
 

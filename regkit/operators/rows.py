@@ -145,7 +145,7 @@ def normalize_observations(lines: DataFrame, profile: DataFrame, deduplicated: b
     Exactly one of ``value_long``, ``value_double`` and ``value_date`` is set, by data
     type (none for STRING).  Day numbers are 16-bit, ``start_year`` is set for the
     yearly-partitioned temporalities.  ``temporality`` and ``data_type`` are kept for
-    later steps.
+    later steps.  Casts give null instead of failing, as Spark may evaluate them on lines that are left out.
     """
     checked = checked_lines(lines, profile, deduplicate=not deduplicated)
     checked = checked.where(~reduce(or_, [F.col(f"_is_{rule}") for rule in RULES]))
@@ -156,8 +156,8 @@ def normalize_observations(lines: DataFrame, profile: DataFrame, deduplicated: b
         "line_no",
         "unit_id",
         "value",
-        F.when(data_type == "LONG", value.cast("bigint")).alias("value_long"),
-        F.when(data_type == "DOUBLE", value.cast("double")).alias("value_double"),
+        F.when(data_type == "LONG", value.try_cast("bigint")).alias("value_long"),
+        F.when(data_type == "DOUBLE", value.try_cast("double")).alias("value_double"),
         F.when(data_type == "DATE", F.unix_date(value.try_cast("date"))).alias("value_date"),
         F.unix_date(F.col("start_date")).cast("short").alias("start_epoch_days"),
         F.unix_date(F.col("stop_date")).cast("short").alias("stop_epoch_days"),
