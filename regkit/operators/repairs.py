@@ -16,12 +16,17 @@ def unpadded(identifier: Column) -> Column:
     return F.nullif(F.regexp_replace(F.trim(identifier), "^0+", ""), F.lit(""))
 
 
-def shortened(text: Column) -> Column:
-    """The text itself and every text with one of its characters taken out."""
-    places = F.sequence(F.lit(0), F.length(text))
-    return F.array_distinct(
-        F.transform(places, lambda i: F.when(i == 0, text).otherwise(F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))))
-    )
+def with_shortened(identifiers: DataFrame, column: str) -> DataFrame:
+    """A row for the text of ``column`` itself and for every text with one of its characters taken out.
+
+    ``short`` is a checksum of that text, which is quicker to sort by.  Of neighbouring equal characters
+    only the first is taken out, as the others leave the same text.
+    """
+    text, place = F.col(column), F.col("_place")
+    placed = identifiers.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    placed = placed.where((place < 2) | (F.substr(text, place, F.lit(1)) != F.substr(text, place - 1, F.lit(1))))
+    left = F.when(place == 0, text).otherwise(F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1)))
+    return placed.withColumn("short", F.xxhash64(left)).drop("_place")
 
 
 def is_typo(a: Column, b: Column) -> Column:
@@ -44,8 +49,8 @@ def suggest_repairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
     padded = unknown.withColumn("core", unpadded(F.col("identifier"))).join(
         meant.withColumn("core", unpadded(F.col("suggestion"))), ["id_type", "core"]
     )
-    a, b = (df.withColumn("short", F.explode(shortened(F.col(name)))) for df, name in ((unknown, "identifier"), (meant, "suggestion")))
-    both = a.join(b, ["id_type", "short"]).where(is_typo(F.col("identifier"), F.col("suggestion")))
+    a, b = with_shortened(unknown, "identifier"), with_shortened(meant, "suggestion")
+    both = a.join(b, ["short", "id_type"]).where(is_typo(F.col("identifier"), F.col("suggestion")))
     pairs = [df.select("id_type", "identifier", "suggestion", F.lit(kind).alias("kind")) for df, kind in ((padded, "padding"), (both, "typo"))]
     # "padding" comes before "typo", so the smaller kind is the one that counts.
     found = pairs[0].unionByName(pairs[1]).groupBy("id_type", "identifier", "suggestion").agg(F.min("kind").alias("kind"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from regkit.operators import pseudonyms as P
-from regkit.operators.repairs import suggest_repairs
+from regkit.operators.repairs import suggest_repairs, with_shortened
 
 
 def one_error(a: str, b: str) -> bool:
@@ -36,6 +36,13 @@ def test_repairs_equal_those_of_all_pairs(spark):
     assert all(r.suggestions == sum(key[:2] == (r.id_type, r.identifier) for key in want) for r in got)
 
 
+def test_identifiers_meet_on_numbers_once_per_shortened_text(spark):
+    rows = with_shortened(spark.createDataFrame([("P", "1224"), ("P", "")], "id_type string, identifier string"), "identifier")
+    texts = [("1224", "1224"), ("1224", "224"), ("1224", "124"), ("1224", "122"), ("", "")]
+    want = spark.createDataFrame(texts, "identifier string, text string").selectExpr("'P' AS id_type", "identifier", "xxhash64(text) AS short")
+    assert sorted(rows.collect()) == sorted(want.collect())
+
+
 def test_no_identifiers(spark):
     none = spark.createDataFrame([], "id_type string, identifier string")
     assert suggest_repairs(none, none).count() == 0
