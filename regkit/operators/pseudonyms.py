@@ -189,10 +189,12 @@ def resolve_pseudonyms_keyed(
         "pseudonym", keyed_pseudonym(F.col("id_type"), F.col("identifier"), key)
     )
     taken = pseudonyms.select("pseudonym").distinct().withColumn("known", F.lit(True))
-    shared = fresh.groupBy("pseudonym").agg(F.count("*").alias("holders"))
+    # Hardly any two identifiers share a number, so these windows hold one row or two.
+    holders = F.count("*").over(Window.partitionBy("pseudonym"))
     flagged = (
-        fresh.join(taken, "pseudonym", "left")
-        .join(shared, "pseudonym")
+        fresh.where(F.col("pseudonym").isNotNull())
+        .withColumn("holders", holders)
+        .join(taken, "pseudonym", "left")
         .select(
             "id_type",
             "identifier",

@@ -68,7 +68,10 @@ def pseudonym_map_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed(c: Catalog, key: str = P.DEFAULT_KEY, fail_on_collision: bool = False) -> DataFrame:
-    return P.resolve_pseudonyms_keyed(_unmapped(c), c.pseudonyms, key, fail_on_collision)
+    # Which deliveries ask for an identifier makes no difference here, so each meets the map once.
+    rows = well_formed_lines(c.lines).select("job_id", "unit_id", "value")
+    asked = P.distinct_identifiers(P.identifier_columns(rows, _plan(c)))
+    return P.resolve_pseudonyms_keyed(P.unmapped_identifiers(asked, c.pseudonyms), c.pseudonyms, key, fail_on_collision)
 
 
 def resolve_pseudonyms_keyed(spark: SparkSession, tables_dir: str, key: str = P.DEFAULT_KEY) -> DataFrame:
@@ -134,8 +137,8 @@ def resolved(c: Catalog, jobs: DataFrame, key: str = P.DEFAULT_KEY, work: str |
     work = work or new_run_dir(c.spark, "resolution")
     jobs = materialize(jobs.select("job_id").distinct(), f"{work}/jobs")
     plan = _plan(c)
-    obs = R.normalize_observations(c.lines, usable_profile(c.deliveries), deduplicated=True)
-    obs = materialize(join_deliveries(obs, jobs), f"{work}/observations")
+    obs = R.normalize_observations(join_deliveries(c.lines, jobs), usable_profile(c.deliveries), deduplicated=True)
+    obs = materialize(obs, f"{work}/observations")
     ids = P.identifier_columns(obs, plan).select("job_id", "id_type", "identifier").distinct()
     needed = ids.select("id_type", "identifier").distinct()
     known = P.map_summary(c.pseudonyms.join(needed, ["id_type", "identifier"], "left_semi"))

@@ -43,6 +43,11 @@ def test_line_scan_reads_only_needed_columns(spark, data_root):
     assert schemas == ["struct<job_id:bigint,line:string>"]
 
 
+def test_new_pseudonyms_take_one_pass_over_the_lines(spark, data_root):
+    plan = identifiers.resolve_pseudonyms_keyed(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("line:string>") == 1
+
+
 def test_large_deliveries_are_spread(spark, data_root):
     """Without broadcasts, lines never meet by delivery alone."""
     jobs = [
