@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from regkit.plans import deliveries, identifiers, imports, releases, requests
+from regkit.plans import deliveries, documents, identifiers, imports, releases, requests
 from regkit.sources.tables import read_table
 
 
@@ -55,6 +55,25 @@ def test_import_writes_built_datasets_and_stages_them(spark, data_root, run_dir)
     assert added.select("id_type", "identifier").distinct().count() == added.count()
 
 
+def test_import_looks_up_pseudonyms_and_makes_documents_only_where_needed(spark, data_root, monkeypatch):
+    looked_up, made = [], []
+
+    def resolve(c, jobs, *args):
+        looked_up.extend(r.job_id for r in jobs.select("job_id").collect())
+        return identifiers.resolved(c, jobs, *args)
+
+    def make(c):
+        made.extend(r.job_id for r in documents.stored_documents(c).select("job_id").collect())
+        return documents.stored_documents(c)
+
+    monkeypatch.setattr(imports, "resolved", resolve)
+    monkeypatch.setattr(imports, "stored_documents", make)
+    out = imports.import_dataset(spark, f"{data_root}/sf0.001").collect()
+    assert sorted(looked_up) == sorted(r.job_id for r in out if r.reason in (None, "pseudonyms"))
+    assert sorted(made) == sorted(r.job_id for r in out if r.outcome == "built")
+    assert made and len(looked_up) < len(out)
+
+
 def test_stopped_import_runs_again_into_the_same_folder(spark, data_root, run_dir, monkeypatch):
     tables = f"{data_root}/sf0.001"
 
