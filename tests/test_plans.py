@@ -7,6 +7,7 @@ import re
 import pytest
 
 from regkit.plans import deliveries, documents, identifiers, patches, published, releases, requests
+from regkit.sources.delivery_lines import distinct_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -86,3 +87,13 @@ def _nodes(plan, name: str):
     children = plan.children()
     for i in range(children.size()):
         yield from _nodes(children.apply(i), name)
+
+
+def _before_first_shuffle(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_lines_are_not_collected_before_copies_are_dropped(spark):
+    lines = spark.createDataFrame([(1, 1, "u;1;;2020-01-01;"), (1, 1, "u;1;;2020-01-01;")], "job_id long, line_no long, line string")
+    assert distinct_lines(lines).count() == 1
+    assert "Aggregate" not in _before_first_shuffle(distinct_lines(lines))
