@@ -198,7 +198,12 @@ def find_duplicate_keys(lines: DataFrame, profile: DataFrame, deduplicated: bool
             "line_no",
         )
     )
-    n = F.count("*") if deduplicated else F.count_distinct("line_no")
+    n = F.count("*") if deduplicated else F.count("line_no")
+    if not deduplicated:
+        # Hardly any rows are equal, so the tasks that read large files do not collect them first.
+        # With their number given, the tasks after them are not merged, and each keeps few keys in memory.
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = keyed.repartition(tasks, *keyed.columns).distinct()
     counted = keyed.groupBy("job_id", "unit_id", "start").agg(n.alias("lines"))
     return counted.where(F.col("lines") >= 2)
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from regkit.operators.rows import find_duplicate_keys
 from regkit.plans import deliveries, documents, identifiers, patches, published, releases, requests
 from regkit.sources.delivery_lines import distinct_lines
 
@@ -97,3 +98,11 @@ def test_lines_are_not_collected_before_copies_are_dropped(spark):
     lines = spark.createDataFrame([(1, 1, "u;1;;2020-01-01;"), (1, 1, "u;1;;2020-01-01;")], "job_id long, line_no long, line string")
     assert distinct_lines(lines).count() == 1
     assert "Aggregate" not in _before_first_shuffle(distinct_lines(lines))
+
+
+def test_keys_are_not_collected_before_they_are_counted(spark):
+    lines = spark.createDataFrame([(1, n, "u;1;;2020-01-01;") for n in (1, 2, 2)], "job_id long, line_no long, line string")
+    profile = spark.createDataFrame([(1, "FIXED", "LONG")], "job_id long, temporality string, data_type string")
+    repeated = find_duplicate_keys(lines, profile)
+    assert [tuple(r) for r in repeated.collect()] == [(1, "u", None, 2)]
+    assert "Aggregate" not in _before_first_shuffle(find_duplicate_keys(lines, profile))
