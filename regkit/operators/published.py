@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regkit.functions.dates import MIN_SHORT_DAY
 from regkit.functions.versions import version_key
 from regkit.operators.deliveries import join_facts
+from regkit.session import materialize, new_run_dir
 
 DATASET = ("store", "name")
 OBSERVATION = ("unit_id", "start_epoch_days")
@@ -109,11 +110,15 @@ def unit_periods(observations: DataFrame, pointers: DataFrame, unit_types: DataF
     )
     changes = rows.select(unit, "name", "value", F.explode(steps).alias("s")).where("s.day IS NOT NULL")
     changes = changes.groupBy("unit", "name", "value", F.col("s.day").alias("day")).agg(F.sum("s.copies").alias("copies")).where("copies <> 0")
+    # Both tables are used several times, and would be shuffled again for each.
+    work = new_run_dir(observations.sparkSession, "unit-periods")
+    changes = materialize(changes, f"{work}/changes")
 
     in_time = Window.partitionBy("unit").orderBy("day")
     periods = changes.select("unit", "day").distinct().select(
         "unit", "day", F.row_number().over(in_time).alias("period"), F.lead("day").over(in_time).alias("next_day"), F.count("*").over(Window.partitionBy("unit")).alias("periods")
     )
+    periods = materialize(periods, f"{work}/periods")
     of_value = Window.partitionBy("unit", "name", "value").orderBy("period")
     held = changes.join(periods, ["unit", "day"]).select(
         "unit",

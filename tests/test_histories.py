@@ -84,3 +84,12 @@ def test_histories_agree_with_the_file_of_one_day(spark, data_root):
     linked = published.link_units_on_date(spark, tables, day)
     got, want = ({str(tuple(r)) for r in rows.select("store", "unit_type", "unit_id", "datasets").collect()} for rows in (periods, linked))
     assert got == want and got
+
+
+def test_observations_are_taken_in_once(spark):
+    observations = spark.createDataFrame([("s", "A", "1_0", "u", "x", 0, 9)], OBSERVATIONS)
+    pointers = spark.createDataFrame([("s", "A", "1_0")], "store string, name string, data_version string")
+    unit_types = spark.createDataFrame([("s", "A", "PERSON")], "store string, name string, unit_type string")
+    plan = unit_periods(observations, pointers, unit_types)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan
+    assert "ExistingRDD" not in plan and "LocalTableScan" not in plan
