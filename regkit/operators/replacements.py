@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regkit.operators.deliveries import join_deliveries, join_facts
 from regkit.operators.rows import value_fits
+from regkit.session import materialize, new_run_dir
 
 VERSION = ["store", "name", "data_version"]
 # Cut points per delivery between which its distinct values are added up side by side.
@@ -27,9 +28,12 @@ def compare_replacements(delivered: DataFrame, published: DataFrame, changes: Da
     units = _side_by_side("unit_id", delivered, published, changes).groupBy("job_id").agg(
         *[F.sum(side).alias(f"{side}_rows") for side in ("old", "new")], *[F.count_if(F.col(side) > 0).alias(f"{side}_units") for side in ("old", "new")]
     )
-    units = units.where("old_rows > 0 AND new_rows > 0")
+    # Both tables are used several times.  They hold no unit ids, and no values that are identifiers.
+    work = new_run_dir(changes.sparkSession, "replacement-counts")
+    units = materialize(units.where("old_rows > 0 AND new_rows > 0"), f"{work}/units")
     facts = changes.where("comparable").select("job_id", "data_type").join(units.select("job_id", "old_rows", "new_rows"), "job_id")
     values = join_deliveries(_side_by_side("value", delivered, published, changes.where("comparable")), facts)
+    values = materialize(values, f"{work}/values")
     is_text = F.col("data_type") == "STRING"
     apart = F.abs(F.col("old") / F.col("old_rows") - F.col("new") / F.col("new_rows"))
     fits = F.coalesce(value_fits(F.col("value"), F.col("data_type")), F.lit(False))

@@ -77,3 +77,12 @@ def test_deliveries_of_the_tables_are_reviewed(spark, data_root):
     rows = published.review_replacements(spark, f"{data_root}/sf0.001").collect()
     assert rows and len({r.job_id for r in rows}) == len(rows)
     assert all(r.old_rows >= r.old_units > 0 and r.new_rows >= r.new_units > 0 and (r.shift is None or 0 <= r.shift <= 1) for r in rows)
+
+
+def test_values_are_counted_once(spark):
+    new = spark.createDataFrame([(1, "u", "5")], "job_id long, unit_id string, value string")
+    old = spark.createDataFrame([("s", "D1", "1_0", "u", "6")], "store string, name string, data_version string, unit_id string, value string")
+    changes = spark.createDataFrame([(1, "LONG", "s", "D1", "1_0", True)], CHANGES)
+    plan = compare_replacements(new, old, changes)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan
+    assert "ExistingRDD" not in plan and "LocalTableScan" not in plan
